@@ -28,24 +28,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint_ever
             F.col("dst").alias("node"), "component"
         )
         merged = labels.unionByName(seen).groupBy("node").agg(F.min("component").alias("component"))
-        jumped = (
-            merged.alias("m")
-            .join(merged.alias("p"), F.col("m.component") == F.col("p.node"), "left")
-            .select(
-                F.col("m.node").alias("node"),
-                F.least(F.col("m.component"), F.coalesce(F.col("p.component"), F.col("m.component"))).alias(
-                    "component"
-                ),
-            )
+        parents = merged.select(F.col("node").alias("_parent"), F.col("component").alias("_grand"))
+        jumped = merged.join(parents, merged["component"] == parents["_parent"], "left").select(
+            "node", F.least(F.col("component"), F.coalesce(F.col("_grand"), F.col("component"))).alias("component")
         )
         if round_no % checkpoint_every == 0:
             jumped = jumped.checkpoint()
+        before = labels.select("node", F.col("component").alias("_before"))
         changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .filter(F.col("n.component") != F.col("o.component"))
-            .limit(1)
-            .count()
+            jumped.join(before, "node").filter(F.col("component") != F.col("_before")).limit(1).count()
         )
         labels = jumped
         if changed == 0:
