@@ -444,3 +444,11 @@ def player_name_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     clean = careers.career_batting_clean(_pages(spark, tables_dir))
     return link(clean, match_players(spark, tables_dir))
+
+
+def silver_match_upsert(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2020-01-01", n_batches: int = 3
+) -> DataFrame:
+    """Silver built from files before ``cutoff``, then upserted by match in later batches."""
+    root = fresh_path(spark, "silver_upsert")
+    return pipelines.upsert_in_batches(spark, _files(spark, tables_dir), root, cutoff, n_batches)

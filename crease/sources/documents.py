@@ -147,7 +147,7 @@ def read_match_files(spark: SparkSession, path: str, glob: str = "*.json") -> Da
         .text(root)
     )
     full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    rel = F.regexp_replace(full, r"^.*?" + _regex_quote(root.split("://")[-1]) + "/", "")
+    rel = F.substring_index(full, root.split("://")[-1] + "/", -1)
     return df.select(
         rel.alias("path"),
         F.col("value").alias("content"),
@@ -155,12 +155,6 @@ def read_match_files(spark: SparkSession, path: str, glob: str = "*.json") -> Da
     )
 
 
-def _regex_quote(s: str) -> str:
-    import re
-
-    return re.escape(s)
-
-
 def parsed_document(content: Column) -> Column:
     """Parse document text with the declared schema, keeping a corrupt-text slot."""
     schema = T.StructType(list(MATCH_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
