@@ -75,12 +75,19 @@ def current_documents(bronze: DataFrame) -> DataFrame:
 
     Among a key's parseable files the latest ``modified`` wins, ties going
     to the greatest path. Keys without a parseable file drop out.
+
+    Validity is the first ranking key rather than a filter before the
+    window: a filter would be pushed down to the scan and evaluate the JSON
+    parse a second time, while the ranking uses the parse already projected.
+    The top-1 per key is also computed per task before the shuffle, so only
+    one document per key and task crosses the network.
     """
-    order = Window.partitionBy("match_id").orderBy(F.col("modified").desc(), F.col("path").desc())
+    order = Window.partitionBy("match_id").orderBy(
+        F.col("is_valid").desc(), F.col("modified").desc(), F.col("path").desc()
+    )
     return (
-        bronze.filter(F.col("is_valid"))
-        .withColumn("_rank", F.row_number().over(order))
-        .filter(F.col("_rank") == 1)
+        bronze.withColumn("_rank", F.row_number().over(order))
+        .filter((F.col("_rank") == 1) & F.col("is_valid"))
         .drop("_rank")
     )
 
