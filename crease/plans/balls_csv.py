@@ -63,9 +63,9 @@ def typed_rows(good: DataFrame) -> DataFrame:
     delivery = F.substring_index(F.col("ball"), ".", -1)
     cols = {c: F.trim(F.col(c)) for c in TEXT_COLUMNS}
     cols["start_date"] = iso_date(F.trim(F.col("start_date")))
-    cols["innings"] = F.col("innings").cast("int")
-    cols["over"] = over.cast("int")
-    cols["delivery"] = delivery.cast("int")
+    cols["innings"] = F.col("innings").try_cast("int")
+    cols["over"] = over.try_cast("int")
+    cols["delivery"] = delivery.try_cast("int")
     cols["runs_off_bat"] = whole_number(F.col("runs_off_bat"))
     cols["extras"] = whole_number(F.col("extras"))
     for c in EXTRA_FIELDS:
@@ -169,3 +169,55 @@ def frequent_matchups(typed: DataFrame, phi: float = 0.001) -> DataFrame:
     n = typed.select(F.count(F.lit(1))).scalar()
     pairs = typed.groupBy("striker", "bowler").agg(F.count(F.lit(1)).alias("balls"))
     return pairs.filter(F.col("balls") >= F.lit(phi) * n)
+
+
+_STRAY_SQL = " AND ".join(f"coalesce({c} = '{c}', false)" for c in BALL_COLUMNS)
+_WHOLE_SQL = "'^[+-]?[0-9]+$'"
+
+#: DuckDB statement of ``batter_match_runs``: stray headers and repeated
+#: lines dropped, runs summed where the trimmed text is a whole number.
+BATTER_MATCH_RUNS_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT * FROM ball_rows WHERE NOT ({_STRAY_SQL})
+)
+SELECT match_id, batting_team, striker, season,
+       CAST(sum(CASE WHEN regexp_matches(trim(runs_off_bat), {_WHOLE_SQL})
+                     THEN CAST(trim(runs_off_bat) AS BIGINT) END) AS BIGINT) AS runs
+FROM lines
+GROUP BY match_id, batting_team, striker, season
+"""
+
+
+def _typed_extra_sql(c: str) -> str:
+    return (
+        f"coalesce(CASE WHEN regexp_matches(trim({c}), {_WHOLE_SQL}) THEN CAST(trim({c}) AS BIGINT) END, 0) AS {c}"
+    )
+
+
+#: DuckDB statement of the typed table of ``ball_csv_typed``.
+BALL_CSV_TYPED_SQL = f"""
+WITH good AS (
+  SELECT DISTINCT {", ".join(BALL_COLUMNS)}
+  FROM ball_rows
+  WHERE NOT ({_STRAY_SQL})
+    AND regexp_matches(match_id, '^[0-9]+$')
+    AND regexp_matches(innings, '^[0-9]+$')
+    AND regexp_matches(ball, '^[0-9]+[.][0-9]+$')
+    AND regexp_matches(trim(runs_off_bat), {_WHOLE_SQL})
+    AND regexp_matches(trim(extras), {_WHOLE_SQL})
+)
+SELECT trim(match_id) AS match_id, trim(season) AS season,
+       CASE WHEN regexp_matches(trim(start_date), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+            THEN TRY_CAST(trim(start_date) AS DATE) END AS start_date,
+       trim(venue) AS venue,
+       TRY_CAST(innings AS INTEGER) AS innings,
+       TRY_CAST(split_part(ball, '.', 1) AS INTEGER) AS "over",
+       TRY_CAST(split_part(ball, '.', 2) AS INTEGER) AS delivery,
+       trim(batting_team) AS batting_team, trim(bowling_team) AS bowling_team,
+       trim(striker) AS striker, trim(non_striker) AS non_striker, trim(bowler) AS bowler,
+       CAST(trim(runs_off_bat) AS BIGINT) AS runs_off_bat, CAST(trim(extras) AS BIGINT) AS extras,
+       {", ".join(_typed_extra_sql(c) for c in EXTRA_FIELDS)},
+       trim(wicket_type) AS wicket_type, trim(player_dismissed) AS player_dismissed,
+       trim(other_wicket_type) AS other_wicket_type, trim(other_player_dismissed) AS other_player_dismissed
+FROM good
+"""

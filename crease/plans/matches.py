@@ -269,3 +269,21 @@ def silver_rows(current: DataFrame) -> DataFrame:
 
 
 SILVER_COLUMNS = DELIVERY_COLUMNS + HEADER_COLUMNS[1:]
+
+
+#: DuckDB: the current document of each match key (latest parseable file by
+#: modified, ties to the greatest path), with its season and start date.
+CURRENT_DOCUMENTS_SQL = """
+SELECT match_id, path, modified, content,
+       list_min(list_transform(json_extract_string(content, '$.info.dates[*]'),
+           lambda d: CASE WHEN regexp_matches(d, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(d AS DATE) END)) AS start_date
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY modified DESC, path DESC) AS rk
+  FROM (
+    SELECT path, content, modified, split_part(regexp_extract(path, '[^/]*$'), '.', 1) AS match_id
+    FROM match_files
+    WHERE coalesce(CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' END, false)
+  )
+)
+WHERE rk = 1
+"""

@@ -126,3 +126,50 @@ def info_key_profile(files: DataFrame, max_depth: int = 16) -> DataFrame:
         F.countDistinct("path").alias("files"),
         F.array_sort(F.collect_set("jtype")).alias("types"),
     )
+
+
+#: DuckDB: every landed file with its match key and whether it is one JSON object.
+FILES_SQL = """
+SELECT path, content, modified,
+       split_part(regexp_extract(path, '[^/]*$'), '.', 1) AS match_id,
+       coalesce(CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' END, false) AS ok
+FROM match_files
+"""
+
+#: DuckDB statement of ``document_revisions``.
+DOCUMENT_REVISIONS_SQL = f"""
+WITH f AS ({FILES_SQL})
+SELECT match_id, count(*) AS files,
+       CAST(sum(CASE WHEN ok THEN 1 ELSE 0 END) AS BIGINT) AS valid_files,
+       count(DISTINCT content) AS distinct_contents,
+       max(CASE WHEN ok THEN struct_pack(m := modified, p := path) END).p AS current_path,
+       max(CASE WHEN ok THEN struct_pack(m := modified, p := path,
+           r := TRY_CAST(json_extract(content, '$.meta.revision') AS BIGINT)) END).r AS current_revision,
+       min(modified) AS first_modified, max(modified) AS last_modified
+FROM f GROUP BY match_id
+"""
+
+#: DuckDB statement of ``corrupt_documents``.
+CORRUPT_DOCUMENTS_SQL = f"""
+WITH f AS ({FILES_SQL}),
+good AS (SELECT match_id, max(modified) AS latest FROM f WHERE ok GROUP BY match_id)
+SELECT f.path, f.match_id, f.modified, CAST(length(f.content) AS BIGINT) AS length,
+       coalesce(g.latest >= f.modified, false) AS superseded
+FROM f LEFT JOIN good g ON f.match_id = g.match_id
+WHERE NOT f.ok
+"""
+
+#: DuckDB statement of ``late_file_arrivals`` with the default of 30 days.
+LATE_FILE_ARRIVALS_SQL = f"""
+WITH f AS ({FILES_SQL}),
+dated AS (
+  SELECT path, match_id, modified,
+         list_max(list_transform(json_extract_string(content, '$.info.dates[*]'),
+             lambda d: CASE WHEN regexp_matches(d, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST(d AS DATE) END))
+           AS last_date
+  FROM f WHERE ok
+)
+SELECT path, match_id, last_date, modified, CAST(date_diff('day', last_date, CAST(modified AS DATE)) AS INTEGER) AS days_late
+FROM dated
+WHERE last_date IS NOT NULL AND date_diff('day', last_date, CAST(modified AS DATE)) > 30
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scalar import overs_text, sorted_distinct
-from crease.plans.matches import EXTRA_KINDS, header_values
+from crease.plans.matches import CURRENT_DOCUMENTS_SQL, EXTRA_KINDS, header_values
 from crease.plans.records import ball_total, extras_total, is_legal, is_wide, played_balls
 
 
@@ -313,3 +313,100 @@ def wicket_kind_summary(wicket_rows: DataFrame) -> DataFrame:
     g = w.groupBy("season", "match_type", "kind").agg(F.count(F.lit(1)).alias("wickets"))
     per = Window.partitionBy("season", "match_type")
     return g.select("season", "match_type", "kind", "wickets", (F.col("wickets") / F.sum("wickets").over(per)).alias("share"))
+
+
+_EXTRA_SUM_SQL = " + ".join(f"coalesce(TRY_CAST(json_extract(d, '$.extras.{k}') AS BIGINT), 0)" for k in EXTRA_KINDS)
+
+#: DuckDB statement of ``team_innings_totals`` over the current documents.
+TEAM_INNINGS_TOTALS_SQL = f"""
+WITH cur AS ({CURRENT_DOCUMENTS_SQL}),
+inn AS (
+  SELECT match_id, innings_no, json_extract(content, '$.innings[' || (innings_no - 1) || ']') AS j
+  FROM (SELECT match_id, content,
+               unnest(range(1, CAST(coalesce(json_array_length(content, '$.innings'), 0) AS BIGINT) + 1)) AS innings_no
+        FROM cur)
+),
+ov AS (
+  SELECT match_id, innings_no, json_extract_string(j, '$.team') AS team,
+         coalesce(TRY_CAST(json_extract(j, '$.super_over') AS BOOLEAN), false) AS super_over,
+         unnest(json_extract(j, '$.overs[*]')) AS o
+  FROM inn
+),
+dl AS (
+  SELECT match_id, innings_no, team, super_over, unnest(json_extract(o, '$.deliveries[*]')) AS d FROM ov
+),
+balls AS (
+  SELECT match_id, innings_no, team, super_over,
+         coalesce(TRY_CAST(json_extract(d, '$.runs') AS BIGINT), 0) AS bat,
+         {_EXTRA_SUM_SQL} AS extra,
+         coalesce(TRY_CAST(json_extract(d, '$.extras.wides') AS BIGINT), 0) AS wides,
+         coalesce(TRY_CAST(json_extract(d, '$.extras.noballs') AS BIGINT), 0) AS noballs,
+         len(list_filter(coalesce(json_extract_string(d, '$.wickets[*].kind'), []),
+                         lambda k: k IS DISTINCT FROM 'retired hurt')) AS wk
+  FROM dl
+),
+agg AS (
+  SELECT match_id, innings_no, team, super_over,
+         CAST(sum(bat + extra) AS BIGINT) AS runs, CAST(sum(extra) AS BIGINT) AS extras,
+         CAST(sum(wk) AS BIGINT) AS wickets,
+         CAST(sum(CASE WHEN wides = 0 AND noballs = 0 THEN 1 ELSE 0 END) AS BIGINT) AS legal_balls
+  FROM balls GROUP BY match_id, innings_no, team, super_over
+)
+SELECT match_id, CAST(innings_no AS INTEGER) AS innings_no, team, super_over, runs, extras, wickets, legal_balls,
+       CAST(legal_balls // 6 AS VARCHAR) || '.' || CAST(legal_balls % 6 AS VARCHAR) AS overs,
+       CASE WHEN legal_balls > 0 THEN 6.0 * runs / legal_balls END AS run_rate
+FROM agg
+"""
+
+#: DuckDB: one row per current match and distinct team name, with season, type and winner.
+_TEAM_RESULTS_SQL = f"""
+SELECT match_id, CAST(year(start_date) AS INTEGER) AS season, json_extract_string(content, '$.info.match_type') AS match_type,
+       json_extract_string(content, '$.info.outcome.winner') AS winner,
+       unnest(list_distinct(json_extract_string(content, '$.info.teams[*]'))) AS team
+FROM ({CURRENT_DOCUMENTS_SQL})
+"""
+
+#: DuckDB statement of ``team_season_record``.
+TEAM_SEASON_RECORD_SQL = f"""
+WITH r AS ({_TEAM_RESULTS_SQL}),
+g AS (
+  SELECT season, match_type, team, count(*) AS played,
+         CAST(sum(CASE WHEN winner = team THEN 1 ELSE 0 END) AS BIGINT) AS won,
+         CAST(sum(CASE WHEN winner IS NOT NULL AND winner <> team THEN 1 ELSE 0 END) AS BIGINT) AS lost,
+         CAST(sum(CASE WHEN winner IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS no_result
+  FROM r WHERE season IS NOT NULL AND team IS NOT NULL GROUP BY season, match_type, team
+)
+SELECT *, CASE WHEN won + lost > 0 THEN won / (won + lost) END AS win_pct FROM g
+"""
+
+#: DuckDB statement of ``head_to_head``.
+HEAD_TO_HEAD_SQL = f"""
+WITH c AS (
+  SELECT json_extract_string(content, '$.info.match_type') AS match_type,
+         json_extract_string(content, '$.info.outcome.winner') AS winner,
+         list_sort(list_distinct(json_extract_string(content, '$.info.teams[*]'))) AS t
+  FROM ({CURRENT_DOCUMENTS_SQL})
+), two AS (SELECT t[1] AS team_a, t[2] AS team_b, match_type, winner FROM c WHERE len(t) = 2)
+SELECT team_a, team_b, match_type, count(*) AS matches,
+       CAST(sum(CASE WHEN winner = team_a THEN 1 ELSE 0 END) AS BIGINT) AS team_a_wins,
+       CAST(sum(CASE WHEN winner = team_b THEN 1 ELSE 0 END) AS BIGINT) AS team_b_wins,
+       CAST(sum(CASE WHEN winner IS DISTINCT FROM team_a AND winner IS DISTINCT FROM team_b THEN 1 ELSE 0 END) AS BIGINT)
+         AS others
+FROM two GROUP BY team_a, team_b, match_type
+"""
+
+#: DuckDB statement of ``toss_outcomes``.
+TOSS_OUTCOMES_SQL = f"""
+WITH c AS (
+  SELECT json_extract_string(content, '$.info.venue') AS venue,
+         json_extract_string(content, '$.info.toss.decision') AS decision,
+         json_extract_string(content, '$.info.toss.winner') AS toss_winner,
+         json_extract_string(content, '$.info.outcome.winner') AS winner
+  FROM ({CURRENT_DOCUMENTS_SQL})
+)
+SELECT venue, decision, count(*) AS matches,
+       CAST(sum(CASE WHEN toss_winner = winner THEN 1 ELSE 0 END) AS BIGINT) AS toss_winner_won,
+       sum(CASE WHEN toss_winner = winner THEN 1 ELSE 0 END) / count(*) AS share
+FROM c WHERE toss_winner IS NOT NULL AND winner IS NOT NULL
+GROUP BY venue, decision
+"""
