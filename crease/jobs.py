@@ -449,6 +449,11 @@ def player_name_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_match_upsert(
     spark: SparkSession, tables_dir: str, cutoff: str = "2020-01-01", n_batches: int = 3
 ) -> DataFrame:
-    """Silver built from files before ``cutoff``, then upserted by match in later batches."""
+    """Silver built from files before ``cutoff``, then upserted by match in later batches.
+
+    The stored table keeps every silver column; the key and the figures
+    that show which document won are returned.
+    """
     root = fresh_path(spark, "silver_upsert")
-    return pipelines.upsert_in_batches(spark, _files(spark, tables_dir), root, cutoff, n_batches)
+    table = pipelines.upsert_in_batches(spark, _files(spark, tables_dir), root, cutoff, n_batches)
+    return table.select("match_id", "innings_no", "over", "ball_no", "runs", "season")

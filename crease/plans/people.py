@@ -28,7 +28,7 @@ def match_players(current: DataFrame) -> DataFrame:
         F.min(
             F.struct(
                 (F.col("_pos") + 1).cast("int").alias("slot"),
-                F.col("_registry").getItem(F.col("player")).alias("person_id"),
+                F.try_element_at(F.col("_registry"), F.col("player")).alias("person_id"),
                 "season",
             )
         ).alias("_f")
