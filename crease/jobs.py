@@ -457,3 +457,33 @@ def silver_match_upsert(
     root = fresh_path(spark, "silver_upsert")
     table = pipelines.upsert_in_batches(spark, _files(spark, tables_dir), root, cutoff, n_batches)
     return table.select("match_id", "innings_no", "over", "ball_no", "runs", "season")
+
+
+# ---- learned views -------------------------------------------------------------------
+
+
+def _chase_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crease.plans.models import chase_states
+
+    current = _current(spark, tables_dir)
+    balls = records.match_balls(current)
+    results = teams.match_result_check(current, teams.team_innings_totals(balls))
+    return chase_states(balls, results)
+
+
+def win_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chasing side's win probability after each ball of later-season T20 chases."""
+    from crease.plans.models import win_probability
+
+    scored = win_probability(_chase_states(spark, tables_dir))
+    return scored.drop("label")
+
+
+def player_role_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players clustered into batting and bowling roles from their career figures."""
+    from crease.plans.models import career_features, role_clusters
+
+    balls = _balls(spark, tables_dir)
+    batting = records.batter_career(records.batter_innings(balls))
+    bowling = records.bowler_career(records.bowler_match_figures(balls))
+    return role_clusters(career_features(batting, bowling))
