@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import pipelines
-from crease.operators.nested import flatten, flatten_branch, sanitize_names
+from crease.operators.nested import flatten_branch
 from crease.plans import balls_csv, careers, matches, people, quality, records, teams
 from crease.runtime import fresh_name, fresh_path
 from crease.sources import documents, pages
@@ -60,8 +60,7 @@ def bronze_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze in the flat layout: every struct expanded and every array exploded."""
-    docs = _bronze(spark, tables_dir).filter("is_valid").select("match_id", "path", "meta", "info", "innings")
-    return sanitize_names(flatten(docs))
+    return pipelines.bronze_frame(_files(spark, tables_dir), layout="flat")
 
 
 def flatten_info_branch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -287,3 +287,26 @@ FROM (
 )
 WHERE rk = 1
 """
+
+
+def header_from_flat(flat: DataFrame) -> DataFrame:
+    """The match header rebuilt from the flat bronze layout (one column per leaf path).
+
+    Info columns are chosen by name, stripped of their ``info_`` prefix,
+    umpire and team sets spread into two slots each and attached back, the
+    season taken from each row's date and repeated rows removed. Because the
+    flat layout has exploded every array, the result has one row per match
+    and combination of the remaining multi-valued fields, like
+    ``match_header_expanded``.
+    """
+    from crease.operators.columns import drop_columns, fill_defaults, select_matching, strip_prefixes
+    from crease.operators.reshape import attach_group_columns, distinct_rows, spread_slots
+
+    info = select_matching(flat, "info_", exclude=("info_registry", "info_players"), keys=["match_id"])
+    info = strip_prefixes(info, ["info"])
+    slots = spread_slots(
+        info, ["match_id"], {"officials_umpires": ["umpire_1", "umpire_2"], "teams": ["team_a", "team_b"]}
+    )
+    joined = attach_group_columns(info, slots, ["match_id"]).withColumn("season", F.year(iso_date("dates")))
+    out = drop_columns(joined, ["officials_umpires", "teams"])
+    return distinct_rows(fill_defaults(out, {"event_stage": "League"}))

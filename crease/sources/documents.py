@@ -140,11 +140,14 @@ def read_match_files(spark: SparkSession, path: str, glob: str = "*.json") -> Da
     file; ``spark.sql.files.maxPartitionBytes`` packs small files together.
     """
     root = path.rstrip("/")
+    # ``DataFrameReader.text`` has its own ``wholetext=False`` argument that
+    # would override the option, hence the generic ``format(...).load``.
     df = (
-        spark.read.option("wholetext", True)
+        spark.read.format("text")
+        .option("wholetext", True)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
-        .text(root)
+        .load(root)
     )
     full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     rel = F.substring_index(full, root.split("://")[-1] + "/", -1)
@@ -155,6 +158,22 @@ def read_match_files(spark: SparkSession, path: str, glob: str = "*.json") -> Da
     )
 
 
+def read_documents(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read multi-line JSON match files directly, one row per file, with the match key.
+
+    Without a schema Spark infers one (an extra pass, and one column per
+    person in objects keyed by name); with ``MATCH_SCHEMA`` malformed files
+    keep their text in ``_corrupt_record``.
+    """
+    reader = spark.read.option("multiLine", True).option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+    if schema is not None:
+        full = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
+        reader = reader.schema(full).option("columnNameOfCorruptRecord", _CORRUPT)
+    df = reader.json(path)
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return df.withColumn("match_id", F.substring_index(name, ".", 1))
+
+
 def parsed_document(content: Column) -> Column:
     """Parse document text with the declared schema, keeping a corrupt-text slot."""
     schema = T.StructType(list(MATCH_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
