@@ -94,10 +94,13 @@ def _json_type(v: Column) -> Column:
 def info_key_profile(files: DataFrame, max_depth: int = 16) -> DataFrame:
     """For each key path below ``info``: files carrying it and the JSON types seen.
 
-    Documents are parsed to variants so that keys outside the declared
+    Documents are parsed once to variants, so keys outside the declared
     schema show up too. Objects are descended level by level (arrays are
-    not); the loop stops at the first level where no object remains, which
-    a cheap ``isEmpty`` check decides.
+    not, nor the name-keyed players and registry). Each level is
+    checkpointed into the shared checkpoint folder with only the small
+    nested objects still to descend, so deeper levels never re-read or
+    re-parse the documents; the loop ends at the first level without
+    objects.
     """
     stop = {"info.players", "info.registry"}
     docs = files.select("path", F.try_parse_json("content").alias("_v")).filter(
@@ -112,9 +115,11 @@ def info_key_profile(files: DataFrame, max_depth: int = 16) -> DataFrame:
         entries = level.select("path", "prefix", F.explode("_m").alias("_k", "_val")).select(
             "path", F.concat_ws(".", "prefix", "_k").alias("key_path"), "_val", _json_type(F.col("_val")).alias("jtype")
         )
+        descend = (F.col("jtype") == "object") & ~F.col("key_path").isin(*stop)
+        entries = entries.select("path", "key_path", "jtype", F.when(descend, F.col("_val")).alias("_obj")).checkpoint()
         found.append(entries.select("path", "key_path", "jtype"))
-        deeper = entries.filter((F.col("jtype") == "object") & ~F.col("key_path").isin(*stop)).select(
-            "path", F.col("key_path").alias("prefix"), F.try_variant_get("_val", "$", "map<string,variant>").alias("_m")
+        deeper = entries.filter(F.col("_obj").isNotNull()).select(
+            "path", F.col("key_path").alias("prefix"), F.try_variant_get("_obj", "$", "map<string,variant>").alias("_m")
         )
         if deeper.isEmpty():
             break
