@@ -486,3 +486,20 @@ def player_role_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     batting = records.batter_career(records.batter_innings(balls))
     bowling = records.bowler_career(records.bowler_match_figures(balls))
     return role_clusters(career_features(batting, bowling))
+
+
+def learned_name_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names on pages and in CSV lines matched to match-document names despite spelling differences."""
+    from crease.plans.linkage import name_matches
+
+    lines = _lines(spark, tables_dir)
+    csv_names = (
+        lines.select(F.explode(F.array("striker", "non_striker", "bowler")).alias("name"))
+        .filter(F.col("name") != "striker")
+        .select(F.lit("csv").alias("source"), "name")
+    )
+    page_names = careers.career_batting_clean(_pages(spark, tables_dir)).select(
+        F.lit("pages").alias("source"), F.col("Player").alias("name")
+    )
+    reference = match_players(spark, tables_dir).select(F.col("player").alias("name"))
+    return name_matches(csv_names.unionByName(page_names), reference)
