@@ -1,10 +1,11 @@
 """Ball-by-ball CSV lines: validation, typing, totals and reconciliation.
 
 Lines arrive as strings exactly as a CSV reader returns them. Duplicate
-lines (files loaded twice, repeated single lines) are removed after the
-lines are hash-partitioned by ``match_id``, so the de-duplication and every
-later per-match aggregate share one shuffle. Team-level skew does not
-matter there: a match holds a few hundred lines.
+lines (files loaded twice, repeated single lines) are removed by a
+de-duplicating aggregate over every column, whose map-side partial step
+collapses copies inside each task before anything is shuffled, so even a
+file loaded many times costs one row per task; the surviving lines are
+spread by a hash of all their columns, not by match or team.
 """
 
 from __future__ import annotations
@@ -48,11 +49,6 @@ def bad_reason() -> Column:
     )
 
 
-def by_match(lines: DataFrame) -> DataFrame:
-    """Hash-partition lines by match so per-match work needs no further shuffle."""
-    return lines.repartition("match_id")
-
-
 def classify(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", bad_reason())
 
@@ -79,7 +75,7 @@ def ball_csv_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Good lines equal in every column but ``file_name`` count once; balls
     repeating a position with different values all stay.
     """
-    classified = classify(by_match(lines))
+    classified = classify(lines)
     good = classified.filter(F.col("reason").isNull()).dropDuplicates(list(BALL_COLUMNS))
     bad = classified.filter(F.col("reason").isNotNull()).select(*BALL_COLUMNS, "file_name", "reason")
     return typed_rows(good), bad
@@ -101,7 +97,7 @@ def ingest_counts(lines: DataFrame) -> dict[str, int]:
 
 def batter_match_runs(lines: DataFrame) -> DataFrame:
     """Runs off the bat per match, batting team, striker and season, values as given."""
-    kept = by_match(lines).filter(~is_stray_header()).dropDuplicates()
+    kept = lines.filter(~is_stray_header()).dropDuplicates()
     filled = kept.na.fill("0", subset=["wides"])
     g = filled.groupBy("match_id", "batting_team", "striker", "season").agg(
         F.sum(whole_number(F.col("runs_off_bat"))).alias("runs")

@@ -97,22 +97,29 @@ def umpire_pairings(current: DataFrame) -> DataFrame:
 
 
 def player_team_spells(players: DataFrame, header: DataFrame) -> DataFrame:
-    """Runs of consecutive appearances of a player for the same team."""
+    """Runs of consecutive appearances of a player for the same team.
+
+    A spell is a run whose position among the player's appearances minus
+    its position among the player's appearances for that team is constant;
+    positions come from ``ordinal_within``, so a player with a very long
+    record is never gathered into one task.
+    """
+    from crease.operators.sequences import ordinal_within
+
     dated = players.join(header.select("match_id", "start_date"), "match_id").filter(F.col("start_date").isNotNull())
-    order = Window.partitionBy("player").orderBy("start_date", "match_id", "team")
-    seq = dated.select("player", "team", "match_id", "start_date", F.row_number().over(order).alias("_pos"))
-    island = seq.withColumn(
-        "_island", F.col("_pos") - F.row_number().over(Window.partitionBy("player", "team").orderBy("_pos"))
-    )
-    spells = island.groupBy("player", "team", "_island").agg(
+    base = dated.select("player", "team", "match_id", "start_date")
+    order = ["start_date", "match_id", "team"]
+    seq = ordinal_within(base, ["player"], order, "_pos")
+    seq = ordinal_within(seq, ["player", "team"], order, "_team_pos")
+    spells = seq.groupBy("player", "team", (F.col("_pos") - F.col("_team_pos")).alias("_island")).agg(
         F.count(F.lit(1)).alias("matches"),
         F.min(F.struct("_pos", "start_date")).alias("_first"),
         F.max(F.struct("_pos", "start_date")).alias("_last"),
     )
-    number = Window.partitionBy("player").orderBy(F.col("_first._pos"))
-    return spells.select(
+    numbered = ordinal_within(spells.withColumn("_start", F.col("_first._pos")), ["player"], ["_start"], "_spell")
+    return numbered.select(
         "player",
-        F.row_number().over(number).cast("int").alias("spell_no"),
+        F.col("_spell").cast("int").alias("spell_no"),
         "team", "matches",
         F.col("_first.start_date").alias("first_date"),
         F.col("_last.start_date").alias("last_date"),

@@ -7,7 +7,7 @@ files, repeated deliveries of a match, late arrivals, schema drift of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,15 +18,11 @@ from crease.sources.documents import INFO, INNINGS, KEYED_BY_DATA, META
 
 def corrupt_documents(bronze: DataFrame) -> DataFrame:
     """Files whose text is not one JSON object, and whether a good copy supersedes them."""
-    key = Window.partitionBy("match_id")
-    latest_good = F.max(F.when(F.col("is_valid"), F.col("modified"))).over(key)
-    return (
-        bronze.select("path", "match_id", "modified", "length", "is_valid", latest_good.alias("_good"))
-        .filter(~F.col("is_valid"))
-        .select(
-            "path", "match_id", "modified", "length",
-            F.coalesce(F.col("_good") >= F.col("modified"), F.lit(False)).alias("superseded"),
-        )
+    good = bronze.filter(F.col("is_valid")).groupBy("match_id").agg(F.max("modified").alias("_good"))
+    bad = bronze.filter(~F.col("is_valid")).select("path", "match_id", "modified", "length")
+    return bad.join(good, "match_id", "left").select(
+        "path", "match_id", "modified", "length",
+        F.coalesce(F.col("_good") >= F.col("modified"), F.lit(False)).alias("superseded"),
     )
 
 

@@ -185,18 +185,34 @@ def batter_milestones(innings: DataFrame) -> DataFrame:
 
 
 def batter_rolling_form(innings: DataFrame, span: int = 5) -> DataFrame:
-    """Runs over each innings and the previous ``span - 1`` of the same batter."""
-    dated = innings.filter(F.col("start_date").isNotNull())
-    order = Window.partitionBy("batter").orderBy("start_date", "match_id", "innings_no")
-    frame = order.rowsBetween(-(span - 1), 0)
-    outs = F.sum(F.when(F.col("out"), 1).otherwise(0)).over(frame)
-    return dated.select(
+    """Runs over each innings and the previous ``span - 1`` of the same batter.
+
+    Innings are numbered per batter with ``ordinal_within``; each innings is
+    then sent to the ``span`` positions whose window it belongs to and the
+    windows are summed by a join and aggregate keyed by ``(batter,
+    position)``, which spreads even the longest career over many tasks.
+    """
+    from crease.operators.sequences import ordinal_within
+
+    dated = innings.filter(F.col("start_date").isNotNull()).select(
+        "batter", "match_id", "innings_no", "start_date", "runs", "out"
+    )
+    seq = ordinal_within(dated, ["batter"], ["start_date", "match_id", "innings_no"], "innings_seq")
+    spread = seq.select(
+        "batter", "innings_seq", F.col("runs").alias("_r"), F.col("out").alias("_o"),
+        F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("_ahead"),
+    ).select("batter", (F.col("innings_seq") + F.col("_ahead")).alias("innings_seq"), "_r", "_o")
+    windows = spread.groupBy("batter", "innings_seq").agg(
+        F.sum("_r").alias("last5_runs"),
+        F.count(F.lit(1)).cast("int").alias("last5_innings"),
+        F.sum(F.when(F.col("_o"), 1).otherwise(0)).alias("_outs"),
+    )
+    j = seq.join(windows, ["batter", "innings_seq"])
+    return j.select(
         "batter", "match_id", "innings_no", "start_date",
-        F.row_number().over(order).cast("int").alias("innings_seq"),
-        "runs",
-        F.sum("runs").over(frame).alias("last5_runs"),
-        F.count(F.lit(1)).over(frame).cast("int").alias("last5_innings"),
-        F.when(outs > 0, F.sum("runs").over(frame) / outs).alias("last5_average"),
+        F.col("innings_seq").cast("int").alias("innings_seq"),
+        "runs", "last5_runs", "last5_innings",
+        F.when(F.col("_outs") > 0, F.col("last5_runs") / F.col("_outs")).alias("last5_average"),
     )
 
 

@@ -282,28 +282,33 @@ def approx_innings_quantiles(first: DataFrame, accuracy: int = 10000) -> DataFra
 
 
 def team_win_streaks(current: DataFrame) -> DataFrame:
-    """Each team's longest run of consecutive wins (earliest on ties)."""
+    """Each team's longest run of consecutive wins (earliest on ties).
+
+    Positions within a team come from ``ordinal_within`` (no window over a
+    whole team); a streak is a run of wins whose position minus its rank
+    among the team's wins is constant, so streaks and the longest one are
+    grouped aggregates with partial aggregation.
+    """
+    from crease.operators.sequences import ordinal_within
+
     r = _team_results(current).filter(F.col("start_date").isNotNull())
-    order = Window.partitionBy("team").orderBy("start_date", "match_id")
     won = F.coalesce(F.col("winner") == F.col("team"), F.lit(False))
-    seq = r.select("team", "match_id", "start_date", won.alias("won"), F.row_number().over(order).alias("_pos"))
-    wins = seq.filter("won").withColumn(
-        "_island", F.col("_pos") - F.row_number().over(Window.partitionBy("team").orderBy("_pos"))
+    seq = ordinal_within(
+        r.select("team", "match_id", "start_date", won.alias("won")), ["team"], ["start_date", "match_id"], "_pos"
     )
-    streaks = wins.groupBy("team", "_island").agg(
+    wins = ordinal_within(seq.filter("won"), ["team"], ["start_date", "match_id"], "_win_pos")
+    streaks = wins.groupBy("team", (F.col("_pos") - F.col("_win_pos")).alias("_island")).agg(
         F.count(F.lit(1)).cast("int").alias("longest"),
         F.min(F.struct("_pos", "match_id", "start_date")).alias("_from"),
         F.max(F.struct("_pos", "match_id", "start_date")).alias("_to"),
     )
-    best = Window.partitionBy("team").orderBy(F.col("longest").desc(), F.col("_from._pos"))
-    return (
-        streaks.withColumn("_r", F.row_number().over(best))
-        .filter(F.col("_r") == 1)
-        .select(
-            "team", "longest",
-            F.col("_from.match_id").alias("from_match"), F.col("_to.match_id").alias("to_match"),
-            F.col("_from.start_date").alias("from_date"), F.col("_to.start_date").alias("to_date"),
-        )
+    best = streaks.groupBy("team").agg(
+        F.max(F.struct("longest", (-F.col("_from._pos")).alias("_neg_from"), "_from", "_to")).alias("_b")
+    )
+    return best.select(
+        "team", F.col("_b.longest").alias("longest"),
+        F.col("_b._from.match_id").alias("from_match"), F.col("_b._to.match_id").alias("to_match"),
+        F.col("_b._from.start_date").alias("from_date"), F.col("_b._to.start_date").alias("to_date"),
     )
 
 

@@ -218,3 +218,49 @@ def test_miscounted_overs(spark, case):
                              "declared_balls": entry.get("balls"), "legal_balls": legal})
     cols = ["match_id", "innings_no", "over", "declared_balls", "legal_balls"]
     assert_same(jobs.miscounted_overs_report(spark, folder), want, cols)
+
+
+def test_player_team_spells(spark, case):
+    folder, docs, _ = case
+    apps = defaultdict(list)
+    for k, d in docs.items():
+        start = brute.header(k, d)["start_date"]
+        if start is None:
+            continue
+        for team, names in ((d.get("info") or {}).get("players") or {}).items():
+            for n in set(x for x in names or [] if x is not None):
+                apps[n].append((start, k, team))
+    want = []
+    for player, rows in apps.items():
+        rows.sort(key=lambda r: (r[0], r[1], r[2].encode()))
+        spell = 0
+        for i, (start, _k, team) in enumerate(rows):
+            if i == 0 or team != rows[i - 1][2]:
+                spell += 1
+                want.append({"player": player, "spell_no": spell, "team": team, "matches": 0, "first_date": start})
+            want[-1]["matches"] += 1
+            want[-1]["last_date"] = start
+    cols = ["player", "spell_no", "team", "matches", "first_date", "last_date"]
+    assert_same(jobs.player_team_spells(spark, folder), want, cols)
+
+
+def test_batter_rolling_form(spark, case):
+    folder, docs, _ = case
+    starts = {k: brute.header(k, d)["start_date"] for k, d in docs.items()}
+    per = defaultdict(list)
+    for r in brute.batter_innings(docs):
+        if starts[r["match_id"]] is not None:
+            per[r["batter"]].append((starts[r["match_id"]], r["match_id"], r["innings_no"], r["runs"], r["out"]))
+    want = []
+    for b, rows in per.items():
+        rows.sort()
+        for i, (start, m, inn, runs, _out) in enumerate(rows):
+            window = rows[max(0, i - 4): i + 1]
+            outs = sum(1 for w in window if w[4])
+            total = sum(w[3] for w in window)
+            want.append({"batter": b, "match_id": m, "innings_no": inn, "start_date": start, "innings_seq": i + 1,
+                         "runs": runs, "last5_runs": total, "last5_innings": len(window),
+                         "last5_average": total / outs if outs else None})
+    cols = ["batter", "match_id", "innings_no", "start_date", "innings_seq", "runs", "last5_runs", "last5_innings",
+            "last5_average"]
+    assert_same(jobs.batter_rolling_form(spark, folder), want, cols)
