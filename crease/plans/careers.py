@@ -51,6 +51,11 @@ def clean_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def clean_career_stats(raw: DataFrame) -> DataFrame:
+    """The twelve cleaned columns of extracted career rows, in the export order."""
+    return clean_rows(raw).select(*[F.col(f"`{c}`") for c in CLEAN_COLUMNS])
+
+
 def career_batting_clean(pages: DataFrame) -> DataFrame:
     """Cleaned rows of each url's latest successful fetch (``fetched_at`` kept for callers)."""
     rows = stats_table_rows(pages.filter(F.col("status") == 200))

@@ -310,3 +310,28 @@ def header_from_flat(flat: DataFrame) -> DataFrame:
     joined = attach_group_columns(info, slots, ["match_id"]).withColumn("season", F.year(iso_date("dates")))
     out = drop_columns(joined, ["officials_umpires", "teams"])
     return distinct_rows(fill_defaults(out, {"event_stage": "League"}))
+
+
+def match_table(bronze: DataFrame, grain: str = "match") -> DataFrame:
+    """The match header from bronze in either layout.
+
+    Nested bronze (one parsed row per file) gives one row per match with
+    ``grain="match"`` or the combinations of multi-valued fields with
+    ``grain="expanded"``; flat bronze (``info_*`` leaf columns) can only give
+    the expanded grain.
+    """
+    if "info" not in bronze.columns:
+        if grain != "expanded":
+            raise ValueError("flat bronze has exploded every array; only grain='expanded' is available")
+        return header_from_flat(bronze)
+    current = current_documents(bronze)
+    if grain == "match":
+        return match_header(current)
+    if grain == "expanded":
+        return match_header_expanded(current)
+    raise ValueError(f"unknown grain {grain!r}")
+
+
+def delivery_table(current: DataFrame, expand_wickets: bool = False) -> DataFrame:
+    """Balls of the current documents; with ``expand_wickets`` one row per wicket."""
+    return delivery_wicket_rows(current) if expand_wickets else delivery_rows(current)

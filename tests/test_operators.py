@@ -112,3 +112,16 @@ def test_reading_a_folder_of_match_files(spark, tmp_dir):
     pipelines.build_bronze_from_folder(spark, root, "land_db.flat", layout="flat", partitions=4)
     assert spark.table("land_db.bronze").count() == 2
     assert "info_teams" in spark.table("land_db.flat").columns
+
+
+def test_match_table_grains(spark, odd):
+    files = spark.read.parquet(f"{odd}/match_files.parquet")
+    bronze = documents.bronze_documents(files)
+    assert matches.match_table(bronze).count() == matches.match_table(bronze).select("match_id").distinct().count()
+    assert matches.match_table(bronze, "expanded").count() >= matches.match_table(bronze).count()
+    flat = pipelines.bronze_frame(files, layout="flat")
+    with pytest.raises(ValueError):
+        matches.match_table(flat)
+    assert matches.match_table(flat, "expanded").select("match_id").distinct().count() > 0
+    current = matches.current_documents(bronze)
+    assert matches.delivery_table(current, expand_wickets=True).count() >= matches.delivery_table(current).count()
