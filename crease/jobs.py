@@ -26,12 +26,20 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_file(spark, tables_dir, "match_files")
 
 
-def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return documents.bronze_documents(_files(spark, tables_dir))
+_HEADER_ONLY = ("meta", "info")
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return matches.current_documents(_bronze(spark, tables_dir))
+def _bronze(spark: SparkSession, tables_dir: str, branches: tuple[str, ...] = documents.BRANCHES) -> DataFrame:
+    return documents.bronze_documents(_files(spark, tables_dir), branches)
+
+
+def _current(spark: SparkSession, tables_dir: str, branches: tuple[str, ...] = documents.BRANCHES) -> DataFrame:
+    return matches.current_documents(_bronze(spark, tables_dir, branches))
+
+
+def _headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current documents with only ``meta`` and ``info`` parsed."""
+    return _current(spark, tables_dir, _HEADER_ONLY)
 
 
 def _balls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,12 +84,12 @@ def flatten_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One header row per match from its current document."""
-    return matches.match_header(_current(spark, tables_dir))
+    return matches.match_header(_headers(spark, tables_dir))
 
 
 def match_header_expanded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header rows per combination of the multi-valued info fields."""
-    return matches.match_header_expanded(_current(spark, tables_dir))
+    return matches.match_header_expanded(_headers(spark, tables_dir))
 
 
 def delivery_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,18 +127,18 @@ def curated_match_balls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corrupt_document_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unparseable match files, written to a quarantine location and read back."""
     target = fresh_path(spark, "document_quarantine")
-    quality.corrupt_documents(_bronze(spark, tables_dir)).write.parquet(target)
+    quality.corrupt_documents(_bronze(spark, tables_dir, _HEADER_ONLY)).write.parquet(target)
     return spark.read.parquet(target)
 
 
 def document_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, valid files, distinct texts and current revision per match key."""
-    return quality.document_revisions(_bronze(spark, tables_dir))
+    return quality.document_revisions(_bronze(spark, tables_dir, _HEADER_ONLY))
 
 
 def late_file_arrivals(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Files that landed more than ``days`` days after their match."""
-    return quality.late_file_arrivals(_bronze(spark, tables_dir), days).select(
+    return quality.late_file_arrivals(_bronze(spark, tables_dir, _HEADER_ONLY), days).select(
         "path", "match_id", "last_date", "modified", "days_late"
     )
 
@@ -145,7 +153,7 @@ def info_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed players of each team in each match with registry ids."""
-    return people.match_players(_current(spark, tables_dir))
+    return people.match_players(_headers(spark, tables_dir))
 
 
 def player_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,22 +163,22 @@ def player_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def player_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name-to-id pairs from the registries, with conflicts flagged."""
-    return people.player_registry(_current(spark, tables_dir))
+    return people.player_registry(_headers(spark, tables_dir))
 
 
 def official_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches per official and role with first and last season."""
-    return people.official_appearances(_current(spark, tables_dir))
+    return people.official_appearances(_headers(spark, tables_dir))
 
 
 def umpire_pairings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches per pair of on-field umpires."""
-    return people.umpire_pairings(_current(spark, tables_dir))
+    return people.umpire_pairings(_headers(spark, tables_dir))
 
 
 def player_team_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive appearances of each player for one team."""
-    current = _current(spark, tables_dir)
+    current = _headers(spark, tables_dir)
     return people.player_team_spells(people.match_players(current), matches.match_header(current))
 
 
@@ -314,17 +322,17 @@ def match_result_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_season_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Played, won, lost and no result per team, season and match type."""
-    return teams.team_season_record(_current(spark, tables_dir))
+    return teams.team_season_record(_headers(spark, tables_dir))
 
 
 def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time results between every pair of teams."""
-    return teams.head_to_head(_current(spark, tables_dir))
+    return teams.head_to_head(_headers(spark, tables_dir))
 
 
 def toss_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the toss winner won, by venue and decision."""
-    return teams.toss_outcomes(_current(spark, tables_dir))
+    return teams.toss_outcomes(_headers(spark, tables_dir))
 
 
 def _first_innings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,7 +354,7 @@ def approx_innings_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_win_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each team's longest winning streak."""
-    return teams.team_win_streaks(_current(spark, tables_dir))
+    return teams.team_win_streaks(_headers(spark, tables_dir))
 
 
 # ---- ball-by-ball CSV lines -------------------------------------------------------

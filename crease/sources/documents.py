@@ -174,21 +174,30 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType | None =
     return df.withColumn("match_id", F.substring_index(name, ".", 1))
 
 
-def parsed_document(content: Column) -> Column:
-    """Parse document text with the declared schema, keeping a corrupt-text slot."""
-    schema = T.StructType(list(MATCH_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    return F.from_json(content, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+BRANCHES = ("meta", "info", "innings")
 
 
-def bronze_documents(files: DataFrame) -> DataFrame:
+def parsed_document(content: Column, branches: tuple[str, ...] = BRANCHES) -> Column:
+    """Parse document text with the declared schema, keeping a corrupt-text slot.
+
+    Branches left out of ``branches`` are skipped by the parser rather than
+    built (it still reads them, so truncated files are still caught); a
+    header-only job parses about twice as fast without ``innings``.
+    """
+    fields = [MATCH_SCHEMA[b] for b in branches] + [T.StructField(_CORRUPT, T.StringType())]
+    return F.from_json(content, T.StructType(fields), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+
+
+def bronze_documents(files: DataFrame, branches: tuple[str, ...] = BRANCHES) -> DataFrame:
     """One row per landed file: key, file facts, validity and the parsed document.
 
     ``is_valid`` is true when the text is one JSON object. Rows the parser
     flags are re-checked with a strict parse so that a field of an
     unexpected type does not make a well-formed file count as corrupt; only
-    flagged rows pay for that second parse.
+    flagged rows pay for that second parse. ``branches`` chooses which
+    top-level branches are parsed into columns.
     """
-    doc = parsed_document(F.col("content"))
+    doc = parsed_document(F.col("content"), tuple(branches))
     strict_object = F.coalesce(
         F.schema_of_variant(F.try_parse_json(F.col("content"))).startswith("OBJECT"), F.lit(False)
     )
@@ -203,9 +212,7 @@ def bronze_documents(files: DataFrame) -> DataFrame:
             F.when(F.col("_doc").isNotNull() & F.col(f"_doc.{_CORRUPT}").isNull(), F.lit(True))
             .otherwise(strict_object)
             .alias("is_valid"),
-            F.col("_doc.meta").alias("meta"),
-            F.col("_doc.info").alias("info"),
-            F.col("_doc.innings").alias("innings"),
+            *[F.col(f"_doc.{b}").alias(b) for b in branches],
         )
     )
 
