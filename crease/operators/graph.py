@@ -4,7 +4,8 @@ Labels start as the node itself and repeatedly take the smallest label seen
 across an edge, followed by a pointer-jumping step (a node adopts its
 label's label), which shortens long chains geometrically. Each round is a
 join and a grouped minimum; the loop ends when a round changes no label,
-decided by a small aggregate. Lineage is cut every few rounds with
+decided by comparing a fingerprint (the xor of hashes) of all labels, which
+one aggregate over the checkpointed round computes. Lineage is cut every few rounds with
 ``checkpoint()`` into ``spark.checkpoint.dir``, so a lost executor never
 replays the whole history.
 """
@@ -23,6 +24,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint_ever
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node"))
+    previous = None
     for round_no in range(1, max_rounds + 1):
         seen = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "component"
@@ -34,13 +36,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint_ever
         )
         if round_no % checkpoint_every == 0:
             jumped = jumped.checkpoint()
-        before = labels.select("node", F.col("component").alias("_before"))
-        changed = (
-            jumped.join(before, "node").filter(F.col("component") != F.col("_before")).limit(1).count()
-        )
+        # Labels only ever decrease, so an unchanged fingerprint of all
+        # labels means no label moved this round.
+        fingerprint = jumped.agg(F.bit_xor(F.xxhash64("node", "component")).alias("f")).first()["f"]
         labels = jumped
-        if changed == 0:
+        if fingerprint == previous:
             return labels
+        previous = fingerprint
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
