@@ -335,3 +335,42 @@ def match_table(bronze: DataFrame, grain: str = "match") -> DataFrame:
 def delivery_table(current: DataFrame, expand_wickets: bool = False) -> DataFrame:
     """Balls of the current documents; with ``expand_wickets`` one row per wicket."""
     return delivery_wicket_rows(current) if expand_wickets else delivery_rows(current)
+
+
+#: DuckDB: every ball of the current documents (no placeholders) with the
+#: match context the records use; ``d`` keeps the delivery's JSON.
+BALLS_SQL = f"""
+WITH cur AS ({CURRENT_DOCUMENTS_SQL}),
+inn AS (
+  SELECT match_id, content, start_date, innings_no,
+         json_extract(content, '$.innings[' || (innings_no - 1) || ']') AS j
+  FROM (SELECT *, unnest(range(1, CAST(coalesce(json_array_length(content, '$.innings'), 0) AS BIGINT) + 1))
+                  AS innings_no FROM cur)
+),
+ov AS (
+  SELECT *, json_extract(j, '$.overs[' || o_idx || ']') AS o
+  FROM (SELECT *, unnest(range(0, CAST(coalesce(json_array_length(j, '$.overs'), 0) AS BIGINT))) AS o_idx FROM inn)
+),
+dl AS (
+  SELECT *, json_extract(o, '$.deliveries[' || (ball_no - 1) || ']') AS d
+  FROM (SELECT *, unnest(range(1, CAST(coalesce(json_array_length(o, '$.deliveries'), 0) AS BIGINT) + 1))
+                  AS ball_no FROM ov)
+)
+SELECT match_id, CAST(innings_no AS INTEGER) AS innings_no, json_extract_string(j, '$.team') AS team,
+       coalesce(TRY_CAST(json_extract(j, '$.super_over') AS BOOLEAN), false) AS super_over,
+       TRY_CAST(json_extract(o, '$.over') AS BIGINT) AS "over", CAST(ball_no AS INTEGER) AS ball_no,
+       json_extract_string(d, '$.batter') AS batter, json_extract_string(d, '$.bowler') AS bowler,
+       json_extract_string(d, '$.non_striker') AS non_striker, TRY_CAST(json_extract(d, '$.runs') AS BIGINT) AS runs,
+       TRY_CAST(json_extract(d, '$.extras.byes') AS BIGINT) AS extras_byes,
+       TRY_CAST(json_extract(d, '$.extras.legbyes') AS BIGINT) AS extras_legbyes,
+       TRY_CAST(json_extract(d, '$.extras.noballs') AS BIGINT) AS extras_noballs,
+       TRY_CAST(json_extract(d, '$.extras.penalty') AS BIGINT) AS extras_penalty,
+       TRY_CAST(json_extract(d, '$.extras.wides') AS BIGINT) AS extras_wides,
+       CAST(coalesce(json_array_length(d, '$.wickets'), 0) AS INTEGER) AS wicket_count,
+       d,
+       CAST(year(start_date) AS INTEGER) AS season, start_date,
+       json_extract_string(content, '$.info.match_type') AS match_type,
+       json_extract_string(content, '$.info.venue') AS venue,
+       list_sort(list_distinct(json_extract_string(content, '$.info.teams[*]'))) AS _teams
+FROM dl
+"""

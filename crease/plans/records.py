@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scalar import overs_text, zero_if_null
-from crease.plans.matches import EXTRA_COLUMNS, balls_of, header_values
+from crease.plans.matches import BALLS_SQL, EXTRA_COLUMNS, balls_of, header_values
 
 #: Dismissals credited to the bowler.
 BOWLER_WICKETS = ("bowled", "caught", "caught and bowled", "lbw", "stumped", "hit wicket")
@@ -319,3 +319,82 @@ def dot_ball_share(balls: DataFrame) -> DataFrame:
         F.sum(F.when(ball_total() == 0, 1).otherwise(0)).cast("bigint").alias("dots"),
     )
     return g.select("season", "bowler", "legal_balls", "dots", (F.col("dots") / F.col("legal_balls")).alias("dot_share"))
+
+
+_CREDITED_SQL = ", ".join(f"'{k}'" for k in BOWLER_WICKETS)
+_LEGAL_SQL = "coalesce(extras_wides, 0) = 0 AND coalesce(extras_noballs, 0) = 0"
+_CONCEDED_SQL = "coalesce(runs, 0) + coalesce(extras_wides, 0) + coalesce(extras_noballs, 0)"
+
+#: DuckDB statement of ``batter_vs_bowler``.
+BATTER_VS_BOWLER_SQL = f"""
+SELECT batter, bowler,
+       CAST(sum(CASE WHEN coalesce(extras_wides, 0) = 0 THEN 1 ELSE 0 END) AS BIGINT) AS balls,
+       CAST(sum(coalesce(runs, 0)) AS BIGINT) AS runs,
+       CAST(sum(CASE WHEN coalesce(extras_wides, 0) = 0 AND coalesce(runs, 0) = 0 THEN 1 ELSE 0 END) AS BIGINT) AS dots,
+       CAST(sum(CASE WHEN len(list_filter(
+                  list_zip(coalesce(json_extract_string(d, '$.wickets[*].kind'), []),
+                           coalesce(json_extract_string(d, '$.wickets[*].player_out'), [])),
+                  lambda w: w[1] IN ({_CREDITED_SQL}) AND w[2] = batter)) > 0 THEN 1 ELSE 0 END) AS BIGINT)
+         AS dismissals
+FROM ({BALLS_SQL}) WHERE NOT super_over
+GROUP BY batter, bowler
+"""
+
+#: DuckDB statement of ``dot_ball_share``.
+DOT_BALL_SHARE_SQL = f"""
+WITH g AS (
+  SELECT season, bowler, count(*) AS legal_balls,
+         CAST(sum(CASE WHEN coalesce(runs, 0) + coalesce(extras_byes, 0) + coalesce(extras_legbyes, 0)
+                          + coalesce(extras_penalty, 0) = 0 THEN 1 ELSE 0 END) AS BIGINT) AS dots
+  FROM ({BALLS_SQL}) WHERE NOT super_over AND season IS NOT NULL AND {_LEGAL_SQL}
+  GROUP BY season, bowler
+)
+SELECT season, bowler, legal_balls, dots, dots / legal_balls AS dot_share FROM g
+"""
+
+#: DuckDB statement of ``death_over_economy``.
+DEATH_OVER_ECONOMY_SQL = f"""
+WITH g AS (
+  SELECT season, bowler, CAST(sum(CASE WHEN {_LEGAL_SQL} THEN 1 ELSE 0 END) AS BIGINT) AS legal_balls,
+         CAST(sum({_CONCEDED_SQL}) AS BIGINT) AS runs_conceded
+  FROM ({BALLS_SQL})
+  WHERE match_type = 'T20' AND "over" BETWEEN 16 AND 19 AND NOT super_over AND season IS NOT NULL
+  GROUP BY season, bowler
+)
+SELECT season, bowler, legal_balls, runs_conceded, 6.0 * runs_conceded / legal_balls AS economy
+FROM g WHERE legal_balls >= 12
+"""
+
+#: DuckDB statement of ``bowler_match_figures``.
+BOWLER_MATCH_FIGURES_SQL = f"""
+WITH per_over AS (
+  SELECT match_id, innings_no, "over", bowler,
+         CAST(sum(CASE WHEN {_LEGAL_SQL} THEN 1 ELSE 0 END) AS BIGINT) AS legal_balls,
+         CAST(sum({_CONCEDED_SQL}) AS BIGINT) AS runs_conceded,
+         CAST(sum(len(list_filter(coalesce(json_extract_string(d, '$.wickets[*].kind'), []),
+                                  lambda k: k IN ({_CREDITED_SQL})))) AS BIGINT) AS wickets,
+         CAST(sum(coalesce(extras_wides, 0)) AS BIGINT) AS wides,
+         CAST(sum(coalesce(extras_noballs, 0)) AS BIGINT) AS noballs
+  FROM ({BALLS_SQL}) GROUP BY match_id, innings_no, "over", bowler
+), marked AS (
+  SELECT *, CASE WHEN count(*) OVER (PARTITION BY match_id, innings_no, "over") = 1
+                      AND legal_balls >= 6 AND runs_conceded = 0 THEN 1 ELSE 0 END AS maiden
+  FROM per_over
+), g AS (
+  SELECT match_id, innings_no, bowler, CAST(sum(legal_balls) AS BIGINT) AS legal_balls,
+         CAST(sum(maiden) AS BIGINT) AS maidens, CAST(sum(runs_conceded) AS BIGINT) AS runs_conceded,
+         CAST(sum(wickets) AS BIGINT) AS wickets, CAST(sum(wides) AS BIGINT) AS wides,
+         CAST(sum(noballs) AS BIGINT) AS noballs
+  FROM marked GROUP BY match_id, innings_no, bowler
+)
+SELECT match_id, innings_no, bowler, legal_balls,
+       CAST(legal_balls // 6 AS VARCHAR) || '.' || CAST(legal_balls % 6 AS VARCHAR) AS overs,
+       maidens, runs_conceded, wickets, wides, noballs
+FROM g
+"""
+
+#: DuckDB statement of ``batter_match_runs_silver``.
+BATTER_MATCH_RUNS_SILVER_SQL = f"""
+SELECT match_id, team, batter, season, CAST(sum(runs) AS BIGINT) AS runs
+FROM ({BALLS_SQL}) GROUP BY match_id, team, batter, season
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scalar import overs_text, sorted_distinct
-from crease.plans.matches import CURRENT_DOCUMENTS_SQL, EXTRA_KINDS, header_values
+from crease.plans.matches import BALLS_SQL, CURRENT_DOCUMENTS_SQL, EXTRA_KINDS, header_values
 from crease.plans.records import ball_total, extras_total, is_legal, is_wide, played_balls
 
 
@@ -415,3 +415,67 @@ SELECT venue, decision, count(*) AS matches,
 FROM c WHERE toss_winner IS NOT NULL AND winner IS NOT NULL
 GROUP BY venue, decision
 """
+
+
+_TOTAL_SQL = "coalesce(runs, 0) + " + " + ".join(f"coalesce(extras_{k}, 0)" for k in EXTRA_KINDS)
+
+#: DuckDB statement of ``over_progression``.
+OVER_PROGRESSION_SQL = f"""
+WITH per_over AS (
+  SELECT match_id, innings_no, "over", CAST(sum({_TOTAL_SQL}) AS BIGINT) AS over_runs,
+         CAST(sum(wicket_count) AS BIGINT) AS over_wickets
+  FROM ({BALLS_SQL}) GROUP BY match_id, innings_no, "over"
+)
+SELECT *, CAST(sum(over_runs) OVER w AS BIGINT) AS cumulative_runs,
+          CAST(sum(over_wickets) OVER w AS BIGINT) AS cumulative_wickets
+FROM per_over
+WINDOW w AS (PARTITION BY match_id, innings_no ORDER BY "over" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+#: DuckDB statement of ``super_over_results``.
+SUPER_OVER_RESULTS_SQL = f"""
+SELECT match_id, innings_no, team, CAST(sum({_TOTAL_SQL}) AS BIGINT) AS runs,
+       CAST(sum(wicket_count) AS BIGINT) AS wickets, count(*) AS balls
+FROM ({BALLS_SQL}) WHERE super_over GROUP BY match_id, innings_no, team
+"""
+
+#: DuckDB statement of ``boundary_share``.
+BOUNDARY_SHARE_SQL = f"""
+WITH g AS (
+  SELECT season, match_type, team, CAST(coalesce(sum(runs), 0) AS BIGINT) AS bat_runs,
+         CAST(sum(CASE WHEN runs = 4 THEN 1 ELSE 0 END) AS BIGINT) AS fours,
+         CAST(sum(CASE WHEN runs = 6 THEN 1 ELSE 0 END) AS BIGINT) AS sixes
+  FROM ({BALLS_SQL}) WHERE NOT super_over AND season IS NOT NULL GROUP BY season, match_type, team
+)
+SELECT *, CASE WHEN bat_runs <> 0 THEN (4 * fours + 6 * sixes) / bat_runs END AS boundary_share FROM g
+"""
+
+#: DuckDB statement of ``extras_by_team_season``.
+EXTRAS_BY_TEAM_SEASON_SQL = f"""
+WITH b AS (
+  SELECT *, CASE WHEN team = _teams[1] THEN _teams[2] WHEN team = _teams[2] THEN _teams[1] END AS fielding_team
+  FROM ({BALLS_SQL}) WHERE team = _teams[1] OR team = _teams[2]
+), g AS (
+  SELECT season, fielding_team,
+         {", ".join(f"CAST(sum(coalesce(extras_{k}, 0)) AS BIGINT) AS {k}" for k in EXTRA_KINDS)},
+         count(DISTINCT match_id) AS _m
+  FROM b GROUP BY season, fielding_team
+)
+SELECT season, fielding_team, {", ".join(EXTRA_KINDS)}, {" + ".join(EXTRA_KINDS)} AS total,
+       ({" + ".join(EXTRA_KINDS)}) / _m AS per_match
+FROM g
+"""
+
+#: DuckDB statement of ``powerplay_totals``.
+POWERPLAY_TOTALS_SQL = f"""
+WITH inn AS (
+  SELECT match_id, innings_no, season, match_type, team, CAST(sum({_TOTAL_SQL}) AS BIGINT) AS runs,
+         CAST(sum(wicket_count) AS BIGINT) AS wickets
+  FROM ({BALLS_SQL})
+  WHERE match_type IN ('T20', 'ODI') AND NOT super_over AND "over" BETWEEN 0 AND 5 AND season IS NOT NULL
+  GROUP BY match_id, innings_no, season, match_type, team
+)
+SELECT season, match_type, team, count(*) AS innings, avg(runs) AS avg_runs, avg(wickets) AS avg_wickets,
+       max(runs) AS best_runs
+FROM inn GROUP BY season, match_type, team
+"""
