@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scalar import sorted_distinct, zero_if_null
-from crease.plans.matches import header_values
+from crease.plans.matches import CURRENT_DOCUMENTS_SQL, header_values
 from crease.sources.documents import registry_entries
 
 OFFICIAL_ROLES = ("umpires", "reserve_umpires", "tv_umpires", "match_referees")
@@ -147,3 +147,76 @@ def miscounted_overs_report(current: DataFrame, balls: DataFrame) -> DataFrame:
     return entries.join(found, ["match_id", "innings_no", "over"], "left").select(
         "match_id", "innings_no", "over", "declared_balls", zero_if_null(F.col("legal_balls")).alias("legal_balls")
     )
+
+
+#: DuckDB: name-to-id entries of each current document, flat or under ``people``.
+REGISTRY_SQL = f"""
+WITH cur AS ({CURRENT_DOCUMENTS_SQL})
+SELECT match_id, r.key AS name, r.value->>'$' AS person_id
+FROM cur, json_each(cur.content, '$.info.registry') AS r
+WHERE coalesce(json_type(cur.content, '$.info.registry.people'), '') <> 'OBJECT'
+UNION ALL
+SELECT match_id, r.key AS name, r.value->>'$' AS person_id
+FROM cur, json_each(cur.content, '$.info.registry.people') AS r
+WHERE json_type(cur.content, '$.info.registry.people') = 'OBJECT'
+"""
+
+#: DuckDB statement of ``player_registry``.
+PLAYER_REGISTRY_SQL = f"""
+WITH pairs AS (
+  SELECT name, person_id, count(DISTINCT match_id) AS matches FROM ({REGISTRY_SQL}) GROUP BY name, person_id
+)
+SELECT name, person_id, matches, count(person_id) OVER (PARTITION BY name) > 1 AS conflict FROM pairs
+"""
+
+#: DuckDB statement of ``match_players``.
+MATCH_PLAYERS_SQL = f"""
+WITH cur AS ({CURRENT_DOCUMENTS_SQL}),
+lists AS (SELECT match_id, start_date, p.key AS team, p.value AS names
+          FROM cur, json_each(cur.content, '$.info.players') AS p),
+listed AS (
+  SELECT match_id, start_date, team, idx + 1 AS slot, json_extract_string(names, '$[' || idx || ']') AS player
+  FROM (SELECT *, unnest(range(0, CAST(coalesce(json_array_length(names), 0) AS BIGINT))) AS idx FROM lists)
+),
+firsts AS (
+  SELECT match_id, team, player, min(slot) AS slot, min(start_date) AS start_date
+  FROM listed WHERE player IS NOT NULL GROUP BY match_id, team, player
+)
+SELECT f.match_id, f.team, f.player, CAST(f.slot AS INTEGER) AS slot, r.person_id,
+       CAST(year(f.start_date) AS INTEGER) AS season
+FROM firsts f LEFT JOIN ({REGISTRY_SQL}) r ON f.match_id = r.match_id AND f.player = r.name
+"""
+
+#: DuckDB statement of ``player_match_counts``.
+PLAYER_MATCH_COUNTS_SQL = f"""
+SELECT player, team, season, count(DISTINCT match_id) AS matches, min(match_id) AS first_match,
+       max(match_id) AS last_match
+FROM ({MATCH_PLAYERS_SQL}) GROUP BY player, team, season
+"""
+
+
+def _role_sql(role: str) -> str:
+    return (
+        f"SELECT match_id, CAST(year(start_date) AS INTEGER) AS season, '{role}' AS role, "
+        f"unnest(list_distinct(json_extract_string(content, '$.info.officials.{role}[*]'))) AS official FROM cur"
+    )
+
+
+#: DuckDB statement of ``official_appearances``.
+OFFICIAL_APPEARANCES_SQL = f"""
+WITH cur AS ({CURRENT_DOCUMENTS_SQL}),
+o AS ({" UNION ALL ".join(_role_sql(r) for r in OFFICIAL_ROLES)})
+SELECT official, role, count(DISTINCT match_id) AS matches, min(season) AS first_season, max(season) AS last_season
+FROM o WHERE official IS NOT NULL GROUP BY official, role
+"""
+
+#: DuckDB statement of ``umpire_pairings``.
+UMPIRE_PAIRINGS_SQL = f"""
+WITH u AS (
+  SELECT match_id, list_sort(list_distinct(json_extract_string(content, '$.info.officials.umpires[*]'))) AS us
+  FROM ({CURRENT_DOCUMENTS_SQL})
+),
+p AS (SELECT match_id, us, unnest(range(1, len(us) + 1)) AS i FROM u),
+q AS (SELECT match_id, us[i] AS lo, unnest(list_slice(us, i + 1, len(us))) AS hi FROM p)
+SELECT lo AS umpire_low, hi AS umpire_high, count(DISTINCT match_id) AS matches FROM q GROUP BY lo, hi
+"""

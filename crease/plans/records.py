@@ -398,3 +398,95 @@ BATTER_MATCH_RUNS_SILVER_SQL = f"""
 SELECT match_id, team, batter, season, CAST(sum(runs) AS BIGINT) AS runs
 FROM ({BALLS_SQL}) GROUP BY match_id, team, batter, season
 """
+
+
+_WICKET_ROWS_SQL = f"""
+SELECT *, json_extract_string(d, '$.wickets[' || pos || '].kind') AS kind,
+       json_extract_string(d, '$.wickets[' || pos || '].player_out') AS player_out
+FROM (SELECT *, unnest(range(0, wicket_count)) AS pos FROM b)
+"""
+
+#: DuckDB statement of ``batter_innings`` (plus season, start date and match type).
+BATTER_INNINGS_SQL = f"""
+WITH b AS (SELECT * FROM ({BALLS_SQL}) WHERE NOT super_over),
+w AS ({_WICKET_ROWS_SQL}),
+ctx AS (SELECT DISTINCT match_id, innings_no, team, season, start_date, match_type FROM b),
+names AS (
+  SELECT match_id, innings_no, batter AS name FROM b WHERE batter IS NOT NULL
+  UNION SELECT match_id, innings_no, non_striker FROM b WHERE non_striker IS NOT NULL
+  UNION SELECT match_id, innings_no, player_out FROM w WHERE player_out IS NOT NULL
+),
+bat AS (
+  SELECT match_id, innings_no, batter AS name, sum(coalesce(runs, 0)) AS runs,
+         sum(CASE WHEN coalesce(extras_wides, 0) = 0 THEN 1 ELSE 0 END) AS balls,
+         sum(CASE WHEN coalesce(runs, 0) = 4 THEN 1 ELSE 0 END) AS fours,
+         sum(CASE WHEN coalesce(runs, 0) = 6 THEN 1 ELSE 0 END) AS sixes
+  FROM b GROUP BY match_id, innings_no, batter
+),
+outs AS (
+  SELECT match_id, innings_no, player_out AS name, arg_min(kind, ("over", ball_no, pos)) AS how_out
+  FROM w WHERE player_out IS NOT NULL AND kind <> 'retired hurt' GROUP BY match_id, innings_no, player_out
+)
+SELECT n.match_id, n.innings_no, c.team, n.name AS batter, CAST(coalesce(bat.runs, 0) AS BIGINT) AS runs,
+       CAST(coalesce(bat.balls, 0) AS BIGINT) AS balls, CAST(coalesce(bat.fours, 0) AS BIGINT) AS fours,
+       CAST(coalesce(bat.sixes, 0) AS BIGINT) AS sixes, outs.name IS NOT NULL AS out, outs.how_out,
+       c.season, c.start_date, c.match_type
+FROM names n
+JOIN ctx c ON n.match_id = c.match_id AND n.innings_no = c.innings_no
+LEFT JOIN bat ON n.match_id = bat.match_id AND n.innings_no = bat.innings_no AND n.name = bat.name
+LEFT JOIN outs ON n.match_id = outs.match_id AND n.innings_no = outs.innings_no AND n.name = outs.name
+"""
+
+#: DuckDB statement of ``batter_career``.
+BATTER_CAREER_SQL = f"""
+WITH i AS ({BATTER_INNINGS_SQL}),
+g AS (
+  SELECT batter, match_type, count(DISTINCT match_id) AS matches, count(*) AS innings,
+         CAST(sum(CASE WHEN NOT out THEN 1 ELSE 0 END) AS BIGINT) AS not_outs,
+         CAST(sum(runs) AS BIGINT) AS runs, CAST(sum(balls) AS BIGINT) AS balls,
+         CAST(sum(fours) AS BIGINT) AS fours, CAST(sum(sixes) AS BIGINT) AS sixes, max(runs) AS highest,
+         bool_or(NOT out) FILTER (WHERE runs = hi) AS highest_not_out
+  FROM (SELECT *, max(runs) OVER (PARTITION BY batter, match_type) AS hi FROM i)
+  GROUP BY batter, match_type
+)
+SELECT batter, match_type, matches, innings, not_outs, runs, balls, fours, sixes, highest, highest_not_out,
+       CASE WHEN innings - not_outs > 0 THEN runs / (innings - not_outs) END AS average,
+       CASE WHEN balls > 0 THEN 100.0 * runs / balls END AS strike_rate
+FROM g
+"""
+
+#: DuckDB statement of ``batter_milestones``.
+BATTER_MILESTONES_SQL = f"""
+SELECT batter, match_type,
+       CAST(sum(CASE WHEN runs BETWEEN 50 AND 99 THEN 1 ELSE 0 END) AS BIGINT) AS fifties,
+       CAST(sum(CASE WHEN runs >= 100 THEN 1 ELSE 0 END) AS BIGINT) AS hundreds,
+       CAST(sum(CASE WHEN runs = 0 AND out THEN 1 ELSE 0 END) AS BIGINT) AS ducks,
+       CAST(sum(CASE WHEN runs = 0 AND out AND balls = 1 THEN 1 ELSE 0 END) AS BIGINT) AS golden_ducks
+FROM ({BATTER_INNINGS_SQL}) GROUP BY batter, match_type
+"""
+
+#: DuckDB statement of ``top_scorers_by_season``.
+TOP_SCORERS_BY_SEASON_SQL = f"""
+WITH t AS (
+  SELECT season, match_type, batter, CAST(sum(runs) AS BIGINT) AS runs
+  FROM ({BATTER_INNINGS_SQL}) WHERE season IS NOT NULL GROUP BY season, match_type, batter
+), r AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY season, match_type ORDER BY runs DESC) AS INTEGER) AS rank FROM t
+)
+SELECT season, match_type, batter, runs, rank FROM r WHERE rank <= 10
+"""
+
+#: DuckDB statement of ``highest_innings`` with the default of 50.
+HIGHEST_INNINGS_SQL = f"""
+WITH r AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY match_type ORDER BY runs DESC) AS INTEGER) AS rank
+  FROM ({BATTER_INNINGS_SQL})
+)
+SELECT match_type, rank, batter, team, match_id, innings_no, runs, balls, NOT out AS not_out, season
+FROM r WHERE rank <= 50
+"""
+
+#: DuckDB statement of ``batter_innings`` in its own columns.
+BATTER_INNINGS_ROWS_SQL = f"""
+SELECT match_id, innings_no, team, batter, runs, balls, fours, sixes, out, how_out FROM ({BATTER_INNINGS_SQL})
+"""

@@ -479,3 +479,57 @@ SELECT season, match_type, team, count(*) AS innings, avg(runs) AS avg_runs, avg
        max(runs) AS best_runs
 FROM inn GROUP BY season, match_type, team
 """
+
+
+#: DuckDB statement of ``partnerships``.
+PARTNERSHIPS_SQL = f"""
+WITH b AS (
+  SELECT *, 1 + coalesce(sum(wicket_count) OVER (PARTITION BY match_id, innings_no ORDER BY "over", ball_no
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS wicket_no
+  FROM ({BALLS_SQL})
+), g AS (
+  SELECT match_id, innings_no, wicket_no,
+         arg_min(list_sort(list_distinct([batter, non_striker])), ("over", ball_no)) AS pair,
+         CAST(sum({_TOTAL_SQL}) AS BIGINT) AS runs,
+         CAST(sum(CASE WHEN coalesce(extras_wides, 0) = 0 THEN 1 ELSE 0 END) AS BIGINT) AS balls,
+         arg_max(wicket_count > 0, ("over", ball_no)) AS ended_by_wicket
+  FROM b GROUP BY match_id, innings_no, wicket_no
+)
+SELECT match_id, innings_no, CAST(wicket_no AS INTEGER) AS wicket_no, pair[1] AS batter_1, pair[2] AS batter_2,
+       runs, balls, ended_by_wicket
+FROM g
+"""
+
+#: DuckDB statement of ``fall_of_wickets``.
+FALL_OF_WICKETS_SQL = f"""
+WITH b AS (
+  SELECT *, sum({_TOTAL_SQL}) OVER (PARTITION BY match_id, innings_no ORDER BY "over", ball_no
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS score,
+         sum(CASE WHEN coalesce(extras_wides, 0) = 0 AND coalesce(extras_noballs, 0) = 0 THEN 1 ELSE 0 END)
+           OVER (PARTITION BY match_id, innings_no, "over" ORDER BY ball_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS legal_so_far
+  FROM ({BALLS_SQL})
+), w AS (
+  SELECT * FROM (
+    SELECT *, json_extract_string(d, '$.wickets[' || pos || '].kind') AS kind,
+           json_extract_string(d, '$.wickets[' || pos || '].player_out') AS player_out
+    FROM (SELECT *, unnest(range(0, wicket_count)) AS pos FROM b)
+  ) WHERE kind IS NOT NULL
+)
+SELECT match_id, innings_no,
+       CAST(row_number() OVER (PARTITION BY match_id, innings_no ORDER BY "over", ball_no, pos) AS INTEGER) AS wicket_no,
+       CAST(score AS BIGINT) AS score, CAST("over" AS VARCHAR) || '.' || CAST(legal_so_far AS VARCHAR) AS over_ball,
+       player_out, kind
+FROM w
+"""
+
+#: DuckDB statement of ``wicket_kind_summary``.
+WICKET_KIND_SUMMARY_SQL = f"""
+WITH w AS (
+  SELECT season, match_type, unnest(json_extract_string(d, '$.wickets[*].kind')) AS kind
+  FROM ({BALLS_SQL}) WHERE wicket_count > 0
+), g AS (
+  SELECT season, match_type, kind, count(*) AS wickets FROM w WHERE kind IS NOT NULL GROUP BY season, match_type, kind
+)
+SELECT season, match_type, kind, wickets, wickets / sum(wickets) OVER (PARTITION BY season, match_type) AS share FROM g
+"""
