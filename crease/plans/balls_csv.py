@@ -217,3 +217,39 @@ SELECT trim(match_id) AS match_id, trim(season) AS season,
        trim(other_wicket_type) AS other_wicket_type, trim(other_player_dismissed) AS other_player_dismissed
 FROM good
 """
+
+
+#: DuckDB statement of ``frequent_matchups`` with phi = 0.001 (exact counts).
+FREQUENT_MATCHUPS_SQL = f"""
+WITH t AS ({BALL_CSV_TYPED_SQL})
+SELECT striker, bowler, count(*) AS balls
+FROM t GROUP BY striker, bowler
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM t)
+"""
+
+
+def _reconciliation_sql() -> str:
+    from crease.plans.matches import BALLS_SQL
+
+    figures = ("balls", "runs", "wides", "wickets")
+    same = " AND ".join(f"j.json_{k} IS NOT DISTINCT FROM c.csv_{k}" for k in figures)
+    return f"""
+WITH j AS (
+  SELECT match_id, count(*) AS json_balls, CAST(sum(runs) AS BIGINT) AS json_runs,
+         CAST(sum(coalesce(extras_wides, 0)) AS BIGINT) AS json_wides, CAST(sum(wicket_count) AS BIGINT) AS json_wickets
+  FROM ({BALLS_SQL}) GROUP BY match_id
+), c AS (
+  SELECT match_id, count(*) AS csv_balls, CAST(sum(runs_off_bat) AS BIGINT) AS csv_runs,
+         CAST(sum(wides) AS BIGINT) AS csv_wides, count(wicket_type) + count(other_wicket_type) AS csv_wickets
+  FROM ({BALL_CSV_TYPED_SQL}) GROUP BY match_id
+)
+SELECT coalesce(j.match_id, c.match_id) AS match_id, json_balls, csv_balls, json_runs, csv_runs, json_wides, csv_wides,
+       json_wickets, csv_wickets,
+       CASE WHEN c.match_id IS NULL THEN 'json_only' WHEN j.match_id IS NULL THEN 'csv_only'
+            WHEN {same} THEN 'match' ELSE 'differ' END AS status
+FROM j FULL OUTER JOIN c ON j.match_id = c.match_id
+"""
+
+
+#: DuckDB statement of ``source_reconciliation``.
+SOURCE_RECONCILIATION_SQL = _reconciliation_sql()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scalar import sorted_distinct, zero_if_null
-from crease.plans.matches import CURRENT_DOCUMENTS_SQL, header_values
+from crease.plans.matches import BALLS_SQL, CURRENT_DOCUMENTS_SQL, header_values
 from crease.sources.documents import registry_entries
 
 OFFICIAL_ROLES = ("umpires", "reserve_umpires", "tv_umpires", "match_referees")
@@ -220,3 +220,48 @@ p AS (SELECT match_id, us, unnest(range(1, len(us) + 1)) AS i FROM u),
 q AS (SELECT match_id, us[i] AS lo, unnest(list_slice(us, i + 1, len(us))) AS hi FROM p)
 SELECT lo AS umpire_low, hi AS umpire_high, count(DISTINCT match_id) AS matches FROM q GROUP BY lo, hi
 """
+
+
+#: DuckDB statement of ``player_team_spells``.
+PLAYER_TEAM_SPELLS_SQL = f"""
+WITH mp AS ({MATCH_PLAYERS_SQL}),
+h AS (SELECT match_id, start_date FROM ({CURRENT_DOCUMENTS_SQL})),
+s AS (
+  SELECT mp.player, mp.team, mp.match_id, h.start_date,
+         row_number() OVER (PARTITION BY mp.player ORDER BY h.start_date, mp.match_id, mp.team) AS pos
+  FROM mp JOIN h ON mp.match_id = h.match_id WHERE h.start_date IS NOT NULL
+),
+i AS (SELECT *, pos - row_number() OVER (PARTITION BY player, team ORDER BY pos) AS isl FROM s),
+sp AS (
+  SELECT player, team, isl, count(*) AS matches, min(pos) AS p0, arg_min(start_date, pos) AS first_date,
+         arg_max(start_date, pos) AS last_date
+  FROM i GROUP BY player, team, isl
+)
+SELECT player, CAST(row_number() OVER (PARTITION BY player ORDER BY p0) AS INTEGER) AS spell_no, team, matches,
+       first_date, last_date
+FROM sp
+"""
+
+#: DuckDB statement of ``miscounted_overs_report``.
+MISCOUNTED_OVERS_SQL = f"""
+WITH cur AS ({CURRENT_DOCUMENTS_SQL}),
+inn AS (
+  SELECT match_id, innings_no, json_extract(content, '$.innings[' || (innings_no - 1) || ']') AS j
+  FROM (SELECT match_id, content,
+               unnest(range(1, CAST(coalesce(json_array_length(content, '$.innings'), 0) AS BIGINT) + 1)) AS innings_no
+        FROM cur)
+),
+m AS (
+  SELECT match_id, CAST(innings_no AS INTEGER) AS innings_no, TRY_CAST(e.key AS BIGINT) AS "over",
+         TRY_CAST(json_extract(e.value, '$.balls') AS BIGINT) AS declared_balls
+  FROM inn, json_each(inn.j, '$.miscounted_overs') AS e
+),
+found AS (
+  SELECT match_id, innings_no, "over",
+         CAST(sum(CASE WHEN coalesce(extras_wides, 0) = 0 AND coalesce(extras_noballs, 0) = 0 THEN 1 ELSE 0 END)
+              AS BIGINT) AS legal_balls
+  FROM ({BALLS_SQL}) GROUP BY match_id, innings_no, "over"
+)
+SELECT m.match_id, m.innings_no, m."over", m.declared_balls, coalesce(found.legal_balls, 0) AS legal_balls
+FROM m LEFT JOIN found ON m.match_id = found.match_id AND m.innings_no = found.innings_no AND m."over" = found."over"
+"""

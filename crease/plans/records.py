@@ -365,31 +365,56 @@ SELECT season, bowler, legal_balls, runs_conceded, 6.0 * runs_conceded / legal_b
 FROM g WHERE legal_balls >= 12
 """
 
-#: DuckDB statement of ``bowler_match_figures``.
-BOWLER_MATCH_FIGURES_SQL = f"""
+#: DuckDB: bowler figures per match innings, with super-over flag and match type.
+_FIGURES_SQL = f"""
 WITH per_over AS (
-  SELECT match_id, innings_no, "over", bowler,
+  SELECT match_id, innings_no, "over", bowler, super_over, match_type,
          CAST(sum(CASE WHEN {_LEGAL_SQL} THEN 1 ELSE 0 END) AS BIGINT) AS legal_balls,
          CAST(sum({_CONCEDED_SQL}) AS BIGINT) AS runs_conceded,
          CAST(sum(len(list_filter(coalesce(json_extract_string(d, '$.wickets[*].kind'), []),
                                   lambda k: k IN ({_CREDITED_SQL})))) AS BIGINT) AS wickets,
          CAST(sum(coalesce(extras_wides, 0)) AS BIGINT) AS wides,
          CAST(sum(coalesce(extras_noballs, 0)) AS BIGINT) AS noballs
-  FROM ({BALLS_SQL}) GROUP BY match_id, innings_no, "over", bowler
+  FROM ({BALLS_SQL}) GROUP BY match_id, innings_no, "over", bowler, super_over, match_type
 ), marked AS (
   SELECT *, CASE WHEN count(*) OVER (PARTITION BY match_id, innings_no, "over") = 1
                       AND legal_balls >= 6 AND runs_conceded = 0 THEN 1 ELSE 0 END AS maiden
   FROM per_over
 ), g AS (
-  SELECT match_id, innings_no, bowler, CAST(sum(legal_balls) AS BIGINT) AS legal_balls,
+  SELECT match_id, innings_no, bowler, super_over, match_type, CAST(sum(legal_balls) AS BIGINT) AS legal_balls,
          CAST(sum(maiden) AS BIGINT) AS maidens, CAST(sum(runs_conceded) AS BIGINT) AS runs_conceded,
          CAST(sum(wickets) AS BIGINT) AS wickets, CAST(sum(wides) AS BIGINT) AS wides,
          CAST(sum(noballs) AS BIGINT) AS noballs
-  FROM marked GROUP BY match_id, innings_no, bowler
+  FROM marked GROUP BY match_id, innings_no, bowler, super_over, match_type
 )
 SELECT match_id, innings_no, bowler, legal_balls,
        CAST(legal_balls // 6 AS VARCHAR) || '.' || CAST(legal_balls % 6 AS VARCHAR) AS overs,
-       maidens, runs_conceded, wickets, wides, noballs
+       maidens, runs_conceded, wickets, wides, noballs, super_over, match_type
+FROM g
+"""
+
+#: DuckDB statement of ``bowler_match_figures``.
+BOWLER_MATCH_FIGURES_SQL = f"""
+SELECT match_id, innings_no, bowler, legal_balls, overs, maidens, runs_conceded, wickets, wides, noballs
+FROM ({_FIGURES_SQL})
+"""
+
+#: DuckDB statement of ``bowler_career``.
+BOWLER_CAREER_SQL = f"""
+WITH g AS (
+  SELECT bowler, match_type, count(*) AS innings, CAST(sum(legal_balls) AS BIGINT) AS legal_balls,
+         CAST(sum(runs_conceded) AS BIGINT) AS runs_conceded, CAST(sum(wickets) AS BIGINT) AS wickets,
+         CAST(sum(maidens) AS BIGINT) AS maidens,
+         arg_max(wickets, (wickets, -runs_conceded)) AS best_wickets,
+         arg_max(runs_conceded, (wickets, -runs_conceded)) AS best_runs,
+         CAST(sum(CASE WHEN wickets >= 5 THEN 1 ELSE 0 END) AS BIGINT) AS five_fors
+  FROM ({_FIGURES_SQL}) WHERE NOT super_over GROUP BY bowler, match_type
+)
+SELECT bowler, match_type, innings, legal_balls, runs_conceded, wickets, maidens,
+       CASE WHEN wickets > 0 THEN runs_conceded / wickets END AS average,
+       CASE WHEN legal_balls > 0 THEN 6.0 * runs_conceded / legal_balls END AS economy,
+       CASE WHEN wickets > 0 THEN legal_balls / wickets END AS strike_rate,
+       best_wickets, best_runs, five_fors
 FROM g
 """
 
@@ -490,3 +515,17 @@ FROM r WHERE rank <= 50
 BATTER_INNINGS_ROWS_SQL = f"""
 SELECT match_id, innings_no, team, batter, runs, balls, fours, sixes, out, how_out FROM ({BATTER_INNINGS_SQL})
 """
+
+#: DuckDB statement of ``batter_rolling_form``.
+BATTER_ROLLING_FORM_SQL = f"""
+WITH d AS (SELECT * FROM ({BATTER_INNINGS_SQL}) WHERE start_date IS NOT NULL)
+SELECT batter, match_id, innings_no, start_date,
+       CAST(row_number() OVER (PARTITION BY batter ORDER BY start_date, match_id, innings_no) AS INTEGER) AS innings_seq,
+       runs,
+       CAST(sum(runs) OVER w AS BIGINT) AS last5_runs,
+       CAST(count(*) OVER w AS INTEGER) AS last5_innings,
+       CASE WHEN sum(CASE WHEN out THEN 1 ELSE 0 END) OVER w > 0
+            THEN sum(runs) OVER w / sum(CASE WHEN out THEN 1 ELSE 0 END) OVER w END AS last5_average
+FROM d
+WINDOW w AS (PARTITION BY batter ORDER BY start_date, match_id, innings_no ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""

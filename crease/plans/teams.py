@@ -365,7 +365,8 @@ FROM agg
 
 #: DuckDB: one row per current match and distinct team name, with season, type and winner.
 _TEAM_RESULTS_SQL = f"""
-SELECT match_id, CAST(year(start_date) AS INTEGER) AS season, json_extract_string(content, '$.info.match_type') AS match_type,
+SELECT match_id, start_date, CAST(year(start_date) AS INTEGER) AS season,
+       json_extract_string(content, '$.info.match_type') AS match_type,
        json_extract_string(content, '$.info.outcome.winner') AS winner,
        unnest(list_distinct(json_extract_string(content, '$.info.teams[*]'))) AS team
 FROM ({CURRENT_DOCUMENTS_SQL})
@@ -533,3 +534,55 @@ WITH w AS (
 )
 SELECT season, match_type, kind, wickets, wickets / sum(wickets) OVER (PARTITION BY season, match_type) AS share FROM g
 """
+
+
+#: DuckDB statement of ``venue_scoring`` (lower median by position).
+VENUE_SCORING_SQL = f"""
+WITH t AS (SELECT * FROM ({TEAM_INNINGS_TOTALS_SQL}) WHERE innings_no = 1),
+h AS (SELECT match_id, json_extract_string(content, '$.info.venue') AS venue,
+             json_extract_string(content, '$.info.match_type') AS match_type FROM ({CURRENT_DOCUMENTS_SQL}))
+SELECT venue, match_type, count(*) AS innings, avg(runs) AS avg_runs, max(runs) AS max_runs, min(runs) AS min_runs,
+       list_sort(list(runs))[CAST(ceil(count(*) / 2.0) AS BIGINT)] AS median_runs
+FROM t JOIN h ON t.match_id = h.match_id
+GROUP BY venue, match_type
+"""
+
+#: DuckDB statement of ``match_result_check``.
+MATCH_RESULT_CHECK_SQL = f"""
+WITH t AS ({TEAM_INNINGS_TOTALS_SQL}),
+e AS (
+  SELECT match_id, json_extract_string(content, '$.info.outcome.winner') AS stated_winner,
+         TRY_CAST(json_extract(content, '$.info.outcome.by.runs') AS BIGINT) AS stated_by_runs,
+         TRY_CAST(json_extract(content, '$.info.outcome.by.wickets') AS BIGINT) AS stated_by_wickets,
+         json_extract_string(content, '$.innings[0].team') AS first_team,
+         json_extract_string(content, '$.innings[1].team') AS second_team
+  FROM ({CURRENT_DOCUMENTS_SQL})
+  WHERE json_extract_string(content, '$.info.match_type') IN ('T20', 'ODI')
+    AND json_array_length(content, '$.innings') = 2
+    AND NOT coalesce(TRY_CAST(json_extract(content, '$.innings[0].super_over') AS BOOLEAN), false)
+    AND NOT coalesce(TRY_CAST(json_extract(content, '$.innings[1].super_over') AS BOOLEAN), false)
+), j AS (
+  SELECT e.*, a.runs AS first_runs, b.runs AS second_runs, b.wickets AS second_wickets,
+         CASE WHEN a.runs > b.runs THEN e.first_team WHEN b.runs > a.runs THEN e.second_team END AS derived_winner
+  FROM e
+  LEFT JOIN t a ON a.match_id = e.match_id AND a.innings_no = 1
+  LEFT JOIN t b ON b.match_id = e.match_id AND b.innings_no = 2
+)
+SELECT match_id, first_team, first_runs, second_team, second_runs, second_wickets, derived_winner, stated_winner,
+       stated_by_runs, stated_by_wickets, derived_winner IS NOT DISTINCT FROM stated_winner AS agrees
+FROM j
+"""
+
+#: DuckDB statement of ``team_win_streaks``.
+TEAM_WIN_STREAKS_SQL = f"""
+WITH r AS (SELECT * FROM ({_TEAM_RESULTS_SQL}) WHERE start_date IS NOT NULL AND team IS NOT NULL),
+s AS (SELECT *, row_number() OVER (PARTITION BY team ORDER BY start_date, match_id) AS pos FROM r),
+w AS (SELECT *, pos - row_number() OVER (PARTITION BY team ORDER BY pos) AS isl FROM s WHERE winner = team),
+st AS (
+  SELECT team, isl, count(*) AS len, min(pos) AS p0, arg_min(match_id, pos) AS from_match,
+         arg_max(match_id, pos) AS to_match, arg_min(start_date, pos) AS from_date, arg_max(start_date, pos) AS to_date
+  FROM w GROUP BY team, isl
+),
+best AS (SELECT *, row_number() OVER (PARTITION BY team ORDER BY len DESC, p0) AS rk FROM st)
+SELECT team, CAST(len AS INTEGER) AS longest, from_match, to_match, from_date, to_date FROM best WHERE rk = 1
+"""
