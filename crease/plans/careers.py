@@ -201,3 +201,135 @@ def hs_word_chars(pages: DataFrame) -> DataFrame:
     """Highest-score text of every extracted row reduced to word characters."""
     rows = stats_table_rows(pages)
     return rows.select("url", "fetched_at", "row_no", keep_word_chars(F.col("HS")).alias("replaced_str"))
+
+
+def _clean_cell_sql(c: str) -> str:
+    """DuckDB: a cell's text with tags removed, the page's entities decoded and white space trimmed."""
+    text = f"regexp_replace({c}, '<[^>]*>', '', 'g')"
+    for entity, char in (
+        ("&nbsp;", "chr(160)"), ("&#39;", "chr(39)"), ("&quot;", "chr(34)"), ("&lt;", "'<'"), ("&gt;", "'>'"),
+        ("&amp;", "'&'"),
+    ):
+        text = f"replace({text}, '{entity}', {char})"
+    return f"trim({text}, ' ' || chr(9) || chr(10) || chr(13) || chr(160))"
+
+
+def _cell_sql(name: str) -> str:
+    return f"cells[list_position(hdr, '{name}')] AS \"{name}\""
+
+
+#: DuckDB: data rows of every fetch's third table, cells by header name (regular
+#: expressions over the page text, independent of the HTML parser used by the jobs).
+STATS_TABLE_ROWS_SQL = f"""
+WITH p AS (
+  SELECT url, fetched_at, status, string_split(html, '<table') AS parts FROM stat_pages WHERE html IS NOT NULL
+), t AS (
+  SELECT url, fetched_at, status, split_part(parts[4], '</table>', 1) AS tbl FROM p WHERE len(parts) >= 4
+), trs AS (
+  SELECT url, fetched_at, status, regexp_extract_all(tbl, '(?s)<tr[^>]*>(.*?)</tr>', 1) AS trs FROM t
+), h AS (
+  SELECT *, list_position(list_transform(trs, lambda x: contains(x, '<th')), true) AS hpos FROM trs
+), hd AS (
+  SELECT url, fetched_at, status, trs, hpos,
+         list_transform(regexp_extract_all(trs[hpos], '(?s)<th[^>]*>(.*?)</th>', 1), lambda c: {_clean_cell_sql("c")})
+           AS hdr
+  FROM h WHERE hpos IS NOT NULL
+), d AS (
+  SELECT url, fetched_at, status, hdr, i, trs[i] AS tr
+  FROM (SELECT *, unnest(range(hpos + 1, len(trs) + 1)) AS i FROM hd)
+), cells AS (
+  SELECT url, fetched_at, status, hdr,
+         CAST(row_number() OVER (PARTITION BY url, fetched_at ORDER BY i) AS INTEGER) AS row_no,
+         list_transform(regexp_extract_all(tr, '(?s)<td[^>]*>(.*?)</td>', 1), lambda c: {_clean_cell_sql("c")}) AS cells
+  FROM d WHERE NOT contains(tr, '<th')
+)
+SELECT url, fetched_at, status, row_no, {", ".join(_cell_sql(c) for c in RAW_COLUMNS)} FROM cells
+"""
+
+_WHOLE = "'^[+-]?[0-9]+$'"
+
+
+def _whole_sql(expr: str) -> str:
+    return f"CASE WHEN regexp_matches(trim({expr}), {_WHOLE}) THEN CAST(trim({expr}) AS BIGINT) END"
+
+
+def _decimal_sql(expr: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches(trim({expr}), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$') "
+        f"THEN CAST(trim({expr}) AS DOUBLE) END"
+    )
+
+
+_HS_SQL = _whole_sql("replace(\"HS\", '*', '')")
+
+_CAREER_ROWS_SQL = f"""
+SELECT r.url, r.row_no, r.fetched_at,
+       trim(regexp_replace("Player", '[(][^)]*[)]', '', 'g')) AS "Player",
+       CASE WHEN "Player" IS NOT NULL THEN regexp_extract("Player", '[(]([^)]*)[)]', 1) END AS "Nationality",
+       "Span", "Runs", "Mat", "Inns", "NO", {_HS_SQL} AS "HS", "Ave", "100", "50", "0"
+FROM ({STATS_TABLE_ROWS_SQL}) r
+JOIN (SELECT url, max(fetched_at) AS fetched_at FROM stat_pages WHERE status = 200 GROUP BY url) l
+  ON r.url = l.url AND r.fetched_at = l.fetched_at
+WHERE r.status = 200
+"""
+
+#: DuckDB statement of ``career_batting_clean``.
+CAREER_BATTING_CLEAN_SQL = f"""
+SELECT url, row_no, "Player", "Nationality", "Span", "Runs", "Mat", "Inns", "NO", "HS", "Ave", "100", "50", "0"
+FROM ({_CAREER_ROWS_SQL})
+"""
+
+#: DuckDB statement of ``hs_word_chars``.
+HS_WORD_CHARS_SQL = f"""
+SELECT url, fetched_at, row_no, regexp_replace("HS", '[^0-9A-Za-z_-]+', '', 'g') AS replaced_str
+FROM ({STATS_TABLE_ROWS_SQL})
+"""
+
+#: DuckDB statement of ``career_latest_per_player``.
+CAREER_LATEST_SQL = f"""
+WITH c AS (
+  SELECT *, TRY_CAST(regexp_extract(url, '[?;&]class=([^;&#]*)', 1) AS INTEGER) AS class,
+         {_whole_sql('"Runs"')} AS runs_n
+  FROM ({_CAREER_ROWS_SQL})
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY class, "Player", "Nationality"
+                               ORDER BY fetched_at DESC, runs_n DESC NULLS LAST, url, row_no) AS rk
+  FROM c
+)
+SELECT class, "Player", "Nationality", "Span", {_whole_sql('"Mat"')} AS "Mat", {_whole_sql('"Inns"')} AS "Inns",
+       {_whole_sql('"NO"')} AS "NO", runs_n AS "Runs", "HS", {_decimal_sql('"Ave"')} AS "Ave", url, row_no
+FROM r WHERE rk = 1
+"""
+
+#: DuckDB statement of ``nationality_totals``.
+NATIONALITY_TOTALS_SQL = f"""
+SELECT class, "Nationality", count(*) AS players, CAST(sum("Runs") AS BIGINT) AS runs, max("HS") AS best_hs
+FROM ({CAREER_LATEST_SQL}) GROUP BY class, "Nationality"
+"""
+
+#: DuckDB statement of ``career_runs_distribution``.
+CAREER_RUNS_DISTRIBUTION_SQL = f"""
+SELECT class, CAST(floor("Runs" / 1000) * 1000 AS BIGINT) AS bucket_low, count(*) AS players, avg("Ave") AS avg_ave
+FROM ({CAREER_LATEST_SQL}) WHERE "Runs" IS NOT NULL GROUP BY class, bucket_low
+"""
+
+#: DuckDB statement of ``stats_fetch_health``.
+STATS_FETCH_HEALTH_SQL = f"""
+WITH pages AS (
+  SELECT *, TRY_CAST(regexp_extract(url, '[?;&]class=([^;&#]*)', 1) AS INTEGER) AS class FROM stat_pages
+), usable AS (
+  SELECT DISTINCT url, fetched_at FROM ({STATS_TABLE_ROWS_SQL})
+), last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) AS rk FROM pages) WHERE rk = 1
+), unusable AS (
+  SELECT l.class, l.status, count(*) AS latest_unusable
+  FROM last l LEFT JOIN usable u ON l.url = u.url AND l.fetched_at = u.fetched_at
+  WHERE u.url IS NULL GROUP BY l.class, l.status
+), g AS (
+  SELECT class, status, count(*) AS fetches, count(DISTINCT url) AS urls,
+         CAST(sum(CASE WHEN html IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_html
+  FROM pages GROUP BY class, status
+)
+SELECT g.class, g.status, g.fetches, g.urls, g.null_html, coalesce(u.latest_unusable, 0) AS latest_unusable
+FROM g LEFT JOIN unusable u ON g.class IS NOT DISTINCT FROM u.class AND g.status = u.status
+"""
