@@ -509,5 +509,5 @@ def learned_name_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     page_names = careers.career_batting_clean(_pages(spark, tables_dir)).select(
         F.lit("pages").alias("source"), F.col("Player").alias("name")
     )
-    reference = match_players(spark, tables_dir).select(F.col("player").alias("name"))
-    return name_matches(csv_names.unionByName(page_names), reference)
+    canonical = match_players(spark, tables_dir).select(F.col("player").alias("name"))
+    return name_matches(csv_names.unionByName(page_names), canonical)

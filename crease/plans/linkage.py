@@ -59,8 +59,8 @@ def _one_deletion_keys(col: str):
     )
 
 
-def name_matches(names: DataFrame, reference: DataFrame) -> DataFrame:
-    """Match ``(source, name)`` rows to reference names whose spelling differs slightly.
+def name_matches(names: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Match ``(source, name)`` rows to canonical names whose spelling differs slightly.
 
     Levels, best first: the same normal form (case, spacing); the same loose
     form (accents, dots, apostrophes, hyphens removed); loose forms one edit
@@ -70,7 +70,7 @@ def name_matches(names: DataFrame, reference: DataFrame) -> DataFrame:
     edit distance one without comparing all pairs; ties at the best level
     are all kept and counted.
     """
-    ref = reference.select(F.col("name").alias("matched_name")).filter(F.col("matched_name").isNotNull()).distinct()
+    ref = canonical.select(F.col("name").alias("matched_name")).filter(F.col("matched_name").isNotNull()).distinct()
     ref = ref.withColumn("_norm", normal_name("matched_name")).withColumn("_loose", loose_name("matched_name"))
     src = names.filter(F.col("name").isNotNull()).select("source", "name").distinct()
     src = src.withColumn("_norm", normal_name("name")).withColumn("_loose", loose_name("name"))

@@ -41,7 +41,7 @@ def pickle_by_value(module_name: str) -> None:
 
     Executors may not have this package installed (the driver can import it
     from a checkout); functions used in pandas UDFs then travel with their
-    code instead of as an import reference.
+    code instead of being imported by module name.
     """
     import sys
 

@@ -21,6 +21,7 @@ def write_csv(folder, name, header, rows):
 
 
 def line(**over):
+    # Made-up ball-by-ball lines for the test.
     base = {c: "" for c in BALL_COLUMNS}
     base.update(match_id="1001", season="2008", innings="1", ball="0.1", batting_team="Reds", striker="R One",
                 bowler="B One", runs_off_bat="0", extras="0")

@@ -31,13 +31,13 @@ def test_name_matching_levels(spark):
     from crease.plans.linkage import name_matches
 
     # Made-up player names for the test.
-    reference = spark.createDataFrame([("JP Dumont",), ("A Kowalski",), ("I Holgu",), ("R Perez",)], "name string")
+    canonical = spark.createDataFrame([("JP Dumont",), ("A Kowalski",), ("I Holgu",), ("R Perez",)], "name string")
     names = spark.createDataFrame(
         [("pages", "jp  dumont"), ("pages", "J.P. Dumont"), ("csv", "A Kowalsky"), ("csv", "K Holgu"),
          ("pages", "R Pérez"), ("csv", "Nobody Here")],
         "source string, name string",
     )
-    got = {(r.name): (r.matched_name, r.method) for r in name_matches(names, reference).collect()}
+    got = {(r.name): (r.matched_name, r.method) for r in name_matches(names, canonical).collect()}
     assert got["jp  dumont"] == ("JP Dumont", "normalised")
     assert got["J.P. Dumont"] == ("JP Dumont", "loose")
     assert got["R Pérez"] == ("R Perez", "loose")

@@ -16,6 +16,7 @@ def page(rows, tables_before=2, head=HEAD):
     return f"<html><body>{pre}<table><thead><tr>{head}</tr></thead><tbody>{body}</tbody></table></body></html>"
 
 
+# Made-up career rows for the test.
 ROWS = [
     ['<a href="/p/1">A Batter (AAA)</a>', "2001-2010", "10", "18", "2", "900", "248*", "56.25", "2", "5", "1", "&nbsp;"],
     ["B Batter (XI/BBB)", "2001-2010", "5", "9", "0", "300", "99", "33.33", "0", "2", "0", ""],
