@@ -17,7 +17,10 @@ def shared_dir(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    sc_dir = spark.sparkContext.getCheckpointDir()
+    try:
+        sc_dir = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        sc_dir = None
     if sc_dir:
         return sc_dir.rstrip("/")
     raise RuntimeError(
