@@ -40,7 +40,8 @@ def overwrite_partitioned(df: DataFrame, name: str, by: list[str], fmt: str = "p
     """As ``overwrite_table``, laid out in one folder per value of ``by``."""
     if "." in name:
         ensure_database(df.sparkSession, name.split(".", 1)[0])
-    writer = df.write.format(fmt).mode("overwrite").partitionBy(*by)
+    # Static mode: every existing partition is replaced, whatever the session default is.
+    writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by)
     if fmt == "delta":
         writer = writer.option("overwriteSchema", "true")
     writer.saveAsTable(name)
