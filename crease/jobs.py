@@ -511,3 +511,10 @@ def learned_name_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     canonical = match_players(spark, tables_dir).select(F.col("player").alias("name"))
     return name_matches(csv_names.unionByName(page_names), canonical)
+
+
+def team_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's Elo rating after replaying all matches in date order, with matches rated and peak."""
+    from crease.plans.ratings import rated_matches, team_elo_ratings as replay
+
+    return replay(rated_matches(_headers(spark, tables_dir)))

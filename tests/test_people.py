@@ -264,3 +264,26 @@ def test_batter_rolling_form(spark, case):
     cols = ["batter", "match_id", "innings_no", "start_date", "innings_seq", "runs", "last5_runs", "last5_innings",
             "last5_average"]
     assert_same(jobs.batter_rolling_form(spark, folder), want, cols)
+
+
+def test_team_elo_ratings(spark, case):
+    folder, docs, _ = case
+    rows = []
+    for k, d in docs.items():
+        start = brute.header(k, d)["start_date"]
+        teams = brute.sorted_distinct((d.get("info") or {}).get("teams"))
+        if start is None or len(teams) != 2:
+            continue
+        rows.append((start, k, teams[0], teams[1], ((d.get("info") or {}).get("outcome") or {}).get("winner")))
+    rows.sort()
+    r, n, peak = {}, Counter(), {}
+    for _start, _k, a, b, w in rows:
+        ra, rb = r.get(a, 1500.0), r.get(b, 1500.0)
+        ea = 1 / (1 + 10 ** ((rb - ra) / 400))
+        sa, sb = (0.5, 0.5) if w is None else (float(w == a), float(w == b))
+        r[a], r[b] = ra + 20 * (sa - ea), rb + 20 * (sb - (1 - ea))
+        for t in (a, b):
+            n[t] += 1
+            peak[t] = max(peak.get(t, 1500.0), r[t])
+    want = [{"team": t, "rating": r[t], "matches": n[t], "peak": peak[t]} for t in r]
+    assert_same(jobs.team_elo_ratings(spark, folder), want, ["team", "rating", "matches", "peak"])
