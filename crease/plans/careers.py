@@ -127,8 +127,21 @@ def career_page_changes(pages: DataFrame) -> DataFrame:
         F.min(F.struct("row_no", *[F.col(f"`{c}`").alias(c) for c in FIGURES])).alias("_row")
     )
     new = first.filter(F.col("_k") == 1).select("url", "Player", "Nationality", F.col("_row").alias("_new"))
-    old = first.filter(F.col("_k") == 2).select("url", "Player", "Nationality", F.col("_row").alias("_old"))
-    j = new.join(old, ["url", "Player", "Nationality"], "full")
+    old = first.filter(F.col("_k") == 2).select(
+        F.col("url").alias("_o_url"), F.col("Player").alias("_o_player"), F.col("Nationality").alias("_o_nat"),
+        F.col("_row").alias("_old"),
+    )
+    same_key = (
+        (F.col("url") == F.col("_o_url"))
+        & F.col("Player").eqNullSafe(F.col("_o_player"))
+        & F.col("Nationality").eqNullSafe(F.col("_o_nat"))
+    )
+    j = new.join(old, same_key, "full").select(
+        F.coalesce("url", "_o_url").alias("url"),
+        F.coalesce("Player", "_o_player").alias("Player"),
+        F.coalesce("Nationality", "_o_nat").alias("Nationality"),
+        "_new", "_old",
+    )
     differs = None
     for c in FIGURES:
         d = ~F.col(f"_new.`{c}`").eqNullSafe(F.col(f"_old.`{c}`"))
@@ -333,3 +346,69 @@ WITH pages AS (
 SELECT g.class, g.status, g.fetches, g.urls, g.null_html, coalesce(u.latest_unusable, 0) AS latest_unusable
 FROM g LEFT JOIN unusable u ON g.class IS NOT DISTINCT FROM u.class AND g.status = u.status
 """
+
+
+def _unparsed_sql() -> str:
+    """DuckDB: some figure is text that is not a number."""
+    checks = []
+    for c in ("Runs", "Mat", "Inns", "NO", "100", "50"):
+        quoted = f'"{c}"'
+        checks.append(f"({quoted} IS NOT NULL AND {_whole_sql(quoted)} IS NULL)")
+    checks.append(f"(\"Ave\" IS NOT NULL AND {_decimal_sql(chr(34) + 'Ave' + chr(34))} IS NULL)")
+    return " OR ".join(checks)
+
+
+#: DuckDB statement of ``career_consistency_check``.
+CAREER_CONSISTENCY_SQL = f"""
+WITH c AS (
+  SELECT url, row_no, "Player", "HS" AS hs, {_whole_sql('"Runs"')} AS r, {_whole_sql('"Mat"')} AS m,
+         {_whole_sql('"Inns"')} AS i, {_whole_sql('"NO"')} AS n, {_whole_sql('"100"')} AS h,
+         {_decimal_sql('"Ave"')} AS a, {_unparsed_sql()} AS unparsed
+  FROM ({_CAREER_ROWS_SQL})
+), x AS (
+  SELECT url, row_no, "Player", unnest([
+      CASE WHEN i > 2 * m THEN 'inns_gt_2mat' END,
+      CASE WHEN n > i THEN 'no_gt_inns' END,
+      CASE WHEN hs > r THEN 'hs_gt_runs' END,
+      CASE WHEN h > 0 AND hs < 100 THEN 'hundreds_without_hs' END,
+      CASE WHEN i - n > 0 AND abs(a - r / (i - n)) > 0.01 THEN 'ave_mismatch' END,
+      CASE WHEN unparsed THEN 'unparsed' END]) AS rule
+  FROM c
+)
+SELECT url, row_no, "Player", rule FROM x WHERE rule IS NOT NULL
+"""
+
+
+def _page_changes_sql() -> str:
+    figures = ("Mat", "Inns", "NO", "Runs", "HS", "Ave", "100", "50", "0")
+    same = " AND ".join(f'n."{c}" IS NOT DISTINCT FROM o."{c}"' for c in figures)
+    cols = ", ".join(f'"{c}"' for c in figures)
+    return f"""
+WITH f AS (
+  SELECT url, fetched_at FROM stat_pages
+  WHERE status = 200 AND html IS NOT NULL AND len(string_split(html, '<table')) >= 4
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) AS k, count(*) OVER (PARTITION BY url) AS cnt
+  FROM f
+), two AS (SELECT url, fetched_at, k FROM k WHERE k <= 2 AND cnt >= 2),
+keyed AS (
+  SELECT r.url, two.k, r.row_no, trim(regexp_replace(r."Player", '[(][^)]*[)]', '', 'g')) AS p,
+         regexp_extract(r."Player", '[(]([^)]*)[)]', 1) AS nat, {", ".join(f'r."{c}"' for c in figures)}
+  FROM ({STATS_TABLE_ROWS_SQL}) r JOIN two ON r.url = two.url AND r.fetched_at = two.fetched_at
+), firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url, k, p, nat ORDER BY row_no) AS rn FROM keyed) WHERE rn = 1
+), n AS (SELECT url, p, nat, {cols} FROM firsts WHERE k = 1),
+o AS (SELECT url, p, nat, {cols} FROM firsts WHERE k = 2),
+j AS (
+  SELECT coalesce(n.url, o.url) AS url, coalesce(n.p, o.p) AS "Player", coalesce(n.nat, o.nat) AS "Nationality",
+         CASE WHEN o.url IS NULL THEN 'added' WHEN n.url IS NULL THEN 'removed'
+              WHEN NOT ({same}) THEN 'changed' END AS change,
+         o."Runs" AS old_runs, n."Runs" AS new_runs
+  FROM n FULL OUTER JOIN o ON n.url = o.url AND n.p IS NOT DISTINCT FROM o.p AND n.nat IS NOT DISTINCT FROM o.nat
+)
+SELECT * FROM j WHERE change IS NOT NULL
+"""
+
+
+#: DuckDB statement of ``career_page_changes``.
+CAREER_PAGE_CHANGES_SQL = _page_changes_sql()

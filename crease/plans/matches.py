@@ -374,3 +374,74 @@ SELECT match_id, CAST(innings_no AS INTEGER) AS innings_no, json_extract_string(
        list_sort(list_distinct(json_extract_string(content, '$.info.teams[*]'))) AS _teams
 FROM dl
 """
+
+_EXTRA_NAMES = ("byes", "legbyes", "noballs", "penalty", "wides")
+
+#: DuckDB statement of ``delivery_wicket_rows`` (placeholders included).
+DELIVERY_WICKET_ROWS_SQL = f"""
+WITH b AS ({BALLS_SQL}),
+w AS (
+  SELECT *, unnest(CASE WHEN wicket_count > 0 THEN range(0, wicket_count) ELSE [CAST(NULL AS BIGINT)] END) AS pos FROM b
+)
+SELECT match_id, innings_no, team, "over", ball_no, batter, bowler, non_striker, runs,
+       {", ".join(f"extras_{k}" for k in _EXTRA_NAMES)},
+       CAST(pos + 1 AS INTEGER) AS wicket_no,
+       CASE WHEN pos IS NOT NULL THEN json_extract_string(d, '$.wickets[' || pos || '].kind') END AS kind,
+       CASE WHEN pos IS NOT NULL THEN json_extract_string(d, '$.wickets[' || pos || '].player_out') END AS player_out,
+       CASE WHEN pos IS NOT NULL THEN json_extract_string(d, '$.wickets[' || pos || '].fielders[0].name') END AS fielder
+FROM w
+UNION ALL
+SELECT match_id, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT), CAST(NULL AS INTEGER),
+       CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT),
+       {", ".join("CAST(NULL AS BIGINT)" for _ in _EXTRA_NAMES)},
+       CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR)
+FROM ({CURRENT_DOCUMENTS_SQL}) c
+WHERE c.match_id NOT IN (SELECT match_id FROM b)
+"""
+
+
+def _values_sql(path: str, alias: str) -> str:
+    values = f"json_extract_string(content, '{path}[*]')"
+    return f"CASE WHEN len(coalesce({values}, [])) > 0 THEN {values} ELSE [CAST(NULL AS VARCHAR)] END AS {alias}"
+
+
+_EXPANDED_LISTS = (
+    ("$.info.dates", "date"),
+    ("$.info.officials.reserve_umpires", "reserve_umpire"),
+    ("$.info.officials.tv_umpires", "tv_umpire"),
+    ("$.info.officials.match_referees", "match_referee"),
+    ("$.info.player_of_match", "player_of_match"),
+)
+
+
+def _expanded_sql() -> str:
+    lists = ", ".join(_values_sql(p, f"_{a}") for p, a in _EXPANDED_LISTS)
+    steps, source = [], "c"
+    for i, (_p, a) in enumerate(_EXPANDED_LISTS):
+        steps.append(f"e{i} AS (SELECT *, unnest(_{a}) AS {a} FROM {source})")
+        source = f"e{i}"
+    return f"""
+WITH c AS (
+  SELECT match_id, content,
+         list_sort(list_distinct(json_extract_string(content, '$.info.teams[*]'))) AS t,
+         list_sort(list_distinct(json_extract_string(content, '$.info.officials.umpires[*]'))) AS u,
+         {lists}
+  FROM ({CURRENT_DOCUMENTS_SQL})
+), {", ".join(steps)}
+SELECT DISTINCT match_id, date,
+       CAST(year(CASE WHEN regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST(date AS DATE) END)
+            AS INTEGER) AS season,
+       reserve_umpire, tv_umpire, match_referee, player_of_match, t[1] AS team_a, t[2] AS team_b,
+       u[1] AS umpire_1, u[2] AS umpire_2,
+       coalesce(json_extract_string(content, '$.info.event.stage'), 'League') AS event_stage,
+       json_extract_string(content, '$.info.match_type') AS match_type,
+       json_extract_string(content, '$.info.gender') AS gender,
+       json_extract_string(content, '$.info.team_type') AS team_type,
+       json_extract_string(content, '$.info.venue') AS venue,
+       json_extract_string(content, '$.info.city') AS city
+FROM {source}
+"""
+
+
+#: DuckDB statement of ``match_header_expanded``.
+MATCH_HEADER_EXPANDED_SQL = _expanded_sql()
