@@ -354,7 +354,7 @@ def _unparsed_sql() -> str:
     for c in ("Runs", "Mat", "Inns", "NO", "100", "50"):
         quoted = f'"{c}"'
         checks.append(f"({quoted} IS NOT NULL AND {_whole_sql(quoted)} IS NULL)")
-    checks.append(f"(\"Ave\" IS NOT NULL AND {_decimal_sql(chr(34) + 'Ave' + chr(34))} IS NULL)")
+    checks.append(f"(\"Ave\" IS NOT NULL AND {_decimal_sql('\"Ave\"')} IS NULL)")
     return " OR ".join(checks)
 
 
