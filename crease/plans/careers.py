@@ -412,3 +412,14 @@ SELECT * FROM j WHERE change IS NOT NULL
 
 #: DuckDB statement of ``career_page_changes``.
 CAREER_PAGE_CHANGES_SQL = _page_changes_sql()
+
+
+_CSV_COLUMNS = ("Player", "Nationality", "Span", "Runs", "Mat", "Inns", "NO", "HS", "Ave", "100", "50", "0")
+
+#: DuckDB statement of ``career_stats_csv_append`` after one run: the cleaned
+#: columns as the CSV folder returns them, all text, with empty text read back
+#: as null like any empty field.
+CAREER_CSV_SQL = f"""
+SELECT {", ".join(f'nullif(CAST("{c}" AS VARCHAR), {chr(39) * 2}) AS "{c}"' for c in _CSV_COLUMNS)}
+FROM ({_CAREER_ROWS_SQL})
+"""
