@@ -108,3 +108,41 @@ def test_current_document_wins_by_modified_then_path(spark, case):
     revs = {r.match_id: r.current_revision for r in jobs.document_revisions(spark, folder).collect()}
     for k, d in docs.items():
         assert revs[k] == (d.get("meta") or {}).get("revision")
+
+
+def test_curated_table_equals_silver_without_the_dropped_columns(spark, case):
+    folder, _, _ = case
+    curated = jobs.curated_match_balls(spark, folder)
+    silver = jobs.silver_deliveries(spark, folder).drop("balls_per_over", "match_type", "gender", "team_type",
+                                                        "reserve_umpires")
+    assert curated.columns == silver.columns
+    assert curated.exceptAll(silver).count() == 0 and silver.exceptAll(curated).count() == 0
+
+
+def test_season_profile_counts_silver_rows(spark, case):
+    folder, _, _ = case
+    silver = jobs.silver_deliveries(spark, folder)
+    want = {r.season: r["count"] for r in silver.groupBy("season").count().collect()}
+    prof = jobs.silver_season_profile(spark, folder).collect()
+    assert {r.season: r.rows for r in prof} == want
+    assert all(r.files > 0 and r.bytes > 0 for r in prof)
+
+
+def test_innings_quartiles_are_close_in_rank(spark, case):
+    folder, docs, _ = case
+    from collections import defaultdict
+
+    totals = {(r["match_id"], r["innings_no"]): r["runs"] for r in brute.team_innings_totals(docs)}
+    groups = defaultdict(list)
+    for k, d in docs.items():
+        if (k, 1) in totals:
+            info = d.get("info") or {}
+            groups[(info.get("venue"), info.get("match_type"))].append(totals[(k, 1)])
+    for r in jobs.approx_innings_quantiles(spark, folder).collect():
+        xs = sorted(groups[(r.venue, r.match_type)])
+        assert r.innings == len(xs)
+        for q, v in ((0.25, r.q1), (0.5, r.q2), (0.75, r.q3)):
+            assert v in xs
+            lo, hi = xs.index(v), len(xs) - 1 - xs[::-1].index(v)
+            target = q * len(xs)
+            assert lo - 0.01 * len(xs) - 1 <= target <= hi + 1 + 0.01 * len(xs)

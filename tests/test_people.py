@@ -287,3 +287,24 @@ def test_team_elo_ratings(spark, case):
             peak[t] = max(peak.get(t, 1500.0), r[t])
     want = [{"team": t, "rating": r[t], "matches": n[t], "peak": peak[t]} for t in r]
     assert_same(jobs.team_elo_ratings(spark, folder), want, ["team", "rating", "matches", "peak"])
+
+
+def test_player_name_linkage(spark, case):
+    import unicodedata
+
+    folder, docs, _ = case
+
+    def norm(s):
+        return " ".join(unicodedata.normalize("NFC", s).casefold().split())
+
+    match_names = set()
+    for d in docs.values():
+        for names in ((d.get("info") or {}).get("players") or {}).values():
+            match_names |= {n for n in names or [] if n is not None}
+    by_norm = defaultdict(set)
+    for n in match_names:
+        by_norm[norm(n)].add(n)
+    pages = {r.Player for r in jobs.career_batting_clean(spark, folder).collect() if r.Player is not None}
+    want = [{"Player": p, "norm": norm(p), "match_names": tuple(sorted(by_norm.get(norm(p), set()))),
+             "linked": bool(by_norm.get(norm(p)))} for p in pages]
+    assert_same(jobs.player_name_linkage(spark, folder), want, ["Player", "norm", "match_names", "linked"])
