@@ -15,12 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.runtime import shared_dir
+
 
 def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint_every: int = 1) -> DataFrame:
     """``(node, component)`` where component is the smallest node of its component.
 
     ``edges`` has columns ``src`` and ``dst``; edges are taken as undirected.
     """
+    shared_dir(edges.sparkSession)
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node"))

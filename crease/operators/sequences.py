@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crease.runtime import pickle_by_value
+from crease.runtime import pickle_by_value, shared_dir
 
 pickle_by_value(__name__)
 
@@ -78,6 +78,7 @@ def _numberer(name: str, offsets: dict[int, int]):
 def ordinal_within(df: DataFrame, key: Sequence[str], order: Sequence[str], name: str = "pos") -> DataFrame:
     """``df`` with ``name``: the 1-based position of each row within ``key`` by ``order``."""
     key, order = list(key), list(order)
+    shared_dir(df.sparkSession)
     laid = (
         df.withColumn(_KEY, _key_text(key))
         .repartitionByRange(_KEY, *order)

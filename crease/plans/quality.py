@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from crease.functions.scalar import latest_iso_date
 from crease.operators.nested import flatten_count
+from crease.runtime import shared_dir
 from crease.sources.documents import INFO, INNINGS, KEYED_BY_DATA, META
 
 
@@ -98,6 +99,7 @@ def info_key_profile(files: DataFrame, max_depth: int = 16) -> DataFrame:
     re-parse the documents; the loop ends at the first level without
     objects.
     """
+    shared_dir(files.sparkSession)
     stop = {"info.players", "info.registry"}
     docs = files.select("path", F.try_parse_json("content").alias("_v")).filter(
         F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))

@@ -8,25 +8,36 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, also used for ``checkpoint()``.
 
     Jobs that must materialise tables (bronze, silver, quarantine, stream
-    checkpoints) put them below this folder so that any executor can read
-    them back after a failure.
+    state, ordering layouts, graph rounds) put them below this folder so that
+    any executor can read them back after a failure. When the session names
+    no folder, one below the session's warehouse location is used (shared
+    storage on a cluster, a local folder in local mode) and registered as
+    the checkpoint folder.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or _context_dir(spark)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_crease_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not _context_dir(spark):
+        _set_context_dir(spark, folder)
+    return folder.rstrip("/")
+
+
+def _context_dir(spark: SparkSession) -> str | None:
     try:
-        sc_dir = spark.sparkContext.getCheckpointDir()
+        return spark.sparkContext.getCheckpointDir()
     except Exception:  # sessions without a local SparkContext (Spark Connect)
-        sc_dir = None
-    if sc_dir:
-        return sc_dir.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a shared folder "
-        "(for example an object-store prefix) before running this job"
-    )
+        return None
+
+
+def _set_context_dir(spark: SparkSession, folder: str) -> None:
+    try:
+        spark.sparkContext.setCheckpointDir(folder)
+    except Exception:  # Spark Connect sessions take the folder from the configuration
+        pass
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
