@@ -179,6 +179,12 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFram
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_class(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """``docs`` without those that are similar to one with a smaller ``doc_id``, directly or through others."""
+    copies = similar_documents(docs, similarity).filter("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of each of the ``documents``."""
     return similar_documents(read_table_file(spark, tables_dir, "documents"))
