@@ -5,9 +5,9 @@ across an edge, followed by a pointer-jumping step (a node adopts its
 label's label), which shortens long chains geometrically. Each round is a
 join and a grouped minimum; the loop ends when a round changes no label,
 decided by comparing a fingerprint (the xor of hashes) of all labels, which
-one aggregate over the checkpointed round computes. Lineage is cut every few rounds with
-``checkpoint()`` into ``spark.checkpoint.dir``, so a lost executor never
-replays the whole history.
+one aggregate over the checkpointed round computes. Lineage is cut in every
+round with ``checkpoint()`` into ``spark.checkpoint.dir``, so a lost executor
+never replays the whole history.
 """
 
 from __future__ import annotations
@@ -18,35 +18,34 @@ from pyspark.sql import functions as F
 from crease.runtime import shared_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node of its component.
 
-    ``edges`` has columns ``src`` and ``dst``; edges are taken as undirected.
+    ``edges`` has columns ``src`` and ``dst``; edges are taken as undirected
+    and those with a null end are left out. The edges are stored before the
+    first round, so no round computes them again, and both sides of each join
+    are plain shuffles whose large partitions adaptive execution can split.
     """
     shared_dir(edges.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node"))
+    edges = edges.select("src", "dst").dropna()
+    both = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    labels = both.groupBy(F.col("src").alias("node")).agg(F.least("node", F.min("dst")).alias("component")).checkpoint()
     previous = None
-    for round_no in range(1, max_rounds + 1):
-        seen = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component"
-        )
-        merged = labels.unionByName(seen).groupBy("node").agg(F.min("component").alias("component"))
-        parents = merged.select(F.col("node").alias("_parent"), F.col("component").alias("_grand"))
-        jumped = merged.join(parents, merged["component"] == parents["_parent"], "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("_grand"), F.col("component"))).alias("component")
-        )
-        if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
+    while True:
         # Labels only ever decrease, so an unchanged fingerprint of all
-        # labels means no label moved this round.
-        fingerprint = jumped.agg(F.bit_xor(F.xxhash64("node", "component")).alias("f")).first()["f"]
-        labels = jumped
+        # labels means no label moved in the last round.
+        fingerprint = labels.agg(F.bit_xor(F.xxhash64("node", "component")).alias("f")).first()["f"]
         if fingerprint == previous:
             return labels
         previous = fingerprint
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        seen = both.join(labels.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), "component"
+        )
+        merged = labels.unionByName(seen).groupBy("node").agg(F.min("component").alias("component"))
+        parents = labels.select(F.col("node").alias("component"), F.col("component").alias("_grand"))
+        labels = merged.join(parents, "component", "left").select(
+            "node", F.least("component", "_grand").alias("component")
+        ).checkpoint()
 
 
 def teammate_components(players: DataFrame) -> DataFrame:
