@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
+from math import ceil, comb, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ BANDS = 48
 _ROWS = 4
 _PICKS = 8
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, low long, high long, keys array<long>"
+SKETCH_SCHEMA = "doc_id long, n_shingles long, low long, high long, keys array<long>, bits array<long>"
 
 
 def _least(size: int, similarity: int) -> int:
@@ -65,8 +65,19 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def candidate_keys(shingles: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
-    """Hashes that two linked sets have in common."""
+def _bits(least: np.ndarray) -> np.ndarray:
+    """One bit of each minimum, in 64-bit words. Sets of similarity s differ in (1 - s) / 2 of them."""
+    return np.packbits(least >> np.uint32(5) & np.uint32(1)).view(np.int64)
+
+
+def most_different(similarity: int = SIMILARITY) -> int:
+    """The most bits in which linked sets differ, six standard deviations above the mean."""
+    n, p = BANDS * _ROWS, (100 - similarity) / 200
+    return ceil(n * p + 6 * sqrt(n * p * (1 - p)))
+
+
+def candidate_keys(shingles: np.ndarray, least: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
+    """Hashes that two linked sets have in common; ``least`` are the set's minima."""
     size, light = len(shingles), light_size(similarity)
     keys = []
     if size:
@@ -74,7 +85,7 @@ def candidate_keys(shingles: np.ndarray, similarity: int = SIMILARITY) -> np.nda
             sums = [sum(subset) % (1 << 64) for subset in combinations(shingles.tolist(), k)]
             keys.append(mix(np.array(sums, np.uint64)))
     if size > light:
-        least = _minima(shingles).astype(np.uint64).reshape(BANDS, _ROWS)
+        least = least.astype(np.uint64).reshape(BANDS, _ROWS)
         h = np.arange(BANDS, dtype=np.uint64)
         for row in range(_ROWS):
             h = mix(h + np.uint64(1)) + least[:, row]
@@ -86,12 +97,14 @@ def _sketcher(similarity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for docs in text_slices(batch):
-                sizes, low, high, keys = [], [], [], []
+                sizes, low, high, keys, bits = [], [], [], [], []
                 for shingles in shingle_sets(docs.column("text")):
                     sizes.append(len(shingles))
                     low.append(shingles.sum(dtype=np.uint64))
                     high.append(mix(shingles + np.uint64(1)).sum(dtype=np.uint64))
-                    keys.append(candidate_keys(shingles, similarity).view(np.int64))
+                    least = _minima(shingles)
+                    keys.append(candidate_keys(shingles, least, similarity).view(np.int64))
+                    bits.append(_bits(least))
                 yield pa.RecordBatch.from_arrays(
                     [
                         docs.column("doc_id"),
@@ -99,8 +112,9 @@ def _sketcher(similarity: int):
                         pa.array(np.array(low, np.uint64).view(np.int64)),
                         pa.array(np.array(high, np.uint64).view(np.int64)),
                         pa.array(keys, pa.list_(pa.int64())),
+                        pa.array(bits, pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n_shingles", "low", "high", "keys"],
+                    names=["doc_id", "n_shingles", "low", "high", "keys", "bits"],
                 )
 
     return run
@@ -130,22 +144,26 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY
     )
 
 
-def _pairs_between_classes(entries: DataFrame, classes: DataFrame) -> DataFrame:
+def _pairs_between_classes(entries: DataFrame, sets: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
     """Pairs to compare in lists whose documents are still in several classes.
 
     A document can be similar to some of a class but not to the first of it in
-    any list. So each is compared with ``_PICKS`` random ones of every such list.
+    any list. So each meets ``_PICKS`` random ones of every such list; pairs
+    whose minima differ in too many bits to be similar are left out.
     """
-    classed = entries.join(classes, F.col("first") == F.col("node"), "left").select(
-        "key", "first", F.coalesce("component", "first").alias("class")
+    known = sets.select("first", "bits").join(classes, F.col("first") == F.col("node"), "left").select(
+        "first", F.coalesce("component", "first").alias("class"), "bits"
     )
-    picks = [F.min_by(F.struct("first", "class"), F.xxhash64("first", "key", F.lit(k))) for k in range(_PICKS)]
+    classed = entries.select("key", "first").join(stored(known, "ngram-classes"), "first")
+    picks = [F.min_by(F.struct("first", "class", "bits"), F.xxhash64("first", "key", F.lit(k))) for k in range(_PICKS)]
     open_lists = classed.groupBy("key").agg(
-        F.min("class").alias("low"), F.max("class").alias("high"), F.array(*picks).alias("picks")
-    ).filter("low != high")
-    pairs = classed.join(stored(open_lists.select("key", "picks"), "ngram-open-lists"), "key").select(
-        "first", "class", F.explode("picks").alias("pick")
-    ).filter(F.col("class") != F.col("pick.class"))
+        F.min("class").alias("least"), F.max("class").alias("last"), F.array_distinct(F.array(*picks)).alias("picks")
+    ).filter("least != last").select("key", "picks")
+    differ = lambda pick: F.aggregate(
+        F.zip_with("bits", pick["bits"], lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x
+    )
+    near = F.filter("picks", lambda pick: (pick["class"] != F.col("class")) & (differ(pick) <= most_different(similarity)))
+    pairs = classed.join(stored(open_lists, "ngram-open-lists"), "key").select("first", F.explode(near).alias("pick"))
     return pairs.select(F.least("first", "pick.first").alias("src"), F.greatest("first", "pick.first").alias("dst")).distinct()
 
 
@@ -161,7 +179,7 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFram
     sets = (
         sketches.filter("n_shingles > 0 and doc_id is not null")
         .groupBy("low", "high", "n_shingles")
-        .agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
+        .agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"), F.first("bits").alias("bits"))
     )
     sets = stored(sets, "ngram-sets")
     entries = sets.select(F.explode("keys").alias("key"), "first")
@@ -169,13 +187,13 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFram
     entries = stored(entries.join(stored(lists.drop("last"), "ngram-lists"), "key"), "ngram-entries")
     pairs = entries.filter("src != first").select("src", F.col("first").alias("dst")).distinct()
     links = stored(linked_pairs(pairs, docs, similarity), "ngram-links")
-    pairs = _pairs_between_classes(entries, connected_components(links))
+    pairs = _pairs_between_classes(entries, sets, connected_components(links), similarity)
     links = links.union(stored(linked_pairs(pairs, docs, similarity), "ngram-links"))
     classes = connected_components(links)
     firsts = sets.join(classes, F.col("first") == F.col("node"), "left").select(
         "low", "high", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
-    found = sketches.drop("keys").join(firsts, ["low", "high", "n_shingles"], "left")
+    found = sketches.drop("keys", "bits").join(firsts, ["low", "high", "n_shingles"], "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
