@@ -66,6 +66,8 @@ class KernelClassifier:
 
     def __init__(self, texts: list[str], languages: list[str], landmarks: int = LANDMARKS, ridge: float = 1e-2):
         self.languages = sorted(set(languages))
+        if not texts:
+            return  # knows no language, so every text is unknown to it
         sets = [grams(text) for text in texts]
         chosen = np.random.default_rng(7).permutation(len(sets))[:landmarks]
         self.vocabulary = np.unique(np.concatenate([np.empty(0, np.int64), *(sets[k] for k in chosen)]))
@@ -80,9 +82,9 @@ class KernelClassifier:
         targets = np.where(np.array(languages)[:, None] == np.array(self.languages), 1.0, -1.0)
         # Languages count alike, however many texts each has.
         weight = 1 / np.array([languages.count(x) for x in languages])[:, None]
-        self.mean = (weight * features).sum(0) / weight.sum() if len(sets) else 0
+        self.mean = (weight * features).sum(0) / weight.sum()
         centred = features - self.mean
-        bias = (weight * targets).sum(0) / weight.sum() if len(sets) else np.zeros(0)
+        bias = (weight * targets).sum(0) / weight.sum()
         gram = centred.T @ (weight * centred) + ridge * weight.mean() * np.eye(features.shape[1])
         solved = np.linalg.solve(gram, centred.T @ (weight * (targets - bias)))
         self.weights = (root @ solved).astype(np.float32)
@@ -117,10 +119,13 @@ class KernelClassifier:
 def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> KernelClassifier:
     """Fit on ``per_language`` texts of each ``lang``, taken in the order of a hash of their text."""
     rows = labelled.filter("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("_order"))
-    first = Window.partitionBy("lang").orderBy("_order")
-    chosen = rows.select("lang", "_order").distinct().withColumn("_rank", F.row_number().over(first)).filter(
-        F.col("_rank") <= per_language
-    ).drop("_rank")
+    rows = rows.withColumn("_part", F.pmod("_order", F.lit(1 << 30)) / (1 << 30))
+    ordered = rows.select("lang", "_order", "_part").distinct()
+    # Ranking a fixed number of each language is enough, whatever the number of documents.
+    counts = ordered.groupBy(F.col("lang").alias("_lang")).agg((F.lit(4.0 * per_language) / F.count(F.lit(1))).alias("_share"))
+    few = ordered.join(counts, F.col("lang") == F.col("_lang")).filter(F.col("_part") < F.col("_share"))
+    first = Window.partitionBy("lang").orderBy("_part", "_order")
+    chosen = few.withColumn("_rank", F.row_number().over(first)).filter(F.col("_rank") <= per_language).select("lang", "_order")
     sample = rows.join(F.broadcast(chosen), ["lang", "_order"]).dropDuplicates(["lang", "_order"]).orderBy("_order", "lang")
     sample = sample.select("text", "lang").collect()
     return KernelClassifier([x["text"] for x in sample], [x["lang"] for x in sample])
