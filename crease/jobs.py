@@ -500,12 +500,8 @@ def learned_name_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names on pages and in CSV lines matched to match-document names despite spelling differences."""
     from crease.plans.linkage import name_matches
 
-    lines = _lines(spark, tables_dir)
-    csv_names = (
-        lines.select(F.explode(F.array("striker", "non_striker", "bowler")).alias("name"))
-        .filter(F.col("name") != "striker")
-        .select(F.lit("csv").alias("source"), "name")
-    )
+    lines = _lines(spark, tables_dir).filter(~balls_csv.is_stray_header())
+    csv_names = lines.select(F.lit("csv").alias("source"), F.explode(F.array("striker", "non_striker", "bowler")).alias("name"))
     page_names = careers.career_batting_clean(_pages(spark, tables_dir)).select(
         F.lit("pages").alias("source"), F.col("Player").alias("name")
     )

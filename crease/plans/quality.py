@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from crease.functions.scalar import latest_iso_date
 from crease.operators.nested import flatten_count
 from crease.runtime import shared_dir
-from crease.sources.documents import INFO, INNINGS, KEYED_BY_DATA, META
+from crease.sources.documents import INFO, INNINGS, KEYED_BY_DATA, META, is_one_object
 
 
 def corrupt_documents(bronze: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def _json_type(v: Column) -> Column:
     )
 
 
-def info_key_profile(files: DataFrame, max_depth: int = 16) -> DataFrame:
+def info_key_profile(files: DataFrame) -> DataFrame:
     """For each key path below ``info``: files carrying it and the JSON types seen.
 
     Documents are parsed once to variants, so keys outside the declared
@@ -101,15 +101,13 @@ def info_key_profile(files: DataFrame, max_depth: int = 16) -> DataFrame:
     """
     shared_dir(files.sparkSession)
     stop = {"info.players", "info.registry"}
-    docs = files.select("path", F.try_parse_json("content").alias("_v")).filter(
-        F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    )
+    docs = files.filter(is_one_object(F.col("content"))).select("path", F.try_parse_json("content").alias("_v"))
     level = docs.select(
         "path", F.lit("info").alias("prefix"),
         F.try_variant_get("_v", "$.info", "map<string,variant>").alias("_m"),
     ).filter(F.col("_m").isNotNull())
     found = []
-    for _ in range(max_depth):
+    while True:
         entries = level.select("path", "prefix", F.explode("_m").alias("_k", "_val")).select(
             "path", F.concat_ws(".", "prefix", "_k").alias("key_path"), "_val", _json_type(F.col("_val")).alias("jtype")
         )

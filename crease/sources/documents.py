@@ -154,7 +154,7 @@ def read_match_files(spark: SparkSession, path: str, glob: str = "*.json") -> Da
     return df.select(
         rel.alias("path"),
         F.col("value").alias("content"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz")).alias("modified"),
     )
 
 
@@ -188,19 +188,24 @@ def parsed_document(content: Column, branches: tuple[str, ...] = BRANCHES) -> Co
     return F.from_json(content, T.StructType(fields), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
 
 
+def is_one_object(content: Column) -> Column:
+    """Whether text is a single JSON object and nothing else.
+
+    A parser that stops at the end of the first value accepts text after it.
+    As the only element of an array, the value must end where the text ends.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), content, F.lit("]"))) == 1
+    return F.coalesce(alone & content.rlike(r"^\s*\{"), F.lit(False))
+
+
 def bronze_documents(files: DataFrame, branches: tuple[str, ...] = BRANCHES) -> DataFrame:
     """One row per landed file: key, file facts, validity and the parsed document.
 
-    ``is_valid`` is true when the text is one JSON object. Rows the parser
-    flags are re-checked with a strict parse so that a field of an
-    unexpected type does not make a well-formed file count as corrupt; only
-    flagged rows pay for that second parse. ``branches`` chooses which
-    top-level branches are parsed into columns.
+    ``is_valid`` is true when the text is one JSON object, whatever the types
+    of its fields. ``branches`` chooses which top-level branches are parsed
+    into columns.
     """
     doc = parsed_document(F.col("content"), tuple(branches))
-    strict_object = F.coalesce(
-        F.schema_of_variant(F.try_parse_json(F.col("content"))).startswith("OBJECT"), F.lit(False)
-    )
     return (
         files.select("path", "content", "modified", doc.alias("_doc"))
         .select(
@@ -209,9 +214,7 @@ def bronze_documents(files: DataFrame, branches: tuple[str, ...] = BRANCHES) ->
             "modified",
             F.length("content").cast("bigint").alias("length"),
             F.sha2(F.col("content"), 256).alias("content_sha"),
-            F.when(F.col("_doc").isNotNull() & F.col(f"_doc.{_CORRUPT}").isNull(), F.lit(True))
-            .otherwise(strict_object)
-            .alias("is_valid"),
+            is_one_object(F.col("content")).alias("is_valid"),
             *[F.col(f"_doc.{b}").alias(b) for b in branches],
         )
     )

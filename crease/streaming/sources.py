@@ -26,7 +26,7 @@ def match_file_stream(spark: SparkSession, landing: str, files_per_batch: int =
     return df.select(
         F.substring_index(full, root.split("://")[-1] + "/", -1).alias("path"),
         F.col("value").alias("content"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz")).alias("modified"),
     )
 
 
