@@ -20,12 +20,13 @@ is then checked on whole texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 from math import ceil, comb, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.common import mix, shingle_sets, stored, text_slices
@@ -36,6 +37,7 @@ SIMILARITY = 75  # per cent
 BANDS = 48
 _ROWS = 4
 _PICKS = 8
+_PLANES = 4
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, low long, high long, keys array<long>, bits array<long>"
 
@@ -66,13 +68,22 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _bits(least: np.ndarray) -> np.ndarray:
-    """One bit of each minimum, in 64-bit words. Sets of similarity s differ in (1 - s) / 2 of them."""
-    return np.packbits(least >> np.uint32(5) & np.uint32(1)).view(np.int64)
+    """``_PLANES`` bits of each minimum in 64-bit words: the first bit of all minima, then the second, and so on."""
+    planes = least >> np.arange(5, 5 + _PLANES, dtype=np.uint32)[:, None] & np.uint32(1)
+    return np.packbits(planes, axis=1).view(np.int64).ravel()
+
+
+def _different(a: Column, b: Column) -> Column:
+    """The number of minima whose bits differ. Unequal minima have equal bits once in ``2**_PLANES`` times."""
+    words = BANDS * _ROWS // 64
+    unlike = lambda k: F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
+    by_word = [reduce(Column.bitwiseOR, [unlike(k) for k in range(word, words * _PLANES, words)]) for word in range(words)]
+    return reduce(Column.__add__, [F.bit_count(x) for x in by_word])
 
 
 def most_different(similarity: int = SIMILARITY) -> int:
-    """The most bits in which linked sets differ, six standard deviations above the mean."""
-    n, p = BANDS * _ROWS, (100 - similarity) / 200
+    """The most minima whose bits differ between linked sets, six standard deviations above the mean."""
+    n, p = BANDS * _ROWS, (100 - similarity) / 100 * (1 - 0.5**_PLANES)
     return ceil(n * p + 6 * sqrt(n * p * (1 - p)))
 
 
@@ -149,7 +160,7 @@ def _pairs_between_classes(entries: DataFrame, sets: DataFrame, classes: DataFra
 
     A document can be similar to some of a class but not to the first of it in
     any list. So each meets ``_PICKS`` random ones of every such list; pairs
-    whose minima differ in too many bits to be similar are left out.
+    of whose minima too many differ to be similar are left out.
     """
     known = sets.select("first", "bits").join(classes, F.col("first") == F.col("node"), "left").select(
         "first", F.coalesce("component", "first").alias("class"), "bits"
@@ -159,10 +170,10 @@ def _pairs_between_classes(entries: DataFrame, sets: DataFrame, classes: DataFra
     open_lists = classed.groupBy("key").agg(
         F.min("class").alias("least"), F.max("class").alias("last"), F.array_distinct(F.array(*picks)).alias("picks")
     ).filter("least != last").select("key", "picks")
-    differ = lambda pick: F.aggregate(
-        F.zip_with("bits", pick["bits"], lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x
+    near = F.filter(
+        "picks",
+        lambda pick: (pick["class"] != F.col("class")) & (_different(F.col("bits"), pick["bits"]) <= most_different(similarity)),
     )
-    near = F.filter("picks", lambda pick: (pick["class"] != F.col("class")) & (differ(pick) <= most_different(similarity)))
     pairs = classed.join(stored(open_lists, "ngram-open-lists"), "key").select("first", F.explode(near).alias("pick"))
     return pairs.select(F.least("first", "pick.first").alias("src"), F.greatest("first", "pick.first").alias("dst")).distinct()
 
