@@ -20,6 +20,7 @@ from crease.runtime import fresh_path
 
 SHINGLE_WORDS = 5
 SLICE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -68,7 +69,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     tables = worker_state("powers", dict)
     if len(tables.get("up", ())) < n:
         for key, base in (("up", _BASE), ("down", _INVERSE)):
-            run = np.full(max(n, SLICE_BYTES), base, dtype=np.uint64)
+            run = np.full(max(n, PIECE_BYTES + 1), base, dtype=np.uint64)
             run[0] = 1
             tables[key] = np.multiply.accumulate(run)
     return tables["up"], tables["down"]
@@ -83,7 +84,7 @@ def text_pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     offsets, data = text_bytes(texts)
     at = 0
     while at < len(data):
-        stop = min(len(data), at + SLICE_BYTES)
+        stop = min(len(data), at + PIECE_BYTES)
         if stop < len(data):
             near = np.flatnonzero(_IS_SPACE[data[at:stop]])
             if len(near):

@@ -7,6 +7,7 @@ looking one up is far cheaper than merging its pieces again.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +41,8 @@ class WordCoder:
     """Encodes texts with one tokenizers file whose words are bounded by white space."""
 
     def __init__(self, path: str):
+        # Spark gives each core a task; threads of the tokenizer would only hold more memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.full = Tokenizer.from_file(path)
