@@ -380,8 +380,7 @@ def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_batters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct strikers per season."""
-    typed, _ = balls_csv.ball_csv_typed(_lines(spark, tables_dir))
-    return balls_csv.approx_distinct_batters(typed)
+    return balls_csv.approx_distinct_batters(balls_csv.typed_good_lines(_lines(spark, tables_dir)))
 
 
 def approx_frequent_matchups(spark: SparkSession, tables_dir: str, phi: float = 0.001) -> DataFrame:

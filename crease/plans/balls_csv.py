@@ -81,6 +81,11 @@ def ball_csv_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed_rows(good), bad
 
 
+def typed_good_lines(lines: DataFrame) -> DataFrame:
+    """Typed good lines with their copies, for results that copies do not change; nothing is shuffled."""
+    return typed_rows(classify(lines).filter(F.col("reason").isNull()))
+
+
 def ingest_counts(lines: DataFrame) -> dict[str, int]:
     """Lines read, bad and repeated (good lines dropped as copies), in one pass."""
     classified = classify(lines)

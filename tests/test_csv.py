@@ -104,7 +104,7 @@ def test_distinct_batters_estimate(spark, medium):
     typed, _ = balls_csv.ball_csv_typed(spark.read.parquet(f"{medium}/ball_rows.parquet"))
     exact = {r.season: r.n for r in typed.filter("striker is not null").groupBy("season")
              .agg(F.countDistinct("striker").alias("n")).collect()}
-    est = {r.season: r.batters for r in balls_csv.approx_distinct_batters(typed).collect()}
+    est = {r.season: r.batters for r in jobs.approx_distinct_batters(spark, medium).collect()}
     assert set(est) == set(exact)
     for k, v in exact.items():
         if v < 100:

@@ -25,6 +25,10 @@ def test_ball_grain_needs_one_shuffle(spark, odd):
         assert "WindowGroupLimit" in plan and "Python" not in plan
 
 
+def test_distinct_batters_shuffle_sketches_only(spark, odd):
+    assert exchanges(plan_of(jobs.approx_distinct_batters(spark, odd))) == ["hashpartitioning"]
+
+
 def test_scan_prunes_columns(spark, odd):
     plan = plan_of(jobs.stats_page_manifest(spark, odd))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
