@@ -20,6 +20,8 @@ from crease.plans import balls_csv, careers, matches, people, quality, records,
 from crease.runtime import fresh_name, fresh_path
 from crease.sources import documents, pages
 from crease.sources.tables import read_table_file
+from crease.streaming import jobs as streams
+from crease.streaming.sources import table_file_stream
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -465,6 +467,34 @@ def silver_match_upsert(
     return table.select("match_id", "innings_no", "over", "ball_no", "runs", "season")
 
 
+# ---- streams -----------------------------------------------------------------------
+
+
+def csv_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed ball table after all CSV lines have streamed in, with bad lines in a quarantine."""
+    typed, bad, checkpoint = (fresh_path(spark, f"stream_{x}") for x in ("balls", "quarantine", "checkpoint"))
+    for query in streams.start_csv_ingest(table_file_stream(spark, tables_dir, "ball_rows"), typed, bad, checkpoint):
+        query.awaitTermination()
+    return spark.read.parquet(typed).select(
+        "match_id", "innings", "over", "delivery", "batting_team", "striker", "bowler", "runs_off_bat", "extras",
+        "wicket_type",
+    )
+
+
+def daily_arrivals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match files per day of arrival after all of them have streamed in."""
+    state, checkpoint = fresh_path(spark, "arrivals"), fresh_path(spark, "arrivals_checkpoint")
+    streams.start_daily_arrivals(table_file_stream(spark, tables_dir, "match_files"), state, checkpoint).awaitTermination()
+    return streams.daily_arrivals(spark, state)
+
+
+def season_runs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs per season and team after all match files have streamed in, corrections included."""
+    state, checkpoint = fresh_path(spark, "season_runs"), fresh_path(spark, "season_runs_checkpoint")
+    streams.start_season_runs(table_file_stream(spark, tables_dir, "match_files"), state, checkpoint).awaitTermination()
+    return streams.season_runs(spark, state)
+
+
 # ---- learned views -------------------------------------------------------------------
 
 

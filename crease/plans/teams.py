@@ -418,12 +418,12 @@ GROUP BY venue, decision
 """
 
 
-_TOTAL_SQL = "coalesce(runs, 0) + " + " + ".join(f"coalesce(extras_{k}, 0)" for k in EXTRA_KINDS)
+TOTAL_SQL = "coalesce(runs, 0) + " + " + ".join(f"coalesce(extras_{k}, 0)" for k in EXTRA_KINDS)
 
 #: DuckDB statement of ``over_progression``.
 OVER_PROGRESSION_SQL = f"""
 WITH per_over AS (
-  SELECT match_id, innings_no, "over", CAST(sum({_TOTAL_SQL}) AS BIGINT) AS over_runs,
+  SELECT match_id, innings_no, "over", CAST(sum({TOTAL_SQL}) AS BIGINT) AS over_runs,
          CAST(sum(wicket_count) AS BIGINT) AS over_wickets
   FROM ({BALLS_SQL}) GROUP BY match_id, innings_no, "over"
 )
@@ -435,7 +435,7 @@ WINDOW w AS (PARTITION BY match_id, innings_no ORDER BY "over" ROWS BETWEEN UNBO
 
 #: DuckDB statement of ``super_over_results``.
 SUPER_OVER_RESULTS_SQL = f"""
-SELECT match_id, innings_no, team, CAST(sum({_TOTAL_SQL}) AS BIGINT) AS runs,
+SELECT match_id, innings_no, team, CAST(sum({TOTAL_SQL}) AS BIGINT) AS runs,
        CAST(sum(wicket_count) AS BIGINT) AS wickets, count(*) AS balls
 FROM ({BALLS_SQL}) WHERE super_over GROUP BY match_id, innings_no, team
 """
@@ -470,7 +470,7 @@ FROM g
 #: DuckDB statement of ``powerplay_totals``.
 POWERPLAY_TOTALS_SQL = f"""
 WITH inn AS (
-  SELECT match_id, innings_no, season, match_type, team, CAST(sum({_TOTAL_SQL}) AS BIGINT) AS runs,
+  SELECT match_id, innings_no, season, match_type, team, CAST(sum({TOTAL_SQL}) AS BIGINT) AS runs,
          CAST(sum(wicket_count) AS BIGINT) AS wickets
   FROM ({BALLS_SQL})
   WHERE match_type IN ('T20', 'ODI') AND NOT super_over AND "over" BETWEEN 0 AND 5 AND season IS NOT NULL
@@ -491,7 +491,7 @@ WITH b AS (
 ), g AS (
   SELECT match_id, innings_no, wicket_no,
          arg_min(list_sort(list_distinct([batter, non_striker])), ("over", ball_no)) AS pair,
-         CAST(sum({_TOTAL_SQL}) AS BIGINT) AS runs,
+         CAST(sum({TOTAL_SQL}) AS BIGINT) AS runs,
          CAST(sum(CASE WHEN coalesce(extras_wides, 0) = 0 THEN 1 ELSE 0 END) AS BIGINT) AS balls,
          arg_max(wicket_count > 0, ("over", ball_no)) AS ended_by_wicket
   FROM b GROUP BY match_id, innings_no, wicket_no
@@ -504,7 +504,7 @@ FROM g
 #: DuckDB statement of ``fall_of_wickets``.
 FALL_OF_WICKETS_SQL = f"""
 WITH b AS (
-  SELECT *, sum({_TOTAL_SQL}) OVER (PARTITION BY match_id, innings_no ORDER BY "over", ball_no
+  SELECT *, sum({TOTAL_SQL}) OVER (PARTITION BY match_id, innings_no ORDER BY "over", ball_no
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS score,
          sum(CASE WHEN coalesce(extras_wides, 0) = 0 AND coalesce(extras_noballs, 0) = 0 THEN 1 ELSE 0 END)
            OVER (PARTITION BY match_id, innings_no, "over" ORDER BY ball_no

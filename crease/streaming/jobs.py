@@ -1,8 +1,9 @@
 """Streaming jobs: CSV ingestion, daily arrivals and season run totals.
 
-Each job is a Structured Streaming query whose progress lives in a
-checkpoint folder, so stopping and restarting it resumes at the first
-unprocessed file. Outputs that must absorb corrections are incremental
+Each job takes a streaming DataFrame (``crease.streaming.sources`` has one for
+landing folders and one for stored tables) and is a Structured Streaming query
+whose progress lives in a checkpoint folder, so stopping and restarting it
+resumes at the first unprocessed file. Outputs that must absorb corrections are incremental
 tables of per-batch slices (``crease.streaming.incremental``): a replayed
 micro-batch rewrites its own slice, so nothing is counted twice.
 """
@@ -15,11 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crease.functions.scalar import latest_iso_date
 from crease.plans import balls_csv, matches
+from crease.plans.balls_csv import BALL_CSV_TYPED_SQL
+from crease.plans.matches import BALLS_SQL
 from crease.plans.records import ball_total
+from crease.plans.teams import TOTAL_SQL
 from crease.sources.csv import BALL_COLUMNS
 from crease.sources.documents import bronze_documents
 from crease.streaming.incremental import newest_per_key, read_slices, write_slice
-from crease.streaming.sources import ball_csv_stream, match_file_stream
 
 
 def _line_key():
@@ -28,16 +31,14 @@ def _line_key():
 
 
 def start_csv_ingest(
-    spark: SparkSession, landing: str, typed_path: str, quarantine_path: str, checkpoint: str,
-    files_per_batch: int = 50, available_now: bool = True,
+    lines: DataFrame, typed_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Start the typed-ball and quarantine streams over a CSV landing folder.
+    """Start the typed-ball and quarantine streams over streamed CSV lines.
 
     Good lines are de-duplicated across micro-batches by a hash of their raw
     columns (file name excluded) held in the query's state store; both sinks
     are file sinks whose commit log makes each micro-batch land once.
     """
-    lines = ball_csv_stream(spark, landing, files_per_batch)
     classified = balls_csv.classify(lines)
     good = (
         classified.filter(F.col("reason").isNull())
@@ -68,11 +69,9 @@ def _arrival_partials(files: DataFrame, late_days: int) -> DataFrame:
 
 
 def start_daily_arrivals(
-    spark: SparkSession, landing: str, state_root: str, checkpoint: str, late_days: int = 30,
-    files_per_batch: int = 100, available_now: bool = True,
+    files: DataFrame, state_root: str, checkpoint: str, late_days: int = 30, available_now: bool = True
 ) -> StreamingQuery:
     """Start the arrivals stream: per micro-batch, partial counts per day and match."""
-    files = match_file_stream(spark, landing, files_per_batch)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_slice(_arrival_partials(batch, late_days), state_root, batch_id)
@@ -107,12 +106,8 @@ def _season_contributions(files: DataFrame) -> DataFrame:
     return versions.join(per_team, "match_id", "left")
 
 
-def start_season_runs(
-    spark: SparkSession, landing: str, state_root: str, checkpoint: str,
-    files_per_batch: int = 100, available_now: bool = True,
-) -> StreamingQuery:
+def start_season_runs(files: DataFrame, state_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the season-runs stream: each batch stores its matches' newest contributions."""
-    files = match_file_stream(spark, landing, files_per_batch)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_slice(_season_contributions(batch), state_root, batch_id)
@@ -131,3 +126,32 @@ def season_runs(spark: SparkSession, state_root: str) -> DataFrame:
         .groupBy("season", "team")
         .agg(F.sum("runs").alias("runs"), F.countDistinct("match_id").alias("matches"))
     )
+
+
+#: DuckDB: the checked columns of the typed table the CSV stream ends with.
+CSV_INGEST_STREAM_SQL = f"""
+SELECT match_id, innings, "over", delivery, batting_team, striker, bowler, runs_off_bat, extras, wicket_type
+FROM ({BALL_CSV_TYPED_SQL})
+"""
+
+#: Files landing per day with validity, lateness and distinct match keys.
+DAILY_ARRIVALS_STREAM_SQL = """
+WITH f AS (
+  SELECT path, modified, split_part(regexp_extract(path, '[^/]*$'), '.', 1) AS match_id,
+         coalesce(CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' END, false) AS ok,
+         CASE WHEN json_valid(content) THEN list_max(list_transform(json_extract_string(content, '$.info.dates[*]'),
+             lambda d: CASE WHEN regexp_matches(d, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(d AS DATE) END)) END
+           AS last_date
+  FROM match_files
+)
+SELECT CAST(modified AS DATE) AS day, count(*) AS files, CAST(sum(CASE WHEN ok THEN 1 ELSE 0 END) AS BIGINT) AS valid,
+       CAST(sum(CASE WHEN date_diff('day', last_date, CAST(modified AS DATE)) > 30 THEN 1 ELSE 0 END) AS BIGINT) AS late,
+       count(DISTINCT match_id) AS matches
+FROM f GROUP BY CAST(modified AS DATE)
+"""
+
+#: Season run totals per batting team from the current documents.
+SEASON_RUNS_STREAM_SQL = f"""
+SELECT season, team, CAST(sum({TOTAL_SQL}) AS BIGINT) AS runs, count(DISTINCT match_id) AS matches
+FROM ({BALLS_SQL}) GROUP BY season, team
+"""

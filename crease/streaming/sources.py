@@ -1,4 +1,4 @@
-"""Streaming sources over landing folders."""
+"""Streaming sources over landing folders and stored tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.sources.csv import BALL_SCHEMA
+from crease.sources.tables import read_table_file
 
 
 def match_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 100) -> DataFrame:
@@ -40,3 +41,11 @@ def ball_csv_stream(spark: SparkSession, landing: str, files_per_batch: int = 50
         .csv(landing)
     )
     return df.withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1))
+
+
+def table_file_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 100) -> DataFrame:
+    """The Parquet table ``<tables_dir>/<name>.parquet`` as a stream of its data files, oldest first."""
+    # A stream's plain path must be a folder; a pattern also finds a table that is a single file.
+    path = f"{tables_dir.rstrip('/')}/{name}.[p]arquet"
+    reader = spark.readStream.schema(read_table_file(spark, tables_dir, name).schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

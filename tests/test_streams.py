@@ -5,10 +5,17 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from _checks.streaming.landing import land_ball_csv, land_match_files, scratch
 from crease import jobs
 from crease.plans.records import ball_total
+from crease.runtime import fresh_path as scratch
 from crease.streaming import jobs as streams
+from crease.streaming.sources import table_file_stream
+
+
+def sliced(spark, folder, name, work, files, per_batch):
+    """The table as a stream of several files."""
+    spark.read.parquet(f"{folder}/{name}.parquet").repartition(files).write.parquet(f"{work}/{name}.parquet")
+    return table_file_stream(spark, work, name, per_batch)
 
 
 def rows(df, cols):
@@ -21,18 +28,17 @@ def test_csv_stream_equals_batch_typing_and_survives_restart(spark, medium):
     from crease.plans import balls_csv
 
     work = scratch(spark, "t-csv")
-    landing = os.path.join(work, "landing")
-    land_ball_csv(spark, medium, landing)
+    lines = sliced(spark, medium, "ball_rows", work, 30, 5)
     typed, bad, ck = (os.path.join(work, d) for d in ("typed", "bad", "ck"))
     # The first run is stopped once a micro-batch has committed; the second resumes from the checkpoint.
-    first = streams.start_csv_ingest(spark, landing, typed, bad, ck, files_per_batch=10, available_now=False)
+    first = streams.start_csv_ingest(lines, typed, bad, ck, available_now=False)
     deadline = time.time() + 120
     while time.time() < deadline and not all(q.lastProgress for q in first):
         time.sleep(0.5)
     for q in first:
         q.stop()
     assert spark.read.parquet(typed).count() < jobs.ball_csv_typed(spark, medium).count()
-    for q in streams.start_csv_ingest(spark, landing, typed, bad, ck, files_per_batch=10):
+    for q in streams.start_csv_ingest(lines, typed, bad, ck):
         q.awaitTermination()
     batch = jobs.ball_csv_typed(spark, medium)
     cols = batch.columns
@@ -44,10 +50,9 @@ def test_csv_stream_equals_batch_typing_and_survives_restart(spark, medium):
 
 def test_season_runs_stream_equals_batch(spark, small):
     work = scratch(spark, "t-season")
-    landing = os.path.join(work, "landing")
-    land_match_files(spark, small, landing)
+    files = sliced(spark, small, "match_files", work, 8, 2)
     state, ck = os.path.join(work, "state"), os.path.join(work, "ck")
-    streams.start_season_runs(spark, landing, state, ck, files_per_batch=3).awaitTermination()
+    streams.start_season_runs(files, state, ck).awaitTermination()
     got = streams.season_runs(spark, state)
     silver = jobs.silver_deliveries(spark, small).filter(F.col("innings_no").isNotNull())
     want = silver.groupBy("season", "team").agg(
@@ -58,16 +63,15 @@ def test_season_runs_stream_equals_batch(spark, small):
 
 def test_daily_arrivals_stream_counts_every_file(spark, small):
     work = scratch(spark, "t-arrivals")
-    landing = os.path.join(work, "landing")
-    land_match_files(spark, small, landing)
+    files = sliced(spark, small, "match_files", work, 8, 2)
     state, ck = os.path.join(work, "state"), os.path.join(work, "ck")
-    streams.start_daily_arrivals(spark, landing, state, ck, files_per_batch=4).awaitTermination()
+    streams.start_daily_arrivals(files, state, ck).awaitTermination()
     # A rerun over the same checkpoint finds nothing new and changes nothing.
-    streams.start_daily_arrivals(spark, landing, state, ck, files_per_batch=4).awaitTermination()
+    streams.start_daily_arrivals(files, state, ck).awaitTermination()
     got = streams.daily_arrivals(spark, state)
-    files = spark.read.parquet(f"{small}/match_files.parquet")
-    assert got.agg(F.sum("files")).first()[0] == files.count()
-    want = files.groupBy(F.to_date("modified").alias("day")).agg(F.count(F.lit(1)).alias("files"))
+    landed = spark.read.parquet(f"{small}/match_files.parquet")
+    assert got.agg(F.sum("files")).first()[0] == landed.count()
+    want = landed.groupBy(F.to_date("modified").alias("day")).agg(F.count(F.lit(1)).alias("files"))
     assert rows(got, ["day", "files"]) == rows(want, ["day", "files"])
 
 
@@ -83,15 +87,14 @@ def test_season_runs_stream_resumes_after_a_stop(spark, small):
     import time
 
     work = scratch(spark, "t-season-restart")
-    landing = os.path.join(work, "landing")
-    land_match_files(spark, small, landing)
+    files = sliced(spark, small, "match_files", work, 8, 2)
     state, ck = os.path.join(work, "state"), os.path.join(work, "ck")
-    q = streams.start_season_runs(spark, landing, state, ck, files_per_batch=2, available_now=False)
+    q = streams.start_season_runs(files, state, ck, available_now=False)
     deadline = time.time() + 120
     while time.time() < deadline and not q.lastProgress:
         time.sleep(0.5)
     q.stop()
-    streams.start_season_runs(spark, landing, state, ck, files_per_batch=2).awaitTermination()
+    streams.start_season_runs(files, state, ck).awaitTermination()
     got = streams.season_runs(spark, state)
     silver = jobs.silver_deliveries(spark, small).filter(F.col("innings_no").isNotNull())
     want = silver.groupBy("season", "team").agg(
