@@ -94,6 +94,12 @@ def match_header_expanded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matches.match_header_expanded(_headers(spark, tables_dir))
 
 
+def match_header_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header rows rebuilt from the flattened info branch of each current document."""
+    headers = _headers(spark, tables_dir).select("match_id", F.col("info").dropFields(*documents.KEYED_BY_DATA).alias("info"))
+    return matches.header_from_flat(flatten_branch(headers, "info", keys=["match_id"]))
+
+
 def delivery_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per ball of each current document."""
     return matches.delivery_rows(_current(spark, tables_dir))
@@ -318,8 +324,7 @@ def wicket_kind_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_result_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stated results of two-innings limited-overs matches against the totals."""
-    current = _current(spark, tables_dir)
-    return teams.match_result_check(current, teams.team_innings_totals(records.match_balls(current)))
+    return teams.match_result_check(_current(spark, tables_dir))
 
 
 def team_season_record(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,10 +343,7 @@ def toss_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _first_innings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    balls = _balls(spark, tables_dir)
-    totals = teams.team_innings_totals(balls)
-    header = balls.select("match_id", "venue", "match_type").dropDuplicates(["match_id"])
-    return teams.first_innings(totals, header)
+    return teams.first_innings(_balls(spark, tables_dir))
 
 
 def venue_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -459,11 +461,13 @@ def silver_match_upsert(
 ) -> DataFrame:
     """Silver built from files before ``cutoff``, then upserted by match in later batches.
 
-    The stored table keeps every silver column; the key and the figures
-    that show which document won are returned.
+    Rows that a later batch replaced are then removed from the stored table,
+    which keeps every silver column; the key and the figures that show which
+    document won are returned.
     """
     root = fresh_path(spark, "silver_upsert")
-    table = pipelines.upsert_in_batches(spark, _files(spark, tables_dir), root, cutoff, n_batches)
+    pipelines.upsert_in_batches(spark, _files(spark, tables_dir), root, cutoff, n_batches)
+    table = pipelines.compact_upserted_silver(spark, root, fresh_path(spark, "silver_compacted"))
     return table.select("match_id", "innings_no", "over", "ball_no", "runs", "season")
 
 
@@ -502,9 +506,7 @@ def _chase_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     from crease.plans.models import chase_states
 
     current = _current(spark, tables_dir)
-    balls = records.match_balls(current)
-    results = teams.match_result_check(current, teams.team_innings_totals(balls))
-    return chase_states(balls, results)
+    return chase_states(records.match_balls(current), teams.match_result_check(current))
 
 
 def win_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ projections, so chaining them costs nothing at run time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -100,10 +99,3 @@ def project(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     if columns is None:
         return df.select("*")
     return df.select(*[_q(c) for c in columns])
-
-
-def rename_with(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
-    """Rename every column by a regular-expression substitution, checking collisions."""
-    names = [re.sub(pattern, replacement, c) for c in df.columns]
-    _check_collisions(names)
-    return df.toDF(*names)

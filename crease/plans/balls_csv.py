@@ -86,20 +86,6 @@ def typed_good_lines(lines: DataFrame) -> DataFrame:
     return typed_rows(classify(lines).filter(F.col("reason").isNull()))
 
 
-def ingest_counts(lines: DataFrame) -> dict[str, int]:
-    """Lines read, bad and repeated (good lines dropped as copies), in one pass."""
-    classified = classify(lines)
-    per_line = classified.groupBy(*BALL_COLUMNS, F.col("reason").isNull().alias("_good")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    row = per_line.agg(
-        F.sum("_n").alias("read"),
-        F.sum(F.when(~F.col("_good"), F.col("_n")).otherwise(0)).alias("bad"),
-        F.sum(F.when(F.col("_good"), F.col("_n") - 1).otherwise(0)).alias("repeated"),
-    ).first()
-    return {k: int(row[k] or 0) for k in ("read", "bad", "repeated")}
-
-
 def batter_match_runs(lines: DataFrame) -> DataFrame:
     """Runs off the bat per match, batting team, striker and season, values as given."""
     kept = lines.filter(~is_stray_header()).dropDuplicates()
@@ -160,16 +146,27 @@ def approx_distinct_batters(typed: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
+#: Pairs a frequent-items sketch keeps, and the part of all lines by which it can miscount one.
+FREQUENT_TRACKED = 24_000
+FREQUENT_ERROR = 0.0002
+
+
 def frequent_matchups(typed: DataFrame, phi: float = 0.001) -> DataFrame:
-    """Batter-bowler pairs that faced each other in at least ``phi`` of all lines.
+    """Batter-bowler pairs that faced each other in about ``phi`` of all lines or more.
 
-    Pair counts come from a grouped count with map-side partial
-    aggregation (so a hot pair is combined before the shuffle); the line
-    total is a scalar subquery, not a driver-side collect.
+    A frequent-items sketch counts pairs in one pass and bounded memory. It
+    never counts too few, and at most 0.00011 of all lines too many, so no
+    pair with ``phi`` of the lines is missed. Up to ``FREQUENT_TRACKED``
+    different pairs are counted exactly.
     """
-    n = typed.select(F.count(F.lit(1))).scalar()
-    pairs = typed.groupBy("striker", "bowler").agg(F.count(F.lit(1)).alias("balls"))
-    return pairs.filter(F.col("balls") >= F.lit(phi) * n)
+    pair = F.to_json(F.struct("striker", "bowler"))
+    reported = int(1 / (phi - FREQUENT_ERROR)) + 1
+    sketched = typed.select(pair.alias("pair")).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(pair, {reported}, {FREQUENT_TRACKED})").alias("top")
+    )
+    frequent = sketched.select("n", F.inline("top")).filter(F.col("count") >= F.lit(phi) * F.col("n"))
+    names = F.from_json("item", "striker string, bowler string")
+    return frequent.select(names.alias("_pair"), F.col("count").alias("balls")).select("_pair.striker", "_pair.bowler", "balls")
 
 
 _STRAY_SQL = " AND ".join(f"coalesce({c} = '{c}', false)" for c in BALL_COLUMNS)

@@ -9,29 +9,31 @@ aggregation first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scalar import overs_text, sorted_distinct
-from crease.plans.matches import BALLS_SQL, CURRENT_DOCUMENTS_SQL, EXTRA_KINDS, header_values
+from crease.plans.matches import BALLS_SQL, CURRENT_DOCUMENTS_SQL, EXTRA_KINDS, balls_of, header_values
 from crease.plans.records import ball_total, extras_total, is_legal, is_wide, played_balls
 
 
-def team_innings_totals(balls: DataFrame) -> DataFrame:
-    """Runs, extras, wickets, legal balls and run rate of every innings."""
+def team_innings_totals(balls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Runs, extras, wickets, legal balls and run rate of every innings.
+
+    ``keep`` names match columns of the balls to return as well.
+    """
     played = played_balls(balls, super_overs=True)
-    g = played.groupBy("match_id", "innings_no", "team", "super_over").agg(
+    g = played.groupBy("match_id", "innings_no", "team", "super_over", *keep).agg(
         F.sum(ball_total()).cast("bigint").alias("runs"),
         F.sum(extras_total()).cast("bigint").alias("extras"),
-        F.sum(F.size(F.filter("wickets", lambda w: ~F.coalesce(w["kind"] == "retired hurt", F.lit(False)))))
-        .cast("bigint")
-        .alias("wickets"),
+        F.sum(_wickets_lost()).cast("bigint").alias("wickets"),
         F.sum(F.when(is_legal(), 1).otherwise(0)).cast("bigint").alias("legal_balls"),
     )
     return g.select(
         "match_id", "innings_no", "team", "super_over", "runs", "extras", "wickets", "legal_balls",
         overs_text("legal_balls").alias("overs"),
         F.when(F.col("legal_balls") > 0, 6.0 * F.col("runs") / F.col("legal_balls")).alias("run_rate"),
+        *keep,
     )
 
 
@@ -161,27 +163,35 @@ def boundary_share(balls: DataFrame) -> DataFrame:
     )
 
 
-def match_result_check(current: DataFrame, totals: DataFrame) -> DataFrame:
-    """Stated result of two-innings limited-overs matches against the innings totals."""
+def _wickets_lost() -> Column:
+    return F.size(F.filter("wickets", lambda w: ~F.coalesce(w["kind"] == "retired hurt", F.lit(False))))
+
+
+def match_result_check(current: DataFrame) -> DataFrame:
+    """Stated result of two-innings limited-overs matches against the innings totals.
+
+    Each ball carries what its document states, so the documents are read once.
+    """
     innings = F.coalesce(F.col("innings"), F.array())
     eligible = current.filter(
         F.col("info.match_type").isin("T20", "ODI")
         & (F.size(innings) == 2)
         & ~F.exists(innings, lambda i: F.coalesce(i["super_over"], F.lit(False)))
-    ).select(
-        "match_id",
+    )
+    stated = F.struct(
         F.col("info.outcome.winner").alias("stated_winner"),
         F.col("info.outcome.by.runs").alias("stated_by_runs"),
         F.col("info.outcome.by.wickets").alias("stated_by_wickets"),
         F.col("innings")[0]["team"].alias("_team1"),
         F.col("innings")[1]["team"].alias("_team2"),
     )
-    t = totals.select("match_id", "innings_no", "team", "runs", "wickets")
-    t1 = t.filter(F.col("innings_no") == 1).select("match_id", F.col("runs").alias("first_runs"))
-    t2 = t.filter(F.col("innings_no") == 2).select(
-        "match_id", F.col("runs").alias("second_runs"), F.col("wickets").alias("second_wickets")
-    )
-    j = eligible.join(t1, "match_id", "left").join(t2, "match_id", "left")
+    balls = balls_of(eligible.withColumn("_stated", stated), keep=("_stated",))
+    in_innings = lambda k, value: F.sum(F.when(F.col("innings_no") == k, value)).cast("bigint")
+    j = balls.groupBy("match_id", "_stated").agg(
+        in_innings(1, ball_total()).alias("first_runs"),
+        in_innings(2, ball_total()).alias("second_runs"),
+        in_innings(2, _wickets_lost()).alias("second_wickets"),
+    ).select("match_id", "_stated.*", "first_runs", "second_runs", "second_wickets")
     derived = (
         F.when(F.col("first_runs") > F.col("second_runs"), F.col("_team1"))
         .when(F.col("second_runs") > F.col("first_runs"), F.col("_team2"))
@@ -254,11 +264,9 @@ def toss_outcomes(current: DataFrame) -> DataFrame:
     return g.select("*", (F.col("toss_winner_won") / F.col("matches")).alias("share"))
 
 
-def first_innings(totals: DataFrame, header: DataFrame) -> DataFrame:
+def first_innings(balls: DataFrame) -> DataFrame:
     """First-innings totals with the venue and match type of their match."""
-    return totals.filter(F.col("innings_no") == 1).join(
-        header.select("match_id", "venue", "match_type"), "match_id"
-    )
+    return team_innings_totals(balls.filter(F.col("innings_no") == 1), keep=("venue", "match_type"))
 
 
 def venue_scoring(first: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,7 +36,9 @@ def newest_per_key(df: DataFrame, key: str, version: list[str]) -> DataFrame:
     """Rows of the newest version of every key (all rows of that version).
 
     A version written by two slices (a batch re-run under a new id) is read
-    from the later slice only.
+    from the later slice only. One small row per key says which version is
+    newest; the rows themselves are only filtered by it.
     """
-    order = Window.partitionBy(key).orderBy(*[F.col(v).desc() for v in [*version, "batch_id"]])
-    return df.withColumn("_v", F.dense_rank().over(order)).filter(F.col("_v") == 1).drop("_v")
+    this = F.struct(*version, "batch_id")
+    newest = df.groupBy(F.col(key).alias("_key")).agg(F.max(this).alias("_newest"))
+    return df.join(newest, F.col(key).eqNullSafe(F.col("_key")) & this.eqNullSafe(F.col("_newest")), "left_semi")

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from crease import pipelines
+from crease import jobs, pipelines
 from crease.operators import columns as C
 from crease.operators import layout as L
 from crease.operators import reshape as R
@@ -89,6 +89,8 @@ def test_header_from_flat_bronze_equals_expanded_header(spark, odd):
     flat = flatten(current.select("match_id", "info"))
     cols = ["match_id", "dates", "season", "team_a", "team_b", "umpire_1", "umpire_2", "event_stage"]
     got = matches.header_from_flat(flat).select(*cols).distinct()
+    job = jobs.match_header_flat(spark, odd).select(*cols).distinct()
+    assert job.exceptAll(got).count() == 0 and got.exceptAll(job).count() == 0
     want = matches.match_header_expanded(current).select(F.col("date").alias("dates"), *cols[:1], *cols[2:])
     want = want.select(*cols).distinct()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

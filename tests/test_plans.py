@@ -49,3 +49,19 @@ def test_top_k_is_limited_before_the_shuffle(spark, odd):
 def test_only_page_extraction_runs_python(spark, odd):
     assert "MapInPandas" in plan_of(jobs.career_batting_clean(spark, odd))
     assert "Python" not in plan_of(jobs.batter_career(spark, odd))
+
+
+def test_documents_are_parsed_once(spark, odd):
+    for name in ("bronze_flat", "flatten_row_counts", "venue_scoring", "approx_innings_quantiles", "match_result_check"):
+        plan = getattr(jobs, name)(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+        assert (plan.count("Relation ["), plan.count("from_json(")) == (1, 1), name
+
+
+def test_seasons_have_few_files(spark, odd):
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        files = jobs.silver_season_profile(spark, odd).agg(F.max("files")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+    assert files == 1

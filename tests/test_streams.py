@@ -9,7 +9,7 @@ from crease import jobs
 from crease.plans.records import ball_total
 from crease.runtime import fresh_path as scratch
 from crease.streaming import jobs as streams
-from crease.streaming.sources import table_file_stream
+from crease.streaming.sources import match_file_stream, table_file_stream
 
 
 def sliced(spark, folder, name, work, files, per_batch):
@@ -101,3 +101,22 @@ def test_season_runs_stream_resumes_after_a_stop(spark, small):
         F.sum(ball_total()).alias("runs"), F.countDistinct("match_id").alias("matches")
     )
     assert rows(got, ["season", "team", "runs", "matches"]) == rows(want, ["season", "team", "runs", "matches"])
+
+
+def test_match_files_landing_in_a_folder_keep_their_day_in_any_time_zone(spark, tmp_dir):
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    for name, text, modified in (
+        ("1.json", '{"info": {"dates": ["2019-11-01"]}}', 1577836800),  # 2020-01-01 00:00 UTC
+        ("2.json", '{"info": ', 1577836799),
+    ):
+        with open(os.path.join(landing, name), "w") as f:
+            f.write(text)
+        os.utime(os.path.join(landing, name), (modified, modified))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        streams.start_daily_arrivals(match_file_stream(spark, landing), f"{tmp_dir}/state", f"{tmp_dir}/ck").awaitTermination()
+        got = {(str(r.day), r.files, r.valid, r.late) for r in streams.daily_arrivals(spark, f"{tmp_dir}/state").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == {("2020-01-01", 1, 1, 1), ("2019-12-31", 1, 0, 0)}
