@@ -17,7 +17,7 @@ from crease.llm.decontaminate import without_items
 from crease.llm.language_id import held_out, predicted_languages, train
 from crease.llm.line_dedup import without_repeated_passages
 from crease.llm.ngram_join import one_of_each_class
-from crease.llm.packing import digests, pack
+from crease.llm.packing import pack
 from crease.sources.tables import read_table_file
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -47,8 +47,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in training sequences."""
-    return digests(pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    """Lay the documents out in training sequences, with the token ids of every piece."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crease.llm import (
     curve, decontaminate, language_id, licences, line_dedup, line_quality, ngram_join, packing, simple8b, token_files, warc,
 )
@@ -120,6 +121,12 @@ def test_packing_places_every_id_once(docs, nothing, rows):
     assert packing.pack(nothing, VOCABULARY).count() == 0
 
 
+def test_pipeline_returns_the_ids_of_its_sequences(spark, docs, rows):
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").filter("doc_id = 2").orderBy("start").collect()
+    want = [*WordCoder(VOCABULARY).full.encode(rows[2][1], add_special_tokens=False).ids, 1]
+    assert np.frombuffer(b"".join(p["ids"] for p in pieces), "<u4").tolist() == want
+
+
 def test_windows_hold_the_target_mixture():
     rng = np.random.default_rng(3)
     queue = np.repeat([0, 1, 2], [3000, 2000, 1000])
