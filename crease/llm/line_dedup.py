@@ -1,14 +1,14 @@
 """Passages that documents have in common, deleted from all but the earliest.
 
-Each line that occurs in several documents points from every later document to
-the earliest that has it. These pairs are aligned by patience diff on the
-hashes of their lines: lines that occur once in both are put in order, the
-longest run of them that keeps its order in both documents fixes the alignment,
-and the gaps between are aligned in the same way. Blocks of consecutive aligned
-lines with enough words are deleted from the later document.
-
-A line links a document with one other, whatever the number that share it, so
-there are never more pairs than lines.
+A passage is a run of consecutive lines with enough words. Every line starts
+one run that is just long enough and ends another; any longer passage is made
+up of such runs. Each run is entered by its hash with the earliest document
+that has it, and deleted from all later ones, wherever and however often they
+hold it. So it does not matter which documents share the single lines, or
+whether these are short or frequent.
+
+There are never more than two runs to a line, whatever the number of documents
+that share them.
 """
 
 from __future__ import annotations
@@ -19,14 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.common import stored
+from crease.llm.common import span_hashes, stored
 from crease.sources.tables import read_table_file
 
 BLOCK_WORDS = 50
-ANCHOR_WORDS = 4
+_DOCUMENTS = 1024
 
 
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -74,60 +75,62 @@ def align(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
     return sorted(aligned)
 
 
-def common_blocks(later: list[int], earlier: list[int], words: list[int], least: int) -> list[int]:
-    """Places in ``later`` of consecutive aligned lines that have ``least`` words or more together."""
-    out: list[int] = []
-    block: list[int] = []
-    last = None
-    for a, b in [*align(later, earlier), (-1, -1)]:
-        if last is not None and (a, b) != (last[0] + 1, last[1] + 1):
-            if sum(words[k] for k in block) >= least:
-                out += block
-            block = []
-        block.append(a)
-        last = (a, b)
-    return out
+def passage_runs(words: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs of lines with ``least`` words that begin or end at each line.
 
-
-def _aligner(least: int):
+    ``words`` counts the words of the lines of all documents, one after the
+    other; ``sizes`` are the documents' numbers of lines. No run leaves its document.
+    """
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    places = np.arange(len(words))
+    last = np.repeat(np.cumsum(sizes), sizes)
+    first = last - np.repeat(sizes, sizes)
+    ends = np.searchsorted(total, total[:-1] + least)
+    starts = np.searchsorted(total, total[1:] - least, side="right") - 1
+    ahead, back = ends <= last, starts >= first
+    # One number for each start and end, so that a run found from both sides counts once.
+    runs = np.concatenate([places[ahead] * len(total) + ends[ahead], starts[back] * len(total) + places[back] + 1])
+    return np.divmod(np.unique(runs), len(total))
+
+
+def _run_finder(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, places, lines = [], [], []
-            columns = (batch.column(name) for name in ("doc_id", "hashes", "earlier_hashes", "words"))
-            for doc_id, hashes, earlier, words in zip(*columns):
-                hashes = hashes.as_py()
-                found = common_blocks(hashes, earlier.as_py(), words.as_py(), least)
-                ids += [doc_id.as_py()] * len(found)
-                places += found
-                lines += [hashes[k] for k in found]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(np.array(places, np.int32)), pa.array(lines, pa.int64())],
-                names=["doc_id", "place", "line"],
-            )
+            for at in range(0, batch.num_rows, _DOCUMENTS):
+                docs = batch.slice(at, _DOCUMENTS)
+                sizes = np.asarray(pc.list_value_length(docs.column("hashes")), np.int64)
+                lines = np.asarray(docs.column("hashes").flatten()).view(np.uint64)
+                starts, ends = passage_runs(np.asarray(docs.column("words").flatten()), sizes, least)
+                of = np.searchsorted(np.cumsum(sizes), starts, side="right")
+                before = (np.cumsum(sizes) - sizes)[of]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        docs.column("doc_id").take(pa.array(of)),
+                        docs.column("version").take(pa.array(of)),
+                        pa.array(span_hashes(lines, starts, ends).view(np.int64)),
+                        pa.array((starts - before).astype(np.int32)),
+                        pa.array((ends - before).astype(np.int32)),
+                    ],
+                    names=["doc_id", "version", "run", "start", "end"],
+                )
 
     return run
 
 
-def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``(doc_id, place, line)``: each line to delete, by its place in the text and its hash."""
+def repeated_runs(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``(doc_id, version, start, end)``: runs of lines that an earlier document has, in the text with the hash ``version``."""
     lines = F.split("text", "\n")
     hashed = docs.filter("text is not null and doc_id is not null").select(
         F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("version"),
         F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
         F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"[^ \t-\r]+"))).alias("words"),
     )
-    hashed = stored(hashed, "line-hashes")
-    anchors = hashed.select("doc_id", F.explode(F.arrays_zip("hashes", "words")).alias("x")).filter(
-        F.col("x.words") >= ANCHOR_WORDS
-    ).select("doc_id", F.col("x.hashes").alias("line"))
-    first = anchors.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last"))
-    first = stored(first.filter("earlier != last").drop("last"), "line-firsts")
-    pairs = stored(anchors.join(first, "line").filter("doc_id != earlier").select("doc_id", "earlier").distinct(), "line-pairs")
-    earlier = hashed.select(F.col("doc_id").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
-    both = pairs.join(hashed, "doc_id").join(earlier, "earlier")
-    return both.select("doc_id", "hashes", "earlier_hashes", "words").mapInArrow(
-        _aligner(block_words), "doc_id long, place int, line long"
-    ).distinct()
+    runs = hashed.mapInArrow(_run_finder(block_words), "doc_id long, version long, run long, start int, end int")
+    runs = stored(runs, "line-runs")
+    first = runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last"))
+    first = stored(first.filter("earlier != last").drop("last"), "line-run-firsts")
+    return runs.join(first, "run").filter("doc_id != earlier").select("doc_id", "version", "start", "end")
 
 
 def without_repeated_passages(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -137,13 +140,12 @@ def without_repeated_passages(docs: DataFrame, block_words: int = BLOCK_WORDS) -
     lines are all deleted has an empty text. Null texts and rows with a null
     ``doc_id`` stay as they are; rows that repeat a ``doc_id`` count as one document.
     """
-    removed = repeated_lines(docs, block_words).groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_set(F.xxhash64("line", "place")).alias("_removed")
-    )
-    kept = F.filter(
-        F.split("text", "\n"), lambda line, k: ~F.array_contains("_removed", F.xxhash64(F.xxhash64(line), k))
+    removed = repeated_runs(docs, block_words).groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(
+        F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))).alias("_removed")
     )
-    joined = docs.join(removed, docs["doc_id"] == F.col("_doc"), "left").withColumn(
+    kept = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_removed", k))
+    same = (docs["doc_id"] == F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_version"))
+    joined = docs.join(removed, same, "left").withColumn(
         "_kept", F.when(F.col("_removed").isNotNull() & F.col("text").isNotNull(), kept)
     )
     text = F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))

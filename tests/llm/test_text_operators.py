@@ -194,6 +194,34 @@ def test_later_documents_lose_common_passages(docs, nothing, rows):
     assert line_dedup.without_repeated_passages(nothing).count() == 0
 
 
+def kept_texts(spark, texts, **options):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    return [r["text"] for r in line_dedup.without_repeated_passages(docs, **options).orderBy("doc_id").collect()]
+
+
+def test_passages_are_found_whatever_documents_share_their_lines(spark):
+    a, b = prose(70, 30), prose(71, 30)
+    items = "\n".join(f"{k} {prose(300 + k, 1)}" for k in range(40))
+    texts = [f"{a}\nx", f"{b}\ny", f"{a}\n{b}", f"{a}\n{b}\nz", f"v\n{items}", f"{items}\nw"]
+    assert kept_texts(spark, texts) == [*texts[:3], "z", texts[4], "w"]
+
+
+def test_deleted_lines_are_those_of_all_common_runs(spark):
+    rng = random.Random(5)
+    lines = ["", "a", "b", "c d", "e f g", "h i j k l m"]
+    texts = ["\n".join(rng.choices(lines, k=rng.randrange(1, 14))) for _ in range(60)]
+    want = []
+    for k, text in enumerate(texts):
+        own, gone = text.split("\n"), set()
+        for x in range(len(own)):
+            for y in range(x + 1, len(own) + 1):
+                run = "\n".join(own[x:y])
+                if len(run.split()) >= 9 and any(f"\n{run}\n" in f"\n{other}\n" for other in texts[:k]):
+                    gone.update(range(x, y))
+        want.append("\n".join(line for j, line in enumerate(own) if j not in gone))
+    assert want != texts and kept_texts(spark, texts, block_words=9) == want
+
+
 def test_alignment_keeps_the_order_of_both():
     rng = random.Random(4)
     for _ in range(500):
