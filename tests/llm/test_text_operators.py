@@ -6,6 +6,7 @@ import re
 import tempfile
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -272,6 +273,27 @@ def test_licences_whatever_their_holder(spark, nothing):
     assert licences.licensed_documents(nothing, licences.known_digests(spark)).count() == 0
 
 
+def test_long_licences_and_usual_notices(spark):
+    folder = Path(licences.__file__).with_name("texts")
+    whole = {p.stem: p.read_text() for p in folder.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(whole)
+    texts = [(name, [], text) for name, text in whole.items()]
+    texts += [(name, [], " ".join(text.split())) for name, text in whole.items() if name in ("MPL-2.0", "CC0-1.0")]
+    texts.append(("Apache-2.0", [], whole["Apache-2.0"].split("   APPENDIX")[0]))
+    apache = whole["Apache-2.0"].split("[name of copyright owner]\n")[1]
+    gnu = whole["GPL-3.0-only"].split("<name of author>\n")[1].split("This program is distributed")[0]
+    texts += [(None, found, f"Some words.\n\n{text}\n\nMore words.") for found, text in [
+        (["Apache-2.0"], apache), (["GPL-3.0-or-later"], gnu), (["GPL-3.0-or-later"], re.sub("(?m)^ *", " * ", gnu)),
+        (["GPL-3.0-only"], "This program is distributed under the terms of the GNU GPL v3."), (["GPL-2.0-or-later"], "License: GPL-2.0+"),
+        (["MIT"], "// SPDX-License-Identifier: MIT"), (["CC-BY-NC-4.0"], "The text is available under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+        (["MPL-2.0"], "Licensed under the Mozilla Public License 2.0"), ([], "Licensed under the terms that we agreed."),
+    ]]
+    given = spark.createDataFrame([(k, text) for k, (_, _, text) in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in licences.licensed_documents(given, licences.known_digests(spark)).collect()}
+    assert [got[k]["licence"] for k in range(len(texts))] == [name for name, _, _ in texts]
+    assert [got[k]["notices"] for k, t in enumerate(texts) if t[0] is None] == [found for name, found, _ in texts if name is None]
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     places = curve.hilbert_index(list(cells.T), 3)
