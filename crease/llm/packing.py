@@ -4,12 +4,13 @@ Each source is a queue of documents. Deficit round robin serves the queues:
 in every round a source may send as many tokens as its share of one window
 plus what it could not send before, so each window holds the sources in the
 target proportions. The round in which a piece leaves follows from the tokens
-queued before it, so a chunk is scheduled without a loop over rounds.
+queued before it, so nothing is scheduled in a loop over rounds.
 
-Documents are dealt evenly over partitions, tokenised and stored in chunks.
-The tokens each source has had in all earlier chunks and partitions then give
-the deficits that a chunk starts with, as if one scheduler had served all of
-them in a row. Only the last sequence of a chunk can be padded.
+Documents are dealt evenly over partitions, tokenised and stored in chunks. A
+source's queue runs through all partitions and chunks: the tokens it has in
+earlier ones give each document its place in the queue, and so its round. The
+tokens of all earlier rounds then give its place in the sequences, whichever
+task holds it. Only the last sequence of all can be padded.
 """
 
 from __future__ import annotations
@@ -31,17 +32,22 @@ from crease.sources.tables import read_table_file
 SEQUENCE = 2048
 WINDOW = 16 * SEQUENCE
 _CHUNK_BYTES = 1 << 23
+#: Rounds whose tokens are summed up by one task.
+_ROUNDS = 64
+#: The round of what a source without a share sends, after all others.
+_LAST_ROUND = 1 << 53
 
 CHUNK_SCHEMA = (
-    "part int, before long, sequences_before long, n_tokens long, names array<string>, name_tokens array<long>, "
+    "part int, before long, names array<string>, name_tokens array<long>, "
     "name_before array<long>, doc_ids array<long>, doc_names array<int>, doc_tokens array<long>, ids binary"
 )
+ROUND_SCHEMA = "part int, before long, queue int, name string, round long, first long, tokens long"
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def _chunk_writer(tokenizer: str, end_id: int, length: int):
+def _chunk_writer(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, sequences = TaskContext.get().partitionId(), 0, 0
+        part, before = TaskContext.get().partitionId(), 0
         served: dict[str, int] = {}
         for batch in batches:
             for docs in text_slices(batch, limit=_CHUNK_BYTES):
@@ -50,11 +56,11 @@ def _chunk_writer(tokenizer: str, end_id: int, length: int):
                 names, of = coded.dictionary.to_pylist(), np.asarray(coded.indices)
                 tokens = np.bincount(of, weights=sizes, minlength=len(names)).astype(np.int64)
                 row = [
-                    part, before, sequences, len(ids), names, tokens, [served.get(x, 0) for x in names],
+                    part, before, names, tokens, [served.get(x, 0) for x in names],
                     docs.column("doc_id").to_pylist(), of, sizes, ids.astype("<u4").tobytes(),
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, _CHUNK_TYPES)], names=_CHUNK_NAMES)
-                before, sequences = before + len(ids), sequences + -(-len(ids) // length)
+                before += len(ids)
                 for name, n in zip(names, tokens.tolist()):
                     served[name] = served.get(name, 0) + n
 
@@ -69,54 +75,99 @@ _CHUNK_TYPES = [
 ]
 
 
-def schedule(sizes: np.ndarray, queue: np.ndarray, share: np.ndarray, deficit: np.ndarray, window: int) -> np.ndarray:
-    """The order in which deficit round robin sends pieces of ``sizes`` tokens waiting in their ``queue``.
+def send_rounds(sizes: np.ndarray, queue: np.ndarray, share: np.ndarray, deficit: np.ndarray, window: int):
+    """For pieces of ``sizes`` tokens: the round in which each leaves its ``queue``, and the tokens queued before it.
 
     ``share`` and ``deficit`` belong to the queues: the target part of each
     window, and the tokens a queue is owed when the schedule starts.
     """
     by_queue = np.argsort(queue, kind="stable")
+    of = queue[by_queue]
     ends = np.cumsum(sizes[by_queue])
-    queues, first = np.unique(queue[by_queue], return_index=True)
-    before = np.zeros(len(share))
+    queues, first = np.unique(of, return_index=True)
+    before = np.zeros(len(share), np.int64)
     before[queues] = ends[first] - sizes[by_queue][first]
-    of = queue[by_queue]
-    needed = ends - before[of] - deficit[of]
-    rounds = np.maximum(1, np.ceil(needed / (share[of] * window)))
-    return by_queue[np.lexsort((np.arange(len(of)), of, rounds))]
-
-
-def lay_out(sizes: np.ndarray, order: np.ndarray, segment_doc: np.ndarray, segment_start: np.ndarray, length: int):
-    """Cut segments laid end to end in ``order`` into sequences: arrays of document, start, length, sequence and offset."""
-    ends = np.cumsum(sizes[order])
-    total = int(ends[-1])
-    cuts = np.union1d(ends, np.arange(length, total, length))
-    begins = np.concatenate([[0], cuts[:-1]])
-    at = np.searchsorted(ends, begins, side="right")
-    doc = segment_doc[order][at]
-    start = segment_start[order][at] + begins - (ends - sizes[order])[at]
+    queued = np.empty(len(sizes), np.int64)
+    queued[by_queue] = ends - before[of] - sizes[by_queue]
+    with np.errstate(divide="ignore"):
+        rounds = np.ceil((queued + sizes - deficit[queue]) / (share[queue] * window))
+    return np.clip(rounds, 1, _LAST_ROUND).astype(np.int64), queued
+
+
+def schedule(sizes: np.ndarray, queue: np.ndarray, share: np.ndarray, deficit: np.ndarray, window: int) -> np.ndarray:
+    """The order in which deficit round robin sends pieces, given as in ``send_rounds``."""
+    rounds, queued = send_rounds(sizes, queue, share, deficit, window)
+    return np.lexsort((queued, queue, rounds))
+
+
+def lay_out(sizes: np.ndarray, places: np.ndarray, segment_doc: np.ndarray, segment_start: np.ndarray, length: int):
+    """Cut segments, none above ``length``, that begin at ``places`` of all sequences laid end to end.
+
+    Gives arrays of document, start, length, sequence and offset.
+    """
+    room = length - places % length
+    at = np.repeat(np.arange(len(sizes)), 1 + (sizes > room))
+    second = np.zeros(len(at), bool)
+    second[1:] = at[1:] == at[:-1]
+    skipped = np.where(second, room[at], 0)
+    size = np.where(second, sizes[at] - room[at], np.minimum(sizes, room)[at])
+    begins, doc, start = places[at] + skipped, segment_doc[at], segment_start[at] + skipped
     # Pieces of one document that meet inside a sequence are one piece.
-    new = np.ones(len(begins), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + np.diff(begins)) | (begins[1:] % length == 0)
-    begins, doc, start = begins[new], doc[new], start[new]
-    return doc, start, np.diff(begins, append=total), begins // length, begins % length
+    new = np.ones(len(at), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != (start + size)[:-1]) | (begins[1:] != (begins + size)[:-1]) | (begins[1:] % length == 0)
+    first = np.flatnonzero(new)
+    return doc[first], start[first], np.add.reduceat(size, first), begins[first] // length, begins[first] % length
+
+
+def _segments(row: dict, length: int):
+    """A chunk's documents in segments of up to ``length`` tokens: document, start, size and queue; each queue's share and deficit."""
+    sizes, queue = np.array(row["doc_tokens"], np.int64), np.array(row["doc_names"], np.int64)
+    parts = -(-sizes // length)
+    doc = np.repeat(np.arange(len(sizes)), parts)
+    start = (np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts, parts)) * length
+    share = np.array([x["share"] for x in row["mixture"]])
+    served = np.array([x["served"] for x in row["mixture"]], np.int64) + np.array(row["name_before"], np.int64)
+    return doc, start, np.minimum(length, sizes[doc] - start), queue[doc], share, -served
+
+
+def _round_counter(length: int, window: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                _, _, size, queue, share, deficit = _segments(row, length)
+                rounds, queued = send_rounds(size, queue, share, deficit, window)
+                order = np.lexsort((queued, rounds, queue))
+                queue, rounds = queue[order], rounds[order]
+                first = np.flatnonzero(np.concatenate([[True], (queue[1:] != queue[:-1]) | (rounds[1:] != rounds[:-1])]))
+                n = len(first)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([row["part"]] * n, pa.int32()),
+                        pa.array([row["before"]] * n, pa.int64()),
+                        pa.array(queue[first].astype(np.int32)),
+                        pa.array(row["names"], pa.string()).take(pa.array(queue[first])),
+                        pa.array(rounds[first]),
+                        pa.array((queued[order] - deficit[queue])[first]),
+                        pa.array(np.add.reduceat(size[order], first)),
+                    ],
+                    names=[x.split()[0] for x in ROUND_SCHEMA.split(", ")],
+                )
+
+    return run
 
 
 def _packer(length: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = np.frombuffer(row["ids"], "<u4")
-                sizes, queue = np.array(row["doc_tokens"], np.int64), np.array(row["doc_names"], np.int64)
-                share = np.array([x["share"] for x in row["mixture"]])
-                deficit = np.array([x["deficit"] for x in row["mixture"]])
-                deficit = deficit + share * row["before"] - np.array(row["name_before"])
-                parts = -(-sizes // length)
-                doc = np.repeat(np.arange(len(sizes)), parts)
-                start = (np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts, parts)) * length
-                segments = np.minimum(length, sizes[doc] - start)
-                order = schedule(segments, queue[doc], share, deficit, window)
-                doc, start, size, sequence, offset = lay_out(segments, order, doc, start, length)
+                ids, sizes = np.frombuffer(row["ids"], "<u4"), np.array(row["doc_tokens"], np.int64)
+                doc, start, size, queue, share, deficit = _segments(row, length)
+                rounds, queued = send_rounds(size, queue, share, deficit, window)
+                shift = {(x["queue"], x["round"]): x["shift"] for x in row["rounds"]}
+                shifts = np.array([shift[key] for key in zip(queue.tolist(), rounds.tolist())], np.int64)
+                places = queued - deficit[queue] + shifts
+                order = np.argsort(places)
+                doc, start, size, sequence, offset = lay_out(size[order], places[order], doc[order], start[order], length)
                 first = (np.cumsum(sizes) - sizes)[doc] + start
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -124,7 +175,7 @@ def _packer(length: int, window: int):
                         pa.array(start, pa.int64()),
                         pa.array(size, pa.int64()),
                         pa.array(sizes[doc], pa.int64()),
-                        pa.array(sequence + row["first_sequence"] + row["sequences_before"], pa.int64()),
+                        pa.array(sequence, pa.int64()),
                         pa.array(offset, pa.int64()),
                         pa.array([ids[a : a + n].tobytes() for a, n in zip(first.tolist(), size.tolist())], pa.binary()),
                     ],
@@ -134,6 +185,22 @@ def _packer(length: int, window: int):
     return run
 
 
+def _round_places(rounds: DataFrame) -> DataFrame:
+    """``(round, name, shift)``: what to add to a place in a source's queue to get the place in all sequences."""
+    totals = rounds.groupBy("round", "name").agg(F.min("first").alias("first"), F.sum("tokens").alias("tokens"))
+    totals = totals.withColumn("block", F.floor(F.col("round") / _ROUNDS))
+    starts, before = [], 0
+    for row in totals.groupBy("block").agg(F.sum("tokens").alias("tokens")).orderBy("block").collect():
+        starts.append((row["block"], before))
+        before += row["tokens"]
+    blocks = rounds.sparkSession.createDataFrame(starts, "block long, block_start long")
+    earlier = Window.partitionBy("block").orderBy("round", "name").rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.coalesce(F.sum("tokens").over(earlier), F.lit(0))
+    return totals.withColumn("inside", inside).join(blocks, "block").select(
+        "round", "name", (F.col("block_start") + F.col("inside") - F.col("first")).alias("shift")
+    )
+
+
 def pack(
     docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = SEQUENCE, window: int = WINDOW,
     weights: dict[str, float] | None = None,
@@ -148,21 +215,12 @@ def pack(
     """
     dealt = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col("source"), F.lit("")).alias("source"))
     dealt = dealt.repartition(F.xxhash64("doc_id", "text"))
-    chunks = stored(dealt.mapInArrow(_chunk_writer(tokenizer, end_id, length), CHUNK_SCHEMA), "packing-chunks")
+    chunks = stored(dealt.mapInArrow(_chunk_writer(tokenizer, end_id), CHUNK_SCHEMA), "packing-chunks")
     named = chunks.select("part", F.explode(F.arrays_zip("names", "name_tokens")).alias("x"))
     tokens = named.groupBy("part", F.col("x.names").alias("name")).agg(F.sum("x.name_tokens").alias("tokens"))
 
-    # One row for each task that wrote chunks.
-    parts = chunks.groupBy("part").agg(
-        F.sum("n_tokens").alias("tokens"), F.sum(F.ceil(F.col("n_tokens") / length)).alias("sequences")
-    ).orderBy("part").collect()
-    starts, before, sequences = [], 0, 0
-    for row in parts:
-        starts.append((row["part"], before, sequences))
-        before, sequences = before + row["tokens"], sequences + row["sequences"]
-    offsets = docs.sparkSession.createDataFrame(starts, "part int, part_before long, first_sequence long")
-
-    share = tokens.groupBy("name").agg((F.sum("tokens") / max(before, 1)).alias("share"))
+    total = tokens.agg(F.sum("tokens")).first()[0] or 1
+    share = tokens.groupBy("name").agg((F.sum("tokens") / total).alias("share"))
     if weights:
         given = docs.sparkSession.createDataFrame([(k, float(v)) for k, v in weights.items()], "name string, weight double")
         share = share.join(given, "name", "left").select("name", F.coalesce("weight", "share").alias("share"))
@@ -170,16 +228,16 @@ def pack(
     mixture = (
         tokens.withColumn("served", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
         .join(share, "name")
-        .join(offsets, "part")
-        .withColumn("owed", F.col("share") * F.col("part_before") - F.col("served"))
         .groupBy("part")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("name", F.struct("share", F.col("owed").alias("deficit"))))).alias("owed"),
-            F.first("first_sequence").alias("first_sequence"),
-        )
+        .agg(F.map_from_entries(F.collect_list(F.struct("name", F.struct("share", "served")))).alias("queues"))
+    )
+    ready = chunks.join(mixture, "part").withColumn("mixture", F.transform("names", lambda name: F.col("queues")[name]))
+    queued = ["part", "before", "names", "name_before", "mixture", "doc_names", "doc_tokens"]
+    rounds = stored(ready.select(queued).mapInArrow(_round_counter(length, window), ROUND_SCHEMA), "packing-rounds")
+    placed = rounds.join(_round_places(rounds), ["round", "name"]).groupBy("part", "before").agg(
+        F.collect_list(F.struct("queue", "round", "shift")).alias("rounds")
     )
-    ready = chunks.join(mixture, "part").withColumn("mixture", F.transform("names", lambda name: F.col("owed")[name]))
-    ready = ready.select("before", "sequences_before", "first_sequence", "name_before", "mixture", "doc_ids", "doc_names", "doc_tokens", "ids")
+    ready = ready.join(placed, ["part", "before"]).select("name_before", "mixture", "rounds", "doc_ids", "doc_names", "doc_tokens", "ids")
     return ready.mapInArrow(_packer(length, window), PIECE_SCHEMA)
 
 

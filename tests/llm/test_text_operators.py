@@ -141,6 +141,23 @@ def test_windows_hold_the_target_mixture():
         assert np.abs(held - share).max() < 0.05
 
 
+def test_mixture_holds_over_many_chunks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_CHUNK_BYTES", 1 << 13)
+    weights = {"a": 0.5, "b": 0.3, "c": 0.2}
+    texts = [(k, prose(k, 12), "abbbcccccc"[k % 10]) for k in range(4000)]
+    source = {k: name for k, _, name in texts}
+    table = spark.createDataFrame(texts, "doc_id long, text string, source string").repartition(3)
+    pieces = packing.pack(table, VOCABULARY, length=256, window=4096, weights=weights).collect()
+    spans = sorted((p["sequence_id"] * 256 + p["offset"], p["length"], source[p["doc_id"]]) for p in pieces)
+    assert [a for a, _, _ in spans] == np.cumsum([0] + [n for _, n, _ in spans[:-1]]).tolist()
+    until = max(a for a, _, name in spans if name == "a") // 4096 - 1
+    assert until > 4
+    held = defaultdict(int)
+    for a, n, name in spans:
+        held[a // 4096, name] += n
+    assert all(abs(held[k, name] / 4096 - part) < 0.05 for k in range(until) for name, part in weights.items())
+
+
 def test_similar_documents_match_all_pairs(docs, nothing, rows):
     texts = {r[0]: r[1] for r in rows if r[0] is not None}
     sets, parent = {k: shingles_of(t) for k, t in texts.items()}, {k: k for k in texts}
