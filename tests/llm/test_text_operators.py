@@ -224,6 +224,12 @@ def test_passages_are_found_whatever_documents_share_their_lines(spark):
     assert kept_texts(spark, texts) == [*texts[:3], "z", texts[4], "w"]
 
 
+def test_passages_held_twice_are_deleted(spark):
+    passage = f"{prose(80, 30)}\n{prose(81, 30)}"
+    texts = [f"a\n{passage}\nb\n{passage}\nc", f"d\n{passage}\ne", f"f\n{passage}\ng\n{passage}\nh"]
+    assert kept_texts(spark, texts) == [texts[0], "d\ne", "f\ng\nh"]
+
+
 def test_deleted_lines_are_those_of_all_common_runs(spark):
     rng = random.Random(5)
     lines = ["", "a", "b", "c d", "e f g", "h i j k l m"]
