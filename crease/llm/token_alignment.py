@@ -37,7 +37,7 @@ HELD_PAIRS = 1 << 23
 _SHARD_PAIRS = 1 << 20
 _BLOCK = 1 << 16
 _FAN_IN = 32
-_SLICE_BYTES = 1 << 23
+_SLICE_BYTES = 1 << 21
 _JOINED_BYTES = 1 << 15
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
