@@ -376,6 +376,12 @@ def ball_csv_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(typed_path).select(*balls_csv.TYPED_COLUMNS)
 
 
+def team_balanced_layout(spark: SparkSession, tables_dir: str, parts: int = 20) -> DataFrame:
+    """Lines per part and batting team after storing all CSV lines in parts of even size."""
+    table = pipelines.store_even_parts(_lines(spark, tables_dir), "batting_team", parts, fresh_path(spark, "balls_by_team"))
+    return table.groupBy("part", "batting_team").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-match totals of the documents compared with the CSV lines."""
     typed, _ = balls_csv.ball_csv_typed(_lines(spark, tables_dir))
@@ -401,6 +407,11 @@ def career_batting_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return careers.career_batting_clean(_pages(spark, tables_dir)).select(*careers.CLEAN_OUTPUT)
 
 
+def stats_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of every fetch's results table, stacked by column name."""
+    return careers.stacked_table_rows(_pages(spark, tables_dir))
+
+
 def stats_page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected crawl pages with their fetch counts and latest status."""
     return pipelines.manifest_status(pages.page_manifest(spark), _pages(spark, tables_dir))

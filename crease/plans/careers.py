@@ -33,6 +33,18 @@ def stats_table_rows(pages: DataFrame) -> DataFrame:
     return table_rows(page_tables(pages), RAW_COLUMNS)
 
 
+#: Columns of the results tables of all pages; some pages lack some of them.
+ALL_COLUMNS = (*RAW_COLUMNS, "BF", "SR")
+
+
+def stacked_table_rows(pages: DataFrame) -> DataFrame:
+    """The rows of every fetch's results table in one table, each cell under the column of its header's name.
+
+    Columns that a page lacks are null there, as are cells that a short row lacks.
+    """
+    return table_rows(page_tables(pages), ALL_COLUMNS).drop("status")
+
+
 def latest_successful(pages: DataFrame) -> DataFrame:
     """``(url, fetched_at)`` of each url's latest fetch with status 200."""
     return pages.filter(F.col("status") == 200).groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scalar import earliest_iso_date, iso_date, sorted_distinct
+from crease.operators.nested import flatten
 
 EXTRA_KINDS = ("byes", "legbyes", "noballs", "penalty", "wides")
 EXTRA_COLUMNS = tuple(f"extras_{k}" for k in EXTRA_KINDS)
@@ -312,6 +313,35 @@ def header_from_flat(flat: DataFrame) -> DataFrame:
     return distinct_rows(fill_defaults(out, {"event_stage": "League"}))
 
 
+FOLDER_HEADER_COLUMNS = (
+    "path", "match_id", "season", "dates", "team_a", "team_b", "umpire_1", "umpire_2", "officials_reserve_umpires",
+    "officials_tv_umpires", "officials_match_referees", "player_of_match", "event_name", "event_match_number",
+    "event_stage", "match_type", "gender", "team_type", "venue", "city", "overs", "balls_per_over", "toss_winner",
+    "toss_decision", "outcome_winner", "outcome_result", "outcome_eliminator", "outcome_by_runs", "outcome_by_wickets",
+)
+
+
+def folder_header(documents: DataFrame) -> DataFrame:
+    """The match header of every file with all columns of its flattened ``info``.
+
+    One row per file and combination of the values of its lists; an empty list
+    counts as one null. Teams and umpires take two columns each instead, so
+    they multiply nothing, and as each list is made distinct before it is
+    exploded, no rows need to be compared and nothing is shuffled.
+    """
+    from crease.operators.columns import drop_matching, fill_defaults, project, strip_prefixes
+
+    info, values = F.col("info"), header_values()
+    slots = [values[c].alias(c) for c in ("team_a", "team_b", "umpire_1", "umpire_2")]
+    for name in ("dates", "player_of_match", "officials.reserve_umpires", "officials.tv_umpires", "officials.match_referees"):
+        info = info.withField(name, F.array_distinct(F.col(f"info.{name}")))
+    single = documents.select("path", "match_id", *slots, info.dropFields("teams", "officials.umpires").alias("info"))
+    keys = [c for c in single.columns if c != "info"]
+    flat = drop_matching(flatten(single, keep=keys), ["info_players", "info_registry"])
+    named = fill_defaults(strip_prefixes(flat, ["info"]), {"event_stage": "League"})
+    return project(named.withColumn("season", F.year(iso_date("dates"))), FOLDER_HEADER_COLUMNS)
+
+
 def match_table(bronze: DataFrame, grain: str = "match") -> DataFrame:
     """The match header from bronze in either layout.
 

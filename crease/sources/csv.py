@@ -13,6 +13,8 @@ BALL_COLUMNS = (
 )
 
 BALL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in BALL_COLUMNS])
+#: Files that also name, in every line, the file that it came from.
+FILED_BALL_SCHEMA = T.StructType([*BALL_SCHEMA.fields, T.StructField("file_name", T.StringType())])
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

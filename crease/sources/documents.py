@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions.scalar import match_key
+from crease.operators.columns import with_source_key
 
 EXTRAS = T.StructType(
     [T.StructField(k, T.LongType()) for k in ("byes", "legbyes", "noballs", "penalty", "wides")]
@@ -132,13 +133,8 @@ KEYED_BY_DATA = ("players", "registry", "miscounted_overs")
 _CORRUPT = "_corrupt_record"
 
 
-def read_match_files(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
-    """Scan a landing folder of match files into ``(path, content, modified)``.
-
-    ``path`` is relative to the scanned folder. Each file is one row (a
-    multi-line JSON document cannot be split), so the scan parallelises by
-    file; ``spark.sql.files.maxPartitionBytes`` packs small files together.
-    """
+def _scan(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """Whole files of a folder as ``value``, with their place below it as ``path``."""
     root = path.rstrip("/")
     # ``DataFrameReader.text`` has its own ``wholetext=False`` argument that
     # would override the option, hence the generic ``format(...).load``.
@@ -150,28 +146,32 @@ def read_match_files(spark: SparkSession, path: str, glob: str = "*.json") -> Da
         .load(root)
     )
     full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    rel = F.substring_index(full, root.split("://")[-1] + "/", -1)
-    return df.select(
-        rel.alias("path"),
+    return df.withColumn("path", F.substring_index(full, root.split("://")[-1].split(":")[-1] + "/", -1))
+
+
+def read_match_files(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
+    """Scan a landing folder of match files into ``(path, content, modified)``.
+
+    ``path`` is relative to the scanned folder. Each file is one row (a
+    multi-line JSON document cannot be split), so the scan parallelises by
+    file; ``spark.sql.files.maxPartitionBytes`` packs small files together.
+    """
+    return _scan(spark, path, glob).select(
+        "path",
         F.col("value").alias("content"),
         F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz")).alias("modified"),
     )
 
 
-def read_documents(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read multi-line JSON match files directly, one row per file, with the match key.
+def read_documents(spark: SparkSession, path: str, schema: T.StructType = MATCH_SCHEMA) -> DataFrame:
+    """The documents of a folder of match files, one row per file: ``path``, ``match_id`` and the fields of ``schema``.
 
-    Without a schema Spark infers one (an extra pass, and one column per
-    person in objects keyed by name); with ``MATCH_SCHEMA`` malformed files
-    keep their text in ``_corrupt_record``.
+    The match key is the file's name before its first dot. Files that are not
+    a single JSON object give no rows. No schema is inferred: that would take a
+    further pass over all files and one column per person.
     """
-    reader = spark.read.option("multiLine", True).option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
-    if schema is not None:
-        full = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
-        reader = reader.schema(full).option("columnNameOfCorruptRecord", _CORRUPT)
-    df = reader.json(path)
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return df.withColumn("match_id", F.substring_index(name, ".", 1))
+    valid = with_source_key(_scan(spark, path, "*.json")).filter(is_one_object(F.col("value")))
+    return valid.select("path", "match_id", F.from_json("value", schema).alias("_document")).select("path", "match_id", "_document.*")
 
 
 BRANCHES = ("meta", "info", "innings")

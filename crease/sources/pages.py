@@ -82,9 +82,8 @@ class _TableCollector(HTMLParser):
         self.seen = -1
         self.depth = 0  # nesting depth inside the target table
         self.found = False
-        self.rows: list[tuple[bool, list[str]]] = []  # (is_header_row, cells)
+        self.rows: list[list[str]] = []
         self._row: list[str] | None = None
-        self._row_header = False
         self._cell: list[str] | None = None
 
     def handle_starttag(self, tag, attrs):
@@ -100,14 +99,12 @@ class _TableCollector(HTMLParser):
             return
         if tag == "tr":
             self._close_row()
-            self._row, self._row_header = [], False
+            self._row = []
         elif tag in ("td", "th"):
             self._close_cell()
             if self._row is None:
-                self._row, self._row_header = [], False
+                self._row = []
             self._cell = []
-            if tag == "th":
-                self._row_header = True
 
     def handle_endtag(self, tag):
         if tag == "table" and self.depth:
@@ -134,15 +131,16 @@ class _TableCollector(HTMLParser):
     def _close_row(self):
         self._close_cell()
         if self._row is not None:
-            self.rows.append((self._row_header, self._row))
+            self.rows.append(self._row)
         self._row = None
 
 
 def parse_table(html: str | None, index: int = 2) -> tuple[bool, list[str], list[dict[str, str]]]:
     """Header names and data rows of the ``index``-th table of a page.
 
-    Blank header cells are named ``Unnamed: <position>``; a ragged row maps
-    only the cells it has.
+    The first row names the columns, and every later row with a cell is a data
+    row. Blank header cells are named ``Unnamed: <position>``; a ragged row
+    maps only the cells it has.
     """
     if not html:
         return False, [], []
@@ -151,16 +149,10 @@ def parse_table(html: str | None, index: int = 2) -> tuple[bool, list[str], list
     p.close()
     if not p.found:
         return False, [], []
-    headers: list[str] | None = None
-    body: list[dict[str, str]] = []
-    for is_header, cells in p.rows:
-        if headers is None and is_header:
-            headers = [c if c else f"Unnamed: {i}" for i, c in enumerate(cells)]
-            continue
-        if is_header or headers is None:
-            continue
-        body.append({headers[i]: c for i, c in enumerate(cells) if i < len(headers)})
-    return True, headers or [], body
+    if not p.rows:
+        return True, [], []
+    headers = [c if c else f"Unnamed: {i}" for i, c in enumerate(p.rows[0])]
+    return True, headers, [dict(zip(headers, cells)) for cells in p.rows[1:] if cells]
 
 
 def _extract(index: int):

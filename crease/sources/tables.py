@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,9 +49,9 @@ def overwrite_partitioned(df: DataFrame, name: str, by: list[str], fmt: str = "p
     writer.saveAsTable(name)
 
 
-def write_path(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write to a new location; an existing target raises instead of being replaced."""
-    df.write.format(fmt).mode("errorifexists").save(path)
+def write_path(df: DataFrame, path: str, fmt: str = "parquet", by: Sequence[str] = ()) -> None:
+    """Write to a new location, in one folder per value of ``by`` if given; an existing target raises instead of being replaced."""
+    df.write.format(fmt).mode("errorifexists").partitionBy(*by).save(path)
 
 
 def append_csv(df: DataFrame, path: str) -> None:
