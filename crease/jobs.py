@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from crease import pipelines
 from crease.operators.nested import flatten_branch
-from crease.plans import balls_csv, careers, matches, people, quality, records, teams
+from crease.plans import balls_csv, careers, matches, people, quality, records, sources, teams
 from crease.runtime import fresh_name, fresh_path
 from crease.sources import documents, pages
-from crease.sources.tables import read_table_file
+from crease.sources.tables import read_table_file, stored
 from crease.streaming import jobs as streams
 from crease.streaming.sources import table_file_stream
 
@@ -144,6 +144,11 @@ def document_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.document_revisions(_bronze(spark, tables_dir, _HEADER_ONLY))
 
 
+def match_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that a later file of a match changed."""
+    return sources.corrections(_bronze(spark, tables_dir))
+
+
 def late_file_arrivals(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Files that landed more than ``days`` days after their match."""
     return quality.late_file_arrivals(_bronze(spark, tables_dir, _HEADER_ONLY), days).select(
@@ -184,6 +189,21 @@ def umpire_pairings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.umpire_pairings(_headers(spark, tables_dir))
 
 
+def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batting, bowling and fielding figures per player and match type, beside the published career runs."""
+    current = _current(spark, tables_dir)
+    balls = stored(records.match_balls(current).filter("innings_no is not null"), "profile_balls")
+    headers = _headers(spark, tables_dir)
+    types = headers.select("match_id", F.col("info.match_type").alias("match_type"))
+    return people.player_profiles(
+        people.match_players(headers).join(types, "match_id"),
+        records.batter_career(records.batter_innings(balls)),
+        records.bowler_career(records.bowler_match_figures(balls)),
+        people.fielding(balls),
+        career_latest_per_player(spark, tables_dir),
+    )
+
+
 def player_team_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive appearances of each player for one team."""
     current = _headers(spark, tables_dir)
@@ -332,6 +352,11 @@ def team_season_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return teams.team_season_record(_headers(spark, tables_dir))
 
 
+def league_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League tables of every competition and season."""
+    return teams.league_standings(_current(spark, tables_dir))
+
+
 def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time results between every pair of teams."""
     return teams.head_to_head(_headers(spark, tables_dir))
@@ -388,6 +413,23 @@ def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balls_csv.source_reconciliation(delivery_rows(spark, tables_dir), typed)
 
 
+def all_match_balls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ball table from match documents and, for matches that they lack, CSV lines."""
+    return pipelines.store_all_balls(spark, _current(spark, tables_dir), _lines(spark, tables_dir), fresh_path(spark, "all_balls")).select(
+        *sources.ALL_BALL_COLUMNS
+    )
+
+
+def match_release_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each match may be published, after storing released and held silver rows apart."""
+    bronze = _bronze(spark, tables_dir)
+    current = matches.current_documents(bronze)
+    gate = stored(sources.release_gate(bronze, current, _lines(spark, tables_dir)), "release_gate")
+    released, held = fresh_path(spark, "silver_released"), fresh_path(spark, "silver_held")
+    pipelines.release_matches(spark, matches.silver_rows(current), gate, released, held)
+    return gate
+
+
 def approx_distinct_batters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct strikers per season."""
     return balls_csv.approx_distinct_batters(balls_csv.typed_good_lines(_lines(spark, tables_dir)))
@@ -538,6 +580,13 @@ def player_role_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return role_clusters(career_features(batting, bowling))
 
 
+def opposition_adjusted_ratings(spark: SparkSession, tables_dir: str, penalty: float = 100.0) -> DataFrame:
+    """Batters and bowlers by runs per 100 balls, with their opponents' strength taken out."""
+    from crease.plans.models import opposition_adjusted_ratings as rate
+
+    return rate(_balls(spark, tables_dir), penalty)
+
+
 def learned_name_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names on pages and in CSV lines matched to match-document names despite spelling differences."""
     from crease.plans.linkage import name_matches

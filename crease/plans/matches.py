@@ -194,14 +194,9 @@ def _empty(c: Column) -> Column:
     return F.coalesce(c, F.array())
 
 
-def balls_of(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every delivery of each document, with 1-based innings and ball ordinals.
-
-    One generator emits all balls of a document; a document without any
-    delivery yields a single placeholder row whose ball columns are null.
-    ``wickets`` stays an array of structs for the callers to reduce.
-    """
-    nested = F.flatten(
+def nested_balls() -> Column:
+    """Every delivery of a document as one array, with 1-based innings and ball ordinals."""
+    return F.flatten(
         _empty(
             F.transform(
                 F.col("innings"),
@@ -216,7 +211,16 @@ def balls_of(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             )
         )
     )
-    return current.select("match_id", *keep, F.inline_outer(nested))
+
+
+def balls_of(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every delivery of each document.
+
+    One generator emits all balls of a document; a document without any
+    delivery yields a single placeholder row whose ball columns are null.
+    ``wickets`` stays an array of structs for the callers to reduce.
+    """
+    return current.select("match_id", *keep, F.inline_outer(nested_balls()))
 
 
 def _wicket_summary() -> list[Column]:

@@ -1,6 +1,6 @@
-"""Learned views of the ball grain: chase win probability and player roles.
+"""Learned views of the ball grain: chase win probability, player roles and adjusted ratings.
 
-Both use Spark MLlib estimators, which train with distributed passes over
+All use Spark MLlib estimators, which train with distributed passes over
 the examples (gradient aggregation for logistic regression, per-partition
 assignment sums for k-means); only model coefficients and the k centroids
 reach the driver.
@@ -8,15 +8,19 @@ reach the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.plans.records import ball_total, is_legal, played_balls
+from crease.sources.tables import stored
 
 #: Legal balls in a T20 innings, and wickets a side can lose.
 T20_BALLS = 120
@@ -153,3 +157,46 @@ def role_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     out = model.transform(features)
     return out.select("player", F.col("cluster").cast("int").alias("cluster"), role[F.col("cluster")].alias("role"),
                       *ROLE_FEATURES)
+
+
+def opposition_adjusted_ratings(balls: DataFrame, penalty: float = 100.0) -> DataFrame:
+    """Runs per 100 balls of batters and bowlers with the strength of their opponents taken out.
+
+    In each match type a ball's runs are a mean plus an effect of its batter
+    and one of its bowler, all fitted together by least squares with
+    ``penalty`` on the squares of the effects. Balls of one pair count as one
+    weighted row, so the fit works on far fewer rows than there are balls.
+    """
+    known = played_balls(balls).filter(
+        "batter is not null and bowler is not null and runs is not null and coalesce(extras_wides, 0) <= 0"
+    )
+    pairs = stored(
+        known.groupBy("match_type", "batter", "bowler").agg(F.count(F.lit(1)).alias("balls"), F.avg("runs").alias("mean")), "batter_bowler_pairs"
+    )
+    sides = F.array(*[F.struct(F.lit(role).alias("role"), F.col(role).alias("player")) for role in ("batter", "bowler")])
+    players = pairs.select("match_type", "balls", F.inline(sides)).groupBy("match_type", "role", "player").agg(F.sum("balls").alias("balls"))
+    place = F.row_number().over(Window.partitionBy("match_type", "role").orderBy("player")) - 1
+    players = stored(players.withColumn("place", place), "rated_players")
+    kinds = players.groupBy("match_type").agg(
+        *[F.sum((F.col("role") == role).cast("int")).alias(f"{role}s") for role in ("batter", "bowler")]
+    )
+    ratings = [players.select("match_type", "role", "player", "balls", F.lit(None).cast("double").alias("rating")).limit(0)]
+    # The index after the last player stands for none.
+    encoder = OneHotEncoder(inputCols=["batter_at", "bowler_at"], outputCols=["batter_is", "bowler_is"], dropLast=True)
+    assembler = VectorAssembler(inputCols=["is_ball", "batter_is", "bowler_is"], outputCol="players")
+    fit = LinearRegression(featuresCol="players", labelCol="mean", weightCol="balls", fitIntercept=False, solver="l-bfgs", tol=1e-12, maxIter=1000)
+    for kind in kinds.collect():
+        own, cells = (df.filter(F.col("match_type").eqNullSafe(kind["match_type"])) for df in (players, pairs))
+        none = {"batter": kind["batters"], "bowler": kind["bowlers"]}
+        at = {role: F.when(F.col("role") == role, F.col("place")).otherwise(n).alias(f"{role}_at") for role, n in none.items()}
+        # One more row for each player, without the mean: an effect of 0 seen in ``penalty`` balls is the penalty.
+        pulls = own.select(F.lit(0.0).alias("is_ball"), *at.values(), F.lit(0.0).alias("mean"), F.lit(float(penalty)).alias("balls"))
+        for role in none:
+            cells = cells.join(own.filter(F.col("role") == role).select(F.col("player").alias(role), F.col("place").alias(f"{role}_at")), role)
+        cells = cells.select(F.lit(1.0).alias("is_ball"), *[f"{role}_at" for role in none], "mean", F.col("balls").cast("double").alias("balls"))
+        mean, *effects = Pipeline(stages=[encoder, assembler, fit]).fit(cells.union(pulls)).stages[-1].coefficients.toArray().tolist()
+        found = players.sparkSession.createDataFrame(list(enumerate(effects)), "effect_at int, effect double")
+        place = F.col("place") + F.when(F.col("role") == "bowler", kind["batters"]).otherwise(0)
+        rating = (100 * (F.lit(mean) + F.col("effect"))).alias("rating")
+        ratings.append(own.join(found, place == F.col("effect_at")).select("match_type", "role", "player", "balls", rating))
+    return reduce(DataFrame.union, ratings)

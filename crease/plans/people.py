@@ -45,6 +45,53 @@ def player_match_counts(players: DataFrame) -> DataFrame:
     )
 
 
+#: The class of a statistics page that holds each match type.
+PAGE_CLASSES = {"Test": 1, "ODI": 2, "T20": 3}
+
+
+def fielding(balls: DataFrame) -> DataFrame:
+    """Catches, stumpings and run-outs per player and match type; a player counts once for a wicket."""
+    wickets = balls.filter("not super_over").select("match_type", "bowler", F.explode("wickets").alias("w"))
+    names = F.when(F.col("w.kind") == "caught and bowled", F.array("bowler")).otherwise(
+        F.array_distinct(F.transform("w.fielders", lambda x: x["name"]))
+    )
+    counted = {"catches": ("caught", "caught and bowled"), "stumpings": ("stumped",), "run_outs": ("run out",)}
+    return wickets.select("match_type", F.col("w.kind").alias("kind"), F.explode(names).alias("player")).groupBy("player", "match_type").agg(
+        *[F.sum(F.when(F.col("kind").isin(*kinds), 1).otherwise(0)).alias(c) for c, kinds in counted.items()]
+    ).filter("catches + stumpings + run_outs > 0")
+
+
+def player_profiles(appearances: DataFrame, batting: DataFrame, bowling: DataFrame, fielded: DataFrame, latest: DataFrame) -> DataFrame:
+    """One row per player and match type with figures of every kind, beside the published career runs.
+
+    ``appearances`` are ``(match_id, player, match_type)``, the next two career
+    records, ``latest`` current career lines. The figures are stacked and
+    grouped, so a null match type is a group and no chain of full joins is needed.
+    """
+    from crease.operators.reshape import union_by_name
+    from crease.plans.linkage import normal_name
+
+    kinds = [
+        appearances.groupBy("player", "match_type").agg(F.countDistinct("match_id").alias("matches")),
+        batting.select(F.col("batter").alias("player"), "match_type", "runs", F.col("average").alias("batting_average")),
+        bowling.select(F.col("bowler").alias("player"), "match_type", "wickets", "economy"),
+        fielded,
+    ]
+    counts, figures = ("matches", "catches", "stumpings", "run_outs"), ("runs", "batting_average", "wickets", "economy")
+    merged = union_by_name(kinds).filter("player is not null").groupBy("player", "match_type").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in counts], *[F.max(c).alias(c) for c in figures]
+    )
+    page_class = F.create_map(*[F.lit(x) for pair in PAGE_CLASSES.items() for x in pair])[F.col("match_type")]
+    published = latest.withColumn("_norm", normal_name("Player")).groupBy("_norm", F.col("class").alias("_class")).agg(
+        F.count(F.lit(1)).alias("published_lines"), F.max("Runs").alias("published_runs")
+    )
+    named = merged.withColumn("norm", normal_name("player"))
+    return named.join(published, (named["norm"] == published["_norm"]) & (page_class == published["_class"]), "left").select(
+        "player", "match_type", "matches", "runs", "batting_average", "wickets", "economy", "catches", "stumpings", "run_outs",
+        F.coalesce("published_lines", F.lit(0)).cast("bigint").alias("published_lines"), "published_runs",
+    )
+
+
 def player_registry(current: DataFrame) -> DataFrame:
     """Distinct name-to-id pairs with the documents carrying them and id conflicts."""
     pairs = current.select(

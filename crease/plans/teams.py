@@ -234,6 +234,58 @@ def team_season_record(current: DataFrame) -> DataFrame:
     return g.select("*", F.when(decided > 0, F.col("won") / decided).alias("win_pct"))
 
 
+def league_standings(current: DataFrame) -> DataFrame:
+    """The table of every competition and season: results, points, net run rate and rank.
+
+    Counts league matches of two teams in limited overs. The totals of both
+    sides come from one pass over a match's balls, on the partitions in which the
+    current documents already lie. A side that is all out counts as having
+    faced all its overs.
+    """
+    info, values = F.col("info"), header_values()
+    context = F.struct(
+        info["event"]["name"].alias("competition"), info["season"].alias("season"), info["match_type"].alias("match_type"),
+        values["team_a"].alias("a"), values["team_b"].alias("b"), info["outcome"]["winner"].alias("winner"),
+        info["outcome"]["result"].alias("result"), info["overs"].alias("overs"),
+    )
+    league = current.filter(
+        info["match_type"].isin("T20", "ODI") & (values["event_stage"] == "League") & info["event"]["name"].isNotNull()
+        & (F.size(sorted_distinct(info["teams"])) == 2)
+    )
+    innings = balls_of(league.withColumn("_match", context), keep=("_match",)).groupBy("match_id", "_match", "innings_no", "team", "super_over").agg(
+        F.sum(ball_total()).alias("runs"), F.sum(_wickets_lost()).alias("wickets"), F.sum(F.when(is_legal(), 1).otherwise(0)).alias("legal")
+    )
+    faced = F.when((F.col("wickets") == 10) & F.col("_match.overs").isNotNull(), 6 * F.col("_match.overs")).otherwise(F.col("legal"))
+    total = lambda side, value: F.coalesce(F.sum(F.when((F.col("team") == F.col(f"_match.{side}")) & ~F.col("super_over"), value)), F.lit(0))
+    matches = innings.groupBy("match_id", "_match").agg(
+        *[total(side, value).alias(f"{side}_{name}") for side in "ab" for name, value in (("runs", F.col("runs")), ("balls", faced))]
+    )
+    side = lambda own, other: F.struct(
+        F.col(f"_match.{own}").alias("team"), F.col(f"{own}_runs").alias("runs_for"), F.col(f"{own}_balls").alias("balls_for"),
+        F.col(f"{other}_runs").alias("runs_against"), F.col(f"{other}_balls").alias("balls_against"),
+    )
+    sides = matches.select("_match.*", F.inline(F.array(side("a", "b"), side("b", "a"))))
+    tie = F.coalesce(F.col("result") == "tie", F.lit(False))
+    outcome = (
+        F.when(F.col("winner") == F.col("team"), "won").when(F.col("winner").isNotNull(), "lost").when(tie, "tied").otherwise("no_result")
+    )
+    count = lambda name: F.sum(F.when(F.col("outcome") == name, 1).otherwise(0)).cast("bigint").alias(name)
+    figures = ("runs_for", "balls_for", "runs_against", "balls_against")
+    keys = ("competition", "season", "match_type")
+    table = sides.withColumn("outcome", outcome).groupBy(*keys, "team").agg(
+        F.count(F.lit(1)).alias("played"), *[count(x) for x in ("won", "lost", "tied", "no_result")],
+        *[F.coalesce(F.sum(F.when(F.col("outcome") != "no_result", F.col(c))), F.lit(0)).alias(c) for c in figures],
+    )
+    rate = 6 * F.col("runs_for") / F.col("balls_for") - 6 * F.col("runs_against") / F.col("balls_against")
+    table = table.withColumn("points", 2 * F.col("won") + F.col("tied") + F.col("no_result")).withColumn(
+        "net_run_rate", F.when((F.col("balls_for") > 0) & (F.col("balls_against") > 0), rate)
+    )
+    order = Window.partitionBy(*keys).orderBy(F.col("points").desc(), F.col("net_run_rate").desc_nulls_last())
+    return table.select(
+        *keys, "team", "played", "won", "lost", "tied", "no_result", "points", "net_run_rate", F.rank().over(order).cast("int").alias("rank")
+    )
+
+
 def head_to_head(current: DataFrame) -> DataFrame:
     """All-time results between every pair of teams."""
     hv = header_values(F.col("info"))

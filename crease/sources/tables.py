@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crease.runtime import fresh_path
+
 
 def read_table_file(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<tables_dir>/<name>.parquet``."""
@@ -57,3 +59,10 @@ def write_path(df: DataFrame, path: str, fmt: str = "parquet", by: Sequence[str]
 def append_csv(df: DataFrame, path: str) -> None:
     """Append rows as CSV files that each start with a header line."""
     df.write.mode("append").option("header", True).csv(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back, for results that are read several times."""
+    path = fresh_path(df.sparkSession, name)
+    write_path(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -107,7 +107,9 @@ def test_reading_a_folder_of_match_files(spark, tmp_dir):
     assert sorted(r.path for r in files.collect()) == ["matches/2008/1.json", "matches/backup.2008/1 copy.json"]
     assert isinstance(files.first().modified, dt.datetime)
     direct = documents.read_documents(spark, root, documents.MATCH_SCHEMA)
-    assert sorted(r.match_id for r in direct.collect()) == ["1", "1 copy"]
+    keys = {"matches/2008/1.json": "1", "matches/backup.2008/1 copy.json": "1 copy"}
+    assert {r.path: r.match_id for r in direct.collect()} == keys
+    assert {r.path: (r.team_a, r.match_id) for r in matches.folder_header(direct).collect()} == {p: ("A", k) for p, k in keys.items()}
     db = os.path.join(tmp_dir, "db")
     pipelines.create_database(spark, "land_db", db)
     pipelines.build_bronze_from_folder(spark, root, "land_db.bronze")
