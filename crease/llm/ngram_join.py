@@ -12,21 +12,23 @@ size:
   of similarity 0.75 miss each other in all lists once in 80 million times.
 
 The boundary is the largest size at which listing subsets costs no more than
-the inverted lists. A list links each of its documents with its first one
-only, so its work grows with its length, not with the square. Every candidate
-is then checked on whole texts.
+the inverted lists. A list first links each of its documents with its first one
+only, so its work grows with its length, not with the square, and most groups
+of copies become one class by that. Lists that are left with several classes are
+scanned in full: their documents, in blocks of bounded size, are compared with
+all others that any chain of such lists connects them to, by products of the
+blocks' shingle matrices. So no link is lost because a group is large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import combinations
-from math import ceil, comb, sqrt
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.common import mix, shingle_sets, stored, text_slices
@@ -36,10 +38,12 @@ from crease.sources.tables import read_table_file
 SIMILARITY = 75  # per cent
 BANDS = 48
 _ROWS = 4
-_PICKS = 8
-_PLANES = 4
+#: Documents and shingles of a block in the full scan, and shingles that are compared at a time.
+BLOCK_DOCS = 512
+BLOCK_SHINGLES = 1 << 19
+_COLUMNS = 4096
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, low long, high long, keys array<long>, bits array<long>"
+SKETCH_SCHEMA = "doc_id long, n_shingles long, low long, high long, keys array<long>"
 
 
 def _least(size: int, similarity: int) -> int:
@@ -67,26 +71,6 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _bits(least: np.ndarray) -> np.ndarray:
-    """``_PLANES`` bits of each minimum in 64-bit words: the first bit of all minima, then the second, and so on."""
-    planes = least >> np.arange(5, 5 + _PLANES, dtype=np.uint32)[:, None] & np.uint32(1)
-    return np.packbits(planes, axis=1).view(np.int64).ravel()
-
-
-def _different(a: Column, b: Column) -> Column:
-    """The number of minima whose bits differ. Unequal minima have equal bits once in ``2**_PLANES`` times."""
-    words = BANDS * _ROWS // 64
-    unlike = lambda k: F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
-    by_word = [reduce(Column.bitwiseOR, [unlike(k) for k in range(word, words * _PLANES, words)]) for word in range(words)]
-    return reduce(Column.__add__, [F.bit_count(x) for x in by_word])
-
-
-def most_different(similarity: int = SIMILARITY) -> int:
-    """The most minima whose bits differ between linked sets, six standard deviations above the mean."""
-    n, p = BANDS * _ROWS, (100 - similarity) / 100 * (1 - 0.5**_PLANES)
-    return ceil(n * p + 6 * sqrt(n * p * (1 - p)))
-
-
 def candidate_keys(shingles: np.ndarray, least: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
     """Hashes that two linked sets have in common; ``least`` are the set's minima."""
     size, light = len(shingles), light_size(similarity)
@@ -108,14 +92,12 @@ def _sketcher(similarity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for docs in text_slices(batch):
-                sizes, low, high, keys, bits = [], [], [], [], []
+                sizes, low, high, keys = [], [], [], []
                 for shingles in shingle_sets(docs.column("text")):
                     sizes.append(len(shingles))
                     low.append(shingles.sum(dtype=np.uint64))
                     high.append(mix(shingles + np.uint64(1)).sum(dtype=np.uint64))
-                    least = _minima(shingles)
-                    keys.append(candidate_keys(shingles, least, similarity).view(np.int64))
-                    bits.append(_bits(least))
+                    keys.append(candidate_keys(shingles, _minima(shingles), similarity).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         docs.column("doc_id"),
@@ -123,9 +105,8 @@ def _sketcher(similarity: int):
                         pa.array(np.array(low, np.uint64).view(np.int64)),
                         pa.array(np.array(high, np.uint64).view(np.int64)),
                         pa.array(keys, pa.list_(pa.int64())),
-                        pa.array(bits, pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n_shingles", "low", "high", "keys", "bits"],
+                    names=["doc_id", "n_shingles", "low", "high", "keys"],
                 )
 
     return run
@@ -155,27 +136,75 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY
     )
 
 
-def _pairs_between_classes(entries: DataFrame, sets: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
-    """Pairs to compare in lists whose documents are still in several classes.
+def _set_reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for docs in text_slices(batch):
+            sets = [x.tobytes() for x in shingle_sets(docs.column("text"))]
+            kept = docs.drop_columns(["text"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(sets, pa.binary())], names=[*kept.schema.names, "shingles"])
+
+
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of ``sets`` have in common; the diagonal has no meaning."""
+    sizes = np.array([len(x) for x in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, several = np.repeat(np.arange(len(sets)), sizes), held > 1
+    number = np.cumsum(several) - 1
+    row, column = row[several[column]], number[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(several.sum()), _COLUMNS):
+        a, b = np.searchsorted(column, [at, at + _COLUMNS])
+        holds = np.zeros((len(sets), _COLUMNS), np.float32)
+        holds[row[a:b], column[a:b] - at] = 1
+        shared += holds @ holds.T
+    return shared
+
+
+def _scanner(similarity: int):
+    """For documents that belong together by links within two blocks: each with the first of them."""
+
+    def run(members: pa.Table) -> pa.Table:
+        names, classes = (np.asarray(members.column(c)) for c in ("first", "class"))
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in members.column("shingles")]
+        sizes, shared = np.array([len(x) for x in sets]), shared_shingles(sets)
+        linked = 100 * shared >= similarity * (sizes[:, None] + sizes - shared)
+        linked |= classes[:, None] == classes
+        label, before = np.arange(len(names)), None
+        while before is None or (label != before).any():
+            before, label = label, np.where(linked, label, len(label)).min(axis=1)
+        apart = np.flatnonzero(classes != classes[label])
+        return pa.table({"src": pa.array(names[label[apart]]), "dst": pa.array(names[apart])})
 
-    A document can be similar to some of a class but not to the first of it in
-    any list. So each meets ``_PICKS`` random ones of every such list; pairs
-    of whose minima too many differ to be similar are left out.
+    return run
+
+
+def links_between_classes(entries: DataFrame, docs: DataFrame, classes: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """``(src, dst)``: documents to join because of links between classes that meet in a list.
+
+    Classes that a chain of lists connects form a group. The documents of a
+    group are dealt to blocks, and every two blocks are compared by one task.
     """
-    known = sets.select("first", "bits").join(classes, F.col("first") == F.col("node"), "left").select(
-        "first", F.coalesce("component", "first").alias("class"), "bits"
-    )
-    classed = entries.select("key", "first").join(stored(known, "ngram-classes"), "first")
-    picks = [F.min_by(F.struct("first", "class", "bits"), F.xxhash64("first", "key", F.lit(k))) for k in range(_PICKS)]
-    open_lists = classed.groupBy("key").agg(
-        F.min("class").alias("least"), F.max("class").alias("last"), F.array_distinct(F.array(*picks)).alias("picks")
-    ).filter("least != last").select("key", "picks")
-    near = F.filter(
-        "picks",
-        lambda pick: (pick["class"] != F.col("class")) & (_different(F.col("bits"), pick["bits"]) <= most_different(similarity)),
+    own = F.coalesce("component", "first").alias("class")
+    classed = stored(entries.join(classes, F.col("first") == F.col("node"), "left").select("key", "first", "n_shingles", own), "ngram-classes")
+    lists = classed.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("last")).filter("least != last")
+    open_lists = stored(classed.join(lists.select("key", "least"), "key"), "ngram-open-lists")
+    meeting = open_lists.filter("class != least").select(F.col("class").alias("src"), F.col("least").alias("dst")).distinct()
+    groups = connected_components(meeting).select(F.col("node").alias("class"), F.col("component").alias("group"))
+    members = stored(open_lists.select("first", "n_shingles", "class").distinct().join(groups, "class"), "ngram-members")
+    blocks = members.groupBy("group").agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
-    pairs = classed.join(stored(open_lists, "ngram-open-lists"), "key").select("first", F.explode(near).alias("pick"))
-    return pairs.select(F.least("first", "pick.first").alias("src"), F.greatest("first", "pick.first").alias("dst")).distinct()
+    dealt = members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("first"), F.col("blocks")))
+    texts = dealt.join(docs.select(F.col("doc_id").alias("first"), "text"), "first").select("first", "class", "group", "block", "blocks", "text")
+    schema = "first long, class long, group long, block long, blocks long, shingles binary"
+    sets = stored(texts.mapInArrow(_set_reader, schema), "ngram-member-sets")
+    # Two blocks are compared with each other and within, so a block on its own is needed only if it is the only one.
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
+    met = sets.select("first", "class", "shingles", "group", "block", F.explode(others).alias("other"))
+    both = met.select("first", "class", "shingles", "group", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
+    return both.groupBy("group", "a", "b").applyInArrow(_scanner(similarity), "src long, dst long")
 
 
 def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -190,21 +219,20 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFram
     sets = (
         sketches.filter("n_shingles > 0 and doc_id is not null")
         .groupBy("low", "high", "n_shingles")
-        .agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"), F.first("bits").alias("bits"))
+        .agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
     )
     sets = stored(sets, "ngram-sets")
-    entries = sets.select(F.explode("keys").alias("key"), "first")
+    entries = sets.select(F.explode("keys").alias("key"), "first", "n_shingles")
     lists = entries.groupBy("key").agg(F.min("first").alias("src"), F.max("first").alias("last")).filter("src != last")
     entries = stored(entries.join(stored(lists.drop("last"), "ngram-lists"), "key"), "ngram-entries")
     pairs = entries.filter("src != first").select("src", F.col("first").alias("dst")).distinct()
     links = stored(linked_pairs(pairs, docs, similarity), "ngram-links")
-    pairs = _pairs_between_classes(entries, sets, connected_components(links), similarity)
-    links = links.union(stored(linked_pairs(pairs, docs, similarity), "ngram-links"))
-    classes = connected_components(links)
+    more = stored(links_between_classes(entries, docs, connected_components(links), similarity), "ngram-links")
+    classes = connected_components(links.union(more))
     firsts = sets.join(classes, F.col("first") == F.col("node"), "left").select(
         "low", "high", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
-    found = sketches.drop("keys", "bits").join(firsts, ["low", "high", "n_shingles"], "left")
+    found = sketches.drop("keys").join(firsts, ["low", "high", "n_shingles"], "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

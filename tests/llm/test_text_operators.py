@@ -158,6 +158,15 @@ def test_mixture_holds_over_many_chunks(spark, monkeypatch):
     assert all(abs(held[k, name] / 4096 - part) < 0.05 for k in range(until) for name, part in weights.items())
 
 
+def test_weights_leave_the_rest_of_a_window_to_other_sources(spark):
+    tokens = spark.createDataFrame([("books", 60), ("web", 30), ("code", 10), ("books", 0)], "name string, tokens long")
+    share = lambda weights: {r["name"]: round(r["share"], 6) for r in packing._shares(tokens, weights).collect()}
+    assert share(None) == {"books": 0.6, "web": 0.3, "code": 0.1}
+    assert share({"books": 0.2, "absent": 0.5}) == {"books": 0.2, "web": 0.6, "code": 0.2}
+    assert share({"books": 3, "web": 1}) == {"books": 0.75, "web": 0.25, "code": 0}
+    assert share({"books": 0.2, "web": 0.1, "code": 0.1}) == {"books": 0.5, "web": 0.25, "code": 0.25}
+
+
 def test_similar_documents_match_all_pairs(docs, nothing, rows):
     texts = {r[0]: r[1] for r in rows if r[0] is not None}
     sets, parent = {k: shingles_of(t) for k, t in texts.items()}, {k: k for k in texts}
@@ -174,6 +183,31 @@ def test_similar_documents_match_all_pairs(docs, nothing, rows):
     assert ngram_join.similar_documents(nothing).count() == 0
 
 
+@pytest.mark.parametrize("changed", [4, 5])
+def test_pages_of_one_template_match_all_pairs(spark, monkeypatch, changed):
+    """Pages that share most of their text, of which few pairs are similar enough to link."""
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCS", 100)
+    rng, template = random.Random(changed), prose(60, 200).split()
+    texts = []
+    for k in range(1500):
+        words = list(template)
+        for at in rng.sample(range(200), changed):
+            words[at] = f"own{k}x{at}"
+        texts.append(" ".join(words))
+    numbers = {}
+    sets = [np.unique([numbers.setdefault(x, len(numbers)) for x in shingles_of(text)]).astype(np.uint64) for text in texts]
+    sizes, shared = np.array([len(x) for x in sets]), ngram_join.shared_shingles(sets)
+    assert all(shared[a, b] == len({*sets[a].tolist()} & {*sets[b].tolist()}) for a, b in ((0, 1), (7, 1400), (800, 9)))
+    linked, label = 100 * shared >= 75 * (sizes[:, None] + sizes - shared), np.arange(len(texts))
+    linked |= np.eye(len(texts), dtype=bool)
+    for _ in range(100):
+        label = np.where(linked, label, len(label)).min(axis=1)
+    assert len({*label.tolist()}) < len(texts) and (changed == 4 or len({*label.tolist()}) > 1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.similar_documents(docs).collect()}
+    assert got == dict(enumerate(label.tolist()))
+
+
 @pytest.mark.parametrize("size", range(1, 13))
 def test_small_sets_always_share_a_key(size):
     rng = np.random.default_rng(size)
