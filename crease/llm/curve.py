@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.llm.common import free_name
 from crease.runtime import fresh_path
 from crease.sources.tables import read_table_file
 
@@ -80,32 +81,34 @@ def curve_place(docs: DataFrame, dimensions: list[str], bits: int = BITS) -> Col
 def write_curve(docs: DataFrame, path: str, dimensions: list[str], bits: int = BITS) -> None:
     """Store all columns of ``docs`` in curve order, rows of one cell by ``doc_id``.
 
-    ``_cell`` and ``_place`` are added: the cell, and the row's place among the written partitions.
+    A last column is added: the cell, and the row's place among the written partitions.
     """
-    order = ["_cell", "doc_id"]
-    laid = docs.withColumn("_cell", curve_place(docs, dimensions, bits)).repartitionByRange(*order).sortWithinPartitions(*order)
-    laid.withColumn("_place", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    own = free_name("curve", docs.columns)
+    laid = docs.withColumn(own, curve_place(docs, dimensions, bits)).repartitionByRange(own, "doc_id").sortWithinPartitions(own, "doc_id")
+    place = F.struct(F.col(own).alias("cell"), F.monotonically_increasing_id().alias("place"))
+    laid.withColumn(own, place).write.option("compression", "zstd").parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str, shards: int) -> DataFrame:
-    """Rows stored by ``write_curve`` with their ``shard`` and their ``slot`` in it; sizes differ by one at most."""
+    """Rows stored by ``write_curve`` with their ``shard`` and their ``slot`` in it; sizes differ by one at most.
+
+    If the rows have a column of one of these names, the new one gets underscores at its end.
+    """
     rows = spark.read.parquet(path)
-    part = F.shiftright("_place", 33)
-    starts, before = [], 0
+    *names, own = rows.columns
+    place = rows[own]["place"]
+    part = F.shiftright(place, 33)
+    starts, total = [], 0
     # One row for each task that wrote.
     for row in rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect():
-        starts.append((row["part"], before))
-        before += row["n"]
-    offsets = spark.createDataFrame(starts, "_part long, _before long")
-    at = F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1)
-    shard = F.floor(F.col("_at") * shards / max(before, 1)).cast("int")
-    first = F.ceil(F.col("shard") * before / F.lit(shards)).cast("long")
-    return (
-        rows.join(offsets, part == F.col("_part"))
-        .withColumn("_at", at)
-        .withColumn("shard", shard)
-        .withColumn("slot", F.col("_at") - first)
-        .drop("_part", "_before", "_at", "_place")
+        starts.append((row["part"], total))
+        total += row["n"]
+    before = spark.createDataFrame(starts, "part long, rows long")
+    at = before["rows"] + place.bitwiseAND((1 << 33) - 1)
+    shard = F.floor(at * shards / max(total, 1)).cast("int")
+    slot = at - F.ceil(shard * total / F.lit(shards)).cast("long")
+    return rows.join(before, part == before["part"]).select(
+        *[rows[name] for name in names], shard.alias(free_name("shard", names)), slot.alias(free_name("slot", names))
     )
 
 

@@ -4,10 +4,14 @@ Archives are written by Spark's text writer, which commits whole files and
 reaches any file system the cluster does. Its rows are runs of gzip members,
 and its line separator is the zero byte in which a member below 16 MB ends;
 files are therefore plain archives although they are named ``.txt``.
+
+The reader takes archives of any crawler: all record types, payload and block
+digests in hexadecimal or base 32, and records that state neither.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
@@ -25,6 +29,7 @@ _SEGMENT_BYTES = 1 << 22
 _SEGMENTS_PER_FILE = 8
 _READ_BYTES = 1 << 16
 _EMPTY_MEMBER = zlib.compressobj(6, zlib.DEFLATED, 31).flush()
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha384", "sha512")
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD_SCHEMA = (
@@ -86,7 +91,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
     Of rows with equal payloads of ``REVISIT_BYTES`` or more, the one with the
     smallest ``page_id`` is a response and the others revisit it. A null
-    ``html`` is an empty payload; a row with a null ``page_id`` is always a response.
+    ``html`` is an empty payload; a row with a null ``page_id`` is always a
+    response. Rows that repeat a ``page_id`` become records with the same id.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     payloads = pages.filter((F.octet_length("html") >= REVISIT_BYTES) & F.col("page_id").isNotNull()).select(
@@ -95,8 +101,10 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     payloads = stored(payloads, "warc-payloads")
     firsts = payloads.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     firsts = stored(firsts.filter("refers_to != last").drop("last"), "warc-firsts")
-    revisits = payloads.join(firsts, "digest").filter("page_id != refers_to").select("page_id", "refers_to").distinct()
-    members = pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to").mapInArrow(
+    revisits = payloads.join(firsts, "digest").filter("page_id != refers_to").distinct().withColumnRenamed("page_id", "page")
+    # A page_id may repeat with another payload, which is no revisit.
+    same = (F.col("page_id") == F.col("page")) & (F.sha2("html", 256) == F.col("digest"))
+    members = pages.join(revisits, same, "left").select("page_id", "url", "html", "refers_to").mapInArrow(
         _archiver(date), "members binary"
     )
     members.select(F.col("members").cast("string")).write.option("lineSep", "\0").option(
@@ -104,6 +112,41 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     ).text(path)
 
 
+def _fields(lines: list[bytes]) -> dict[str, str]:
+    """Header fields by their names in lower case; a line that starts with white space goes on with the one before."""
+    found, name = {}, ""
+    for line in lines:
+        text = line.decode(errors="replace")
+        if name and text[:1] in (" ", "\t"):
+            found[name] += " " + text.strip()
+        else:
+            name, _, value = text.partition(":")
+            name = name.strip().lower()
+            found[name] = value.strip()
+    return found
+
+
+def _digest(stated: str | None) -> tuple[str, str] | None:
+    """The algorithm and the lower-case hexadecimal digits of a digest field, which may be in base 32."""
+    algorithm, _, value = (stated or "").partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if not value:
+        return None
+    if algorithm in _ALGORITHMS and len(value) != 2 * hashlib.new(algorithm).digest_size:
+        try:
+            value = base64.b32decode(value.upper() + "=" * (-len(value) % 8)).hex()
+        except ValueError:  # neither form: it stays as it is and agrees with nothing
+            pass
+    return algorithm, value.lower()
+
+
+def _agrees(digest: tuple[str, str] | None, data: bytes | None) -> bool | None:
+    """Whether ``data`` has the digest; null if there is none, or none that can be computed."""
+    if digest is None or data is None or digest[0] not in _ALGORITHMS:
+        return None
+    return hashlib.new(digest[0], data).hexdigest() == digest[1]
+
+
 class _Archive:
     """Reads gzip members one after another, inflating no more than is asked for."""
 
@@ -144,35 +187,46 @@ class _Archive:
         return block
 
     def fields(self) -> dict[str, str]:
-        found = {}
+        lines = []
         while line := self.line():
-            name, _, value = line.decode().partition(":")
-            found[name.lower()] = value.strip()
-        return found
+            lines.append(line)
+        return _fields(lines)
 
 
 def read_records(data: memoryview) -> Iterator[dict]:
-    """The records of one archive in order, each payload checked against its digest."""
+    """The records of one archive in order, checked against the digests that they state.
+
+    The payload of an HTTP message is what follows its header; that of any
+    other record is the whole block. ``payload_digest`` is the stated digest as
+    ``algorithm:hex``. ``digest_ok`` is false if the payload or the block has
+    another digest than stated, and null if nothing could be compared.
+    """
     archive = _Archive(data)
     while (version := archive.line()) is not None:
         if not version.startswith(b"WARC/"):
             raise ValueError("a record does not start with its version")
         fields = archive.fields()
-        head, _, payload = archive.take(int(fields["content-length"])).partition(b"\r\n\r\n")
+        block = archive.take(int(fields["content-length"]))
         if archive.take(4) != b"\r\n\r\n":
             raise ValueError("a record is longer than its Content-Length")
-        http = dict(x.lower().split(b": ", 1) for x in head.split(b"\r\n")[1:])
-        digest = fields["warc-payload-digest"].removeprefix("sha256:")
-        revisit = fields["warc-type"] == "revisit"
+        head, payload = b"", block
+        if fields.get("content-type", "").lower().startswith("application/http"):
+            head, _, payload = block.partition(b"\r\n\r\n")
+        size = len(payload)
+        if fields["warc-type"] == "revisit":
+            stated = _fields(head.split(b"\r\n")[1:]).get("content-length", "")
+            payload, size = None, int(stated) if stated.isdecimal() else None
+        digest = _digest(fields.get("warc-payload-digest"))
+        checks = [_agrees(digest, payload), _agrees(_digest(fields.get("warc-block-digest")), block)]
         yield {
-            "record_id": fields["warc-record-id"],
+            "record_id": fields.get("warc-record-id"),
             "record_type": fields["warc-type"],
             "target_uri": fields.get("warc-target-uri"),
             "refers_to": fields.get("warc-refers-to"),
-            "payload": None if revisit else payload,
-            "payload_bytes": int(http[b"content-length"]),
-            "payload_digest": digest,
-            "digest_ok": None if revisit else hashlib.sha256(payload).hexdigest() == digest,
+            "payload": payload,
+            "payload_bytes": size,
+            "payload_digest": digest and ":".join(digest),
+            "digest_ok": None if checks == [None, None] else False not in checks,
         }
 
 
@@ -185,7 +239,7 @@ def _reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, size = [], 0
             for row in read_records(memoryview(content.as_buffer())):
                 rows.append(row)
-                size += row["payload_bytes"]
+                size += len(row["payload"] or b"")
                 if size >= _SEGMENT_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
@@ -194,16 +248,21 @@ def _reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each record of the archives below ``path``; revisits have no payload of their own."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select("content").mapInArrow(_reader, RECORD_SCHEMA)
+    """One row for each record of the archives in ``path``; revisits have no payload of their own.
+
+    A task reads one archive at a time, which must be smaller than 2 GB.
+    """
+    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(_reader, RECORD_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each of the ``pages`` as its record in the archives tells it."""
+    """Each of the ``pages`` as its record in the archives tells it; a payload that does not match its digest is an error."""
     path = fresh_path(spark, "warc")
     write_archives(read_table_file(spark, tables_dir, "pages"), path)
     page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    damaged = F.raise_error(F.concat(F.lit("wrong payload in record "), "record_id")).cast("string")
+    digest = F.when(F.coalesce("digest_ok", F.lit(True)), F.substring_index("payload_digest", ":", -1)).otherwise(damaged)
     return read_archives(spark, path).select(
-        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+        page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type",
+        page("refers_to").alias("refers_to"),
     )
