@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.common import span_hashes, stored
+from crease.llm.lines import without_lines
 from crease.sources.tables import read_table_file
 
 BLOCK_WORDS = 50
@@ -139,19 +140,10 @@ def without_repeated_passages(docs: DataFrame, block_words: int = BLOCK_WORDS) -
     The document with the smaller ``doc_id`` keeps a passage. A document whose
     lines are all deleted has an empty text. Null texts and rows with a null
     ``doc_id`` stay as they are; rows that repeat a ``doc_id`` count as one document.
+    All columns are kept; if one is called ``removed_lines``, the new one gets
+    underscores at its end.
     """
-    removed = repeated_runs(docs, block_words).groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))).alias("_removed")
-    )
-    kept = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_removed", k))
-    same = (docs["doc_id"] == F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_version"))
-    joined = docs.join(removed, same, "left").withColumn(
-        "_kept", F.when(F.col("_removed").isNotNull() & F.col("text").isNotNull(), kept)
-    )
-    text = F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))
-    gone = F.coalesce(F.size(F.split("text", "\n")) - F.size("_kept"), F.lit(0))
-    columns = [text.alias(c) if c == "text" else docs[c] for c in docs.columns]
-    return joined.select(*columns, F.when(F.col("_kept").isNull(), 0).otherwise(gone).alias("removed_lines"))
+    return without_lines(docs, repeated_runs(docs, block_words))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,12 +9,11 @@ was crawled often does not turn its own lines into template.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.common import stored
+from crease.llm.common import let, stored
+from crease.llm.lines import without_lines
 from crease.sources.tables import read_table_file
 
 MIN_WORDS = 50
@@ -27,11 +26,6 @@ MIN_REMAINING = 0.3
 _PLACES = 1 << 26
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once per row, however often ``use`` names it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _repeated_words(triples: Column) -> Column:
     """Words that lie in a run of three that occurs twice or more; ``triples`` has the hashes of the runs.
 
@@ -47,7 +41,7 @@ def _repeated_words(triples: Column) -> Column:
     )
     # Runs that overlap share words: each adds those after the end of the last one.
     return F.aggregate(
-        F.sort_array(F.transform(_let(placed, again), place)),
+        F.sort_array(F.transform(let(placed, again), place)),
         F.struct(F.lit(0).alias("words"), F.lit(-3).alias("last")),
         lambda seen, at: F.struct((seen["words"] + F.least(F.lit(3), at - seen["last"])).alias("words"), at.alias("last")),
         lambda seen: seen["words"],
@@ -63,22 +57,27 @@ def _word_measures(words: Column) -> Column:
     return F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        _let(triples, repeated).cast("long").alias("n_repeat_words"),
+        let(triples, repeated).cast("long").alias("n_repeat_words"),
     )
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Counts over the words and the lines of each whole text, and its distinct normalised lines."""
+    """Counts over the words and the lines of each whole text, and its lines by the hash of their normal form.
+
+    Lines without words have no hash.
+    """
     text = F.coalesce("text", F.lit(""))
     lines = lambda of: F.filter(F.split(of, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    normal = F.lower(F.regexp_replace(text, r"[0-9]+", "0"))
-    hashed = lambda line: F.struct(F.xxhash64(F.trim(line)).alias("line"), F.length(line).alias("chars"))
+    normal = lambda line: F.trim(F.lower(F.regexp_replace(line, r"[0-9]+", "0")))
+    hashed = lambda line: F.struct(
+        F.when(line.rlike(r"[^ \t-\r]"), F.xxhash64(normal(line))).alias("line"), F.length(line).alias("chars")
+    )
     return docs.select(
         F.col("doc_id").cast("long"), "source", F.xxhash64("text").alias("text_hash"), F.length(text).alias("chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        _let(F.array_remove(F.split(text, r"[ \t-\r]+"), ""), _word_measures).alias("by_word"),
-        _let(lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        F.transform(F.array_distinct(lines(normal)), hashed).alias("lines"),
+        let(F.array_remove(F.split(text, r"[ \t-\r]+"), ""), _word_measures).alias("by_word"),
+        let(lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        F.transform(F.split(text, "\n"), hashed).alias("lines"),
     )
 
 
@@ -86,33 +85,49 @@ def template_lines(measured: DataFrame) -> DataFrame:
     """``(source, line)`` of lines in more than ``LINE_TEXTS`` texts and ``LINE_SHARE`` of all texts of the source."""
     texts = measured.groupBy("source").agg(F.countDistinct("text_hash").alias("texts"))
     lines = measured.select("source", "text_hash", F.explode("lines.line").alias("line"))
-    counted = lines.distinct().groupBy("source", "line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > LINE_TEXTS)
+    counted = lines.filter("line is not null").distinct().groupBy("source", "line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > LINE_TEXTS)
     limit = F.greatest(F.lit(LINE_TEXTS), F.col("texts") * LINE_SHARE)
     return counted.join(texts.withColumnRenamed("source", "host"), F.col("source").eqNullSafe(F.col("host"))).filter(
         F.col("n") > limit
     ).select("source", "line")
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    return stored(text_measures(docs).withColumn("row", F.monotonically_increasing_id()), "line-quality")
+
+
+def _template_places(measured: DataFrame) -> DataFrame:
+    """``(row, doc_id, text_hash, place, chars)`` of every template line in every document."""
+    template = stored(template_lines(measured), "template-lines").withColumnsRenamed({"source": "host", "line": "template"})
+    lines = measured.select("row", "doc_id", "text_hash", "source", F.posexplode("lines").alias("place", "x"))
+    found = lines.join(template, F.col("source").eqNullSafe(F.col("host")) & (F.col("x.line") == F.col("template")))
+    return found.select("row", "doc_id", "text_hash", "place", "x.chars")
+
+
+def without_template_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` without the lines that many texts of their ``source`` share, and the number deleted as ``removed_lines``.
+
+    Null texts stay null. All columns are kept, as ``without_lines`` says.
+    """
+    places = _template_places(_measured(docs))
+    runs = places.select("doc_id", F.col("text_hash").alias("version"), F.col("place").alias("start"), (F.col("place") + 1).alias("end"))
+    return without_lines(docs, runs)
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """One row for each of ``docs``: its measures, ``template_chars``, ``base_failed`` and ``kept``.
 
-    A null or empty text has no words and fails. Documents with a null source
-    are a host of their own.
+    Every occurrence of a template line counts towards ``template_chars``, so
+    the verdict is on what ``without_template_lines`` leaves. A null or empty
+    text has no words and fails. Documents with a null source are a host of
+    their own.
     """
-    measured = stored(text_measures(docs), "line-quality").select("*", "by_word.*").drop("by_word")
-    template = stored(template_lines(measured), "template-lines").withColumnsRenamed({"source": "host", "line": "template"})
-    lines = measured.select("doc_id", "text_hash", "source", F.explode("lines").alias("x"))
-    found = lines.join(template, F.col("source").eqNullSafe(F.col("host")) & (F.col("x.line") == F.col("template")))
-    found = (
-        found.groupBy("doc_id", "text_hash", F.col("x.line").alias("line")).agg(F.max("x.chars").alias("chars"))
-        .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(F.sum("chars").alias("template_chars"))
-    )
+    measured = _measured(docs)
+    found = _template_places(measured).groupBy(F.col("row").alias("of")).agg(F.sum("chars").alias("template_chars"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     template_chars = F.coalesce("template_chars", F.lit(0))
     enough = F.col("chars") - template_chars >= MIN_REMAINING * F.col("chars")
-    return measured.join(
-        found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")), "left"
-    ).select(
+    return measured.select("*", "by_word.*").join(found, F.col("row") == F.col("of"), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & enough).alias("kept"), template_chars.alias("template_chars"),
     )

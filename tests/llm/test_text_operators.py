@@ -1,15 +1,20 @@
 """Text operators against brute-force versions, exact round trips and held-out accuracy, on rows made up here."""
 
+import base64
+import gzip
+import hashlib
 import os
 import random
 import re
 import tempfile
+import time
 import zlib
 from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -280,6 +285,22 @@ def test_deleted_lines_are_those_of_all_common_runs(spark):
     assert want != texts and kept_texts(spark, texts, block_words=9) == want
 
 
+def test_long_texts_lose_lines_in_linear_time(spark):
+    passage, lines = prose(90, 60), "\n".join(f"{k} {k + 1} x" for k in range(100_000))
+    texts = ["\n" * 100_000 + passage, "\n" * 100_000 + passage + "\nrest", lines, f"first\n{lines}\nlast"]
+    started = time.monotonic()
+    assert kept_texts(spark, texts) == [texts[0], "rest", lines, "first\nlast"]
+    assert time.monotonic() - started < 60
+
+
+def test_deleting_lines_keeps_columns_of_any_name(spark):
+    names = ["doc_id", "text", "_doc", "version", "removed_lines", "left", "end", "c0"]
+    rows = [(k, f"{prose(91, 60)}\n{k}", "a", "b", "c", "d", "e", "f") for k in range(2)]
+    got = line_dedup.without_repeated_passages(spark.createDataFrame(rows, names)).orderBy("doc_id")
+    assert got.columns == [*names, "removed_lines_"]
+    assert [tuple(r) for r in got.collect()] == [(*rows[0], 0), (1, "1", *rows[1][2:], 1)]
+
+
 def test_alignment_keeps_the_order_of_both():
     rng = random.Random(4)
     for _ in range(500):
@@ -317,6 +338,37 @@ def test_template_pages_are_rejected(spark):
     assert not any(got[k] for k in range(40)) and all(kept for k, kept in got.items() if k >= 50)
 
 
+def test_verdicts_follow_from_the_text_without_template_lines(spark):
+    rng = random.Random(6)
+    menu = [f"{prose(400 + k, 9)} {k}" for k in range(40)]
+    pages = []
+    for k in range(150):
+        own = [prose(1000 + 20 * k + j, 12) for j in range(rng.randint(3, 6))]
+        lines = own + rng.choices(menu, k=rng.randrange(40)) + [""]
+        rng.shuffle(lines)
+        pages.append((k, "\n".join(lines), rng.choice(["a", None]), "x"))
+    pages += [pages[0], (None, pages[1][1], "a", "x"), (900, None, "a", "x"), (901, "", None, "x")]
+    texts, hosts = defaultdict(lambda: defaultdict(set)), defaultdict(set)
+    normal = lambda line: re.sub("[0-9]+", "0", line).lower().strip(" ")
+    for _, text, host, _ in pages:
+        hosts[host].add(text)
+        for line in (text or "").split("\n"):
+            texts[host][normal(line)].add(text)
+    limit = {host: max(line_quality.LINE_TEXTS, line_quality.LINE_SHARE * len(found)) for host, found in hosts.items()}
+    common = lambda line, host: bool(words_of(line)) and len(texts[host][normal(line)]) > limit[host]
+    clean = [text and "\n".join(x for x in text.split("\n") if not common(x, host)) for _, text, host, _ in pages]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string, version string").repartition(3)
+    got = line_quality.without_template_lines(docs).collect()
+    key = lambda pair: (pair[0] is None, pair[0] or 0, pair[1] or "")
+    assert sorted(((r["doc_id"], r["text"]) for r in got), key=key) == sorted(zip((p[0] for p in pages), clean), key=key)
+    shares = {p[0]: sum(len(x) for x in (p[1] or "").split("\n") if not common(x, p[2])) + (p[1] or "").count("\n") for p in pages}
+    verdicts = line_quality.judge(docs).collect()
+    assert len(verdicts) == len(pages) and {r["kept"] for r in verdicts if not r["base_failed"]} == {True, False}
+    for r in verdicts:
+        text = next(p[1] for p in pages if p[0] == r["doc_id"]) or ""
+        assert r["kept"] == (not r["base_failed"] and shares[r["doc_id"]] >= line_quality.MIN_REMAINING * len(text))
+
+
 def test_licences_whatever_their_holder(spark, nothing):
     mit = KNOWN_TEXTS[0][1]
     texts = [
@@ -361,7 +413,7 @@ def test_hilbert_curve_visits_neighbours():
 def test_shards_are_even_and_hold_every_row(spark, docs, nothing, rows):
     for table, n in ((docs, len(rows)), (nothing, 0)):
         path = tempfile.mkdtemp() + "/curve"
-        curve.write_curve(table.drop("_cell"), path, ["source", "lang", "doc_id"])
+        curve.write_curve(table, path, ["source", "lang", "doc_id"])
         got = curve.read_shards(spark, path, 4).collect()
         slots = defaultdict(list)
         for r in got:
@@ -370,6 +422,36 @@ def test_shards_are_even_and_hold_every_row(spark, docs, nothing, rows):
         assert not n or max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_shards_keep_columns_of_their_own_names(spark):
+    names = ["doc_id", "shard", "slot", "curve", "_cell", "text"]
+    rows = [(k, f"a{k}", f"b{k}", f"c{k}", f"d{k}", "t") for k in range(9)]
+    path = tempfile.mkdtemp() + "/curve"
+    curve.write_curve(spark.createDataFrame(rows, names), path, ["shard", "curve"])
+    got = curve.read_shards(spark, path, 3)
+    assert got.columns == [*names, "shard_", "slot_"]
+    assert sorted(tuple(r)[:6] for r in got.collect()) == rows
+
+
+def test_a_filter_on_any_dimension_skips_files(spark):
+    rng = random.Random(8)
+    rows = [(k, rng.randrange(1000), rng.randrange(1000)) for k in range(20_000)]
+    path = tempfile.mkdtemp() + "/curve"
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before, partitions = spark.conf.get(coalesce), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(coalesce, "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        curve.write_curve(spark.createDataFrame(rows, "doc_id long, x long, y long"), path, ["x", "y"])
+    finally:
+        spark.conf.set(coalesce, before)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    files = [pq.ParquetFile(p).metadata.row_group(0) for p in Path(path).glob("*.parquet")]
+    assert len(files) > 50
+    for column in (1, 2):
+        ranges = [(f.column(column).statistics.min, f.column(column).statistics.max) for f in files]
+        assert sum(low <= 500 <= high for low, high in ranges) < len(files) / 3
+
+
 def test_archives_round_trip(spark):
     same = "<p>" + "same " * 40
     pages = [(k, f"http://a.example/{k}", same) for k in (7, 5, 6)] + [(1, None, None), (2, "x y", "tiny"), (3, "u", "tiny"), (None, "n", same), (4, "u", "é" * 300)]
@@ -392,6 +474,45 @@ def test_archive_reader_reports_damage():
         list(warc.read_records(memoryview(member[:-20])))
 
 
+def test_a_repeated_page_with_another_text_is_no_revisit(spark):
+    same, other = "<p>" + "same " * 40, "<p>" + "other " * 40
+    pages = [(1, "u", same), (2, "u", same), (2, "u", other), (2, "u", same)]
+    path = tempfile.mkdtemp() + "/warc"
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    got = sorted((r["record_type"], bytes(r["payload"] or b"").decode()) for r in warc.read_archives(spark, path).collect())
+    assert got == [("response", other), ("response", same), ("revisit", ""), ("revisit", "")]
+    path = tempfile.mkdtemp() + "/warc"
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert warc.read_archives(spark, path).count() == 0
+
+
+def test_archives_of_other_crawlers():
+    # Records made up for this test, as crawlers write them.
+    def member(kind, block, *fields):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{kind}>", *fields, f"Content-Length: {len(block)}"]
+        return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    http = "Content-Type: application/http; msgtype=response"
+    base32 = lambda data: base64.b32encode(hashlib.sha1(data).digest()).decode()
+    message = b"HTTP/1.1 200 OK\r\nServer:x\r\nodd line\r\n\r\nbody"
+    archive = b"".join([
+        member("warcinfo", b"software: x\r\n", "Content-Type: application/warc-fields"),
+        member("request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n", "Content-Type: application/http;msgtype=request"),
+        member("response", message, http, f"WARC-Payload-Digest: sha1:{base32(b'body')}", "WARC-Target-URI: http://a.example/\r\n  page"),
+        member("response", message, http),
+        member("response", message, http, f"WARC-Payload-Digest: sha1:{base32(b'other')}"),
+        member("response", message, http, f"WARC-Block-Digest: sha1:{base32(message)}", "WARC-Payload-Digest: unknown:1"),
+        member("metadata", b"fetchTimeMs: 5", "Content-Type: application/warc-fields"),
+        member("revisit", b"HTTP/1.1 200 OK\r\n\r\n", http, "WARC-Refers-To: <urn:response>"),
+        member("revisit", b""),
+    ])
+    got = list(warc.read_records(memoryview(archive)))
+    assert [r["payload"] for r in got] == [b"software: x\r\n", b"", b"body", b"body", b"body", b"body", b"fetchTimeMs: 5", None, None]
+    assert [r["digest_ok"] for r in got] == [None, None, True, None, False, True, None, None, None]
+    assert got[2]["payload_digest"] == f"sha1:{hashlib.sha1(b'body').hexdigest()}" and got[2]["target_uri"] == "http://a.example/ page"
+    assert [r["payload_bytes"] for r in got[-2:]] == [None, None]
+
+
 def test_languages_of_held_out_documents(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     model = language_id.train(docs.filter(~language_id.held_out()))
