@@ -68,16 +68,17 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = lambda of: F.filter(F.split(of, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    normal = lambda line: F.trim(F.lower(F.regexp_replace(line, r"[0-9]+", "0")))
-    hashed = lambda line: F.struct(
-        F.when(line.rlike(r"[^ \t-\r]"), F.xxhash64(normal(line))).alias("line"), F.length(line).alias("chars")
-    )
+    normal = F.lower(F.regexp_replace(text, r"[0-9]+", "0"))
+    # The lines of the normal form lie at the same places as those of the text.
+    hashed = lambda sizes: F.transform(F.split(normal, "\n"), lambda line, k: F.struct(
+        F.when(line.rlike(r"[^ \t-\r]"), F.xxhash64(F.trim(line))).alias("line"), F.get(sizes, k).alias("chars")
+    ))
     return docs.select(
         F.col("doc_id").cast("long"), "source", F.xxhash64("text").alias("text_hash"), F.length(text).alias("chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         let(F.array_remove(F.split(text, r"[ \t-\r]+"), ""), _word_measures).alias("by_word"),
         let(lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        F.transform(F.split(text, "\n"), hashed).alias("lines"),
+        let(F.transform(F.split(text, "\n"), F.length), hashed).alias("lines"),
     )
 
 
