@@ -395,10 +395,10 @@ def batter_match_runs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ball_csv_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed and de-duplicated CSV balls, with bad lines written to a quarantine."""
-    typed_path, bad_path = fresh_path(spark, "balls_typed"), fresh_path(spark, "balls_quarantine")
-    pipelines.ingest_ball_lines(spark, _lines(spark, tables_dir), typed_path, bad_path)
-    return spark.read.parquet(typed_path).select(*balls_csv.TYPED_COLUMNS)
+    """Typed and de-duplicated CSV balls, stored in one folder with the quarantined bad lines and the counts of lines."""
+    path = fresh_path(spark, "balls")
+    pipelines.ingest_ball_lines(spark, _lines(spark, tables_dir), f"{path}/typed", f"{path}/quarantine", f"{path}/report")
+    return spark.read.parquet(f"{path}/typed").select(*balls_csv.TYPED_COLUMNS)
 
 
 def team_balanced_layout(spark: SparkSession, tables_dir: str, parts: int = 20) -> DataFrame:

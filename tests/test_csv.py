@@ -61,9 +61,10 @@ def test_typed_lines_against_plain_python(spark, odd):
 
 def test_quarantine_and_counts(spark, odd, tmp_dir):
     lines = spark.read.parquet(f"{odd}/ball_rows.parquet")
-    counts = pipelines.ingest_ball_lines(spark, lines, f"{tmp_dir}/typed", f"{tmp_dir}/bad")
+    counts = pipelines.ingest_ball_lines(spark, lines, f"{tmp_dir}/typed", f"{tmp_dir}/bad", f"{tmp_dir}/report")
     typed = spark.read.parquet(f"{tmp_dir}/typed")
     bad = spark.read.parquet(f"{tmp_dir}/bad")
+    assert spark.read.json(f"{tmp_dir}/report").first().asDict() == counts
     assert counts["read"] == lines.count()
     assert counts["bad"] == bad.count()
     assert counts["read"] - counts["bad"] - counts["repeated"] == typed.count()
