@@ -127,8 +127,9 @@ def _checker(similarity: int):
 
 
 def linked_pairs(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """The pairs ``(src, dst)`` whose whole texts are similar enough."""
-    texts = docs.select("doc_id", "text")
+    """The pairs ``(src, dst)`` whose whole texts are similar enough; only texts that a pair names are joined."""
+    named = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    texts = stored(docs.select("doc_id", "text").join(named, "doc_id", "left_semi"), "ngram-texts")
     a = texts.select(F.col("doc_id").alias("src"), F.col("text").alias("src_text"))
     b = texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("dst_text"))
     return pairs.join(b, "dst").join(a, "src").select("src", "dst", "src_text", "dst_text").mapInArrow(
@@ -223,9 +224,14 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFram
     )
     sets = stored(sets, "ngram-sets")
     entries = sets.select(F.explode("keys").alias("key"), "first", "n_shingles")
-    lists = entries.groupBy("key").agg(F.min("first").alias("src"), F.max("first").alias("last")).filter("src != last")
-    entries = stored(entries.join(stored(lists.drop("last"), "ngram-lists"), "key"), "ngram-entries")
-    pairs = entries.filter("src != first").select("src", F.col("first").alias("dst")).distinct()
+    least = F.min(F.struct("first", "n_shingles"))
+    lists = entries.groupBy("key").agg(least.alias("least"), F.max("first").alias("last")).filter("least.first != last")
+    lists = lists.select("key", F.col("least.first").alias("src"), F.col("least.n_shingles").alias("src_shingles"))
+    entries = stored(entries.join(stored(lists, "ngram-lists"), "key"), "ngram-entries")
+    # Sets whose sizes differ too much cannot be similar enough, whatever they share.
+    near_size = 100 * F.least("n_shingles", "src_shingles") >= similarity * F.greatest("n_shingles", "src_shingles")
+    pairs = entries.filter((F.col("src") != F.col("first")) & near_size).select("src", F.col("first").alias("dst")).distinct()
+    pairs = stored(pairs, "ngram-pairs")
     links = stored(linked_pairs(pairs, docs, similarity), "ngram-links")
     more = stored(links_between_classes(entries, docs, connected_components(links), similarity), "ngram-links")
     classes = connected_components(links.union(more))
