@@ -128,7 +128,8 @@ def _checker(similarity: int):
 
 def linked_pairs(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The pairs ``(src, dst)`` whose whole texts are similar enough; only texts that a pair names are joined."""
-    named = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    # Stored first, so that Spark knows its size and can spare the shuffle of all texts while it is small.
+    named = stored(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), "ngram-named")
     texts = stored(docs.select("doc_id", "text").join(named, "doc_id", "left_semi"), "ngram-texts")
     a = texts.select(F.col("doc_id").alias("src"), F.col("text").alias("src_text"))
     b = texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("dst_text"))
@@ -198,6 +199,7 @@ def links_between_classes(entries: DataFrame, docs: DataFrame, classes: DataFram
         F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
     dealt = members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("first"), F.col("blocks")))
+    dealt = stored(dealt.select("first", "class", "group", "block", "blocks"), "ngram-dealt")
     texts = dealt.join(docs.select(F.col("doc_id").alias("first"), "text"), "first").select("first", "class", "group", "block", "blocks", "text")
     schema = "first long, class long, group long, block long, blocks long, shingles binary"
     sets = stored(texts.mapInArrow(_set_reader, schema), "ngram-member-sets")
