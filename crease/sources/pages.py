@@ -155,9 +155,20 @@ def parse_table(html: str | None, index: int = 2) -> tuple[bool, list[str], list
     return True, headers, [dict(zip(headers, cells)) for cells in p.rows[1:] if cells]
 
 
+#: Page text whose rows are held at a time. As Python objects, extracted rows take several times the room of their page.
+_HELD_CHARS = 1 << 21
+
+
+def _few_pages(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """``pdf`` in runs of pages with about ``_HELD_CHARS`` of text each."""
+    before = pdf["html"].str.len().fillna(0).astype("int64").cumsum().shift(fill_value=0)
+    for _, pages in pdf.groupby(before // _HELD_CHARS):
+        yield pages
+
+
 def _extract(index: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in (pages for batch in batches for pages in _few_pages(batch)):
             has, heads, rows = [], [], []
             for html in pdf["html"]:
                 found, h, body = parse_table(html, index)
@@ -166,9 +177,9 @@ def _extract(index: int):
                 rows.append([{"row_no": i + 1, "cells": r} for i, r in enumerate(body)])
             yield pd.DataFrame(
                 {
-                    "url": pdf["url"],
-                    "fetched_at": pdf["fetched_at"],
-                    "status": pdf["status"],
+                    "url": pdf["url"].array,
+                    "fetched_at": pdf["fetched_at"].array,
+                    "status": pdf["status"].array,
                     "has_table": has,
                     "headers": heads,
                     "rows": rows,

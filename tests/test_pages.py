@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from crease.plans import careers
+from crease.sources import pages
 from crease.sources.pages import page_manifest, parse_table
 
 HEAD = "".join(f"<th>{h}</th>" for h in ["Player", "Span", "Mat", "Inns", "NO", "Runs", "HS", "Ave", "100", "50", "0", ""])
@@ -83,3 +85,12 @@ def test_manifest_grid(spark):
     assert first.url == (
         "https://stats.example.org/engine/stats/index.html?class=1;size=200;page=1;template=results;type=batting"
     )
+
+
+def test_rows_of_few_pages_are_held_at_a_time():
+    long = page(ROWS) + " " * (pages._HELD_CHARS // 4)
+    html = [long] * 10 + [None, "", long]
+    batch = pd.DataFrame({"url": [str(k) for k in range(13)], "fetched_at": dt.datetime(2024, 1, 1), "status": 200, "html": html})
+    found = list(pages._extract(2)(iter([batch])))
+    assert max(map(len, found)) <= 6 and [x for part in found for x in part["url"]] == list(batch["url"])
+    assert [len(x) for part in found for x in part["rows"]] == [5] * 10 + [0, 0, 5]
