@@ -1,7 +1,7 @@
 """Match grain and ball grain built from parsed documents.
 
 The current document of a match is chosen with one window over the match
-key, which hash-partitions the documents by ``match_id``. The header and the
+key, over documents hash-partitioned by ``match_id``. The header and the
 deliveries are then computed from that same row (the header is a projection
 of ``info``; the deliveries are one generator over ``innings``), so the two
 stay co-partitioned and silver needs no join shuffle or header broadcast.
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.scalar import earliest_iso_date, iso_date, sorted_distinct
 from crease.operators.nested import flatten
+from crease.sources.documents import BRANCHES, landed_documents, parse_chosen
 
 EXTRA_KINDS = ("byes", "legbyes", "noballs", "penalty", "wides")
 EXTRA_COLUMNS = tuple(f"extras_{k}" for k in EXTRA_KINDS)
@@ -71,6 +72,10 @@ WICKET_ROW_COLUMNS = (
 )
 
 
+#: Documents whose balls one task holds.
+DOCUMENTS_PER_TASK = 256
+
+
 def current_documents(bronze: DataFrame) -> DataFrame:
     """The current document of every match key.
 
@@ -80,19 +85,31 @@ def current_documents(bronze: DataFrame) -> DataFrame:
     Validity is the first ranking key rather than a filter before the
     window: a filter would be pushed down to the scan and evaluate the JSON
     parse a second time, while the ranking uses the parse already projected.
-    The top-1 per key is also computed per task before the shuffle, so only
-    one document per key and task crosses the network.
+    Documents are dealt by match before they are sorted, a bounded number to a
+    task. The balls of a match take many times the room of its compressed
+    document, so partitions sized by what was shuffled would be too large.
     """
     order = Window.partitionBy("match_id").orderBy(
         F.col("is_valid").desc(), F.col("modified").desc(), F.col("path").desc()
     )
+    tasks = -(-bronze.count() // DOCUMENTS_PER_TASK)
+    dealt = bronze.repartition(tasks, "match_id") if tasks > 1 else bronze.repartition("match_id")
     return (
-        bronze.withColumn("_rank", F.row_number().over(order))
+        dealt.withColumn("_rank", F.row_number().over(order))
         .filter((F.col("_rank") == 1) & F.col("is_valid"))
         .drop("_rank")
     )
 
 
+def current_of_files(files: DataFrame, branches: tuple[str, ...] = BRANCHES) -> DataFrame:
+    """The current document of every match key among landed files, parsed.
+
+    Only chosen texts are parsed: a parsed document takes several times the
+    room of its text, which sorting would need for all documents of a task.
+    """
+    return parse_chosen(current_documents(landed_documents(files)), branches)
+
+
 def header_values(info: Column | None = None) -> dict[str, Column]:
     """Match-header values computed from one document's ``info`` struct."""
     info = F.col("info") if info is None else info

@@ -94,7 +94,7 @@ def daily_arrivals(spark: SparkSession, state_root: str) -> DataFrame:
 
 def _season_contributions(files: DataFrame) -> DataFrame:
     """Per match (its newest document in this batch) and batting team: season and runs."""
-    current = matches.current_documents(bronze_documents(files))
+    current = matches.current_of_files(files)
     balls = matches.silver_rows(current)
     versions = current.select("match_id", F.col("modified").alias("doc_modified"), F.col("path").alias("doc_path"))
     per_team = (

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from crease import jobs
+from crease.plans import matches
 
 
 def plan_of(df) -> str:
@@ -65,3 +66,20 @@ def test_seasons_have_few_files(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", shuffles)
     assert files == 1
+
+
+def operators(plan: str) -> list[str]:
+    """The operators that a formatted plan describes, scans first."""
+    return re.findall(r"^\(\d+\) (\w+)", plan, re.M)
+
+
+def test_documents_are_dealt_before_they_are_sorted(spark, odd):
+    for name in ("batter_innings", "partnerships", "highest_innings", "batter_career"):
+        found = operators(plan_of(getattr(jobs, name)(spark, odd)))
+        assert found.index("Exchange") < found.index("Sort"), (name, found)
+
+
+def test_a_task_holds_a_bounded_number_of_documents(spark, odd, monkeypatch):
+    monkeypatch.setattr(matches, "DOCUMENTS_PER_TASK", 2)
+    files = spark.read.parquet(f"{odd}/match_files.parquet")
+    assert matches.current_of_files(files).rdd.getNumPartitions() == -(-files.count() // 2)
