@@ -2,14 +2,14 @@
 
 Lines arrive as strings exactly as a CSV reader returns them. Duplicate
 lines (files loaded twice, repeated single lines) are removed by a
-de-duplicating aggregate over every column, whose map-side partial step
-collapses copies inside each task before anything is shuffled, so even a
-file loaded many times costs one row per task; the surviving lines are
-spread by a hash of all their columns, not by match or team.
+de-duplicating aggregate over every column. Lines are first spread by a hash
+of all their columns, not by match or team: nearly all lines differ, so a
+task that looked for copies in its part of the files would hold all of it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -69,6 +69,11 @@ def typed_rows(good: DataFrame) -> DataFrame:
     return good.select(*[cols[c].alias(c) for c in TYPED_COLUMNS])
 
 
+def without_copies(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row for each set of lines equal in ``columns``."""
+    return lines.repartition(*columns).dropDuplicates(list(columns))
+
+
 def ball_csv_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed, de-duplicated good lines and the quarantined bad lines.
 
@@ -76,7 +81,7 @@ def ball_csv_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     repeating a position with different values all stay.
     """
     classified = classify(lines)
-    good = classified.filter(F.col("reason").isNull()).dropDuplicates(list(BALL_COLUMNS))
+    good = without_copies(classified.filter(F.col("reason").isNull()).select(*BALL_COLUMNS), BALL_COLUMNS)
     bad = classified.filter(F.col("reason").isNotNull()).select(*BALL_COLUMNS, "file_name", "reason")
     return typed_rows(good), bad
 
@@ -88,7 +93,7 @@ def typed_good_lines(lines: DataFrame) -> DataFrame:
 
 def batter_match_runs(lines: DataFrame) -> DataFrame:
     """Runs off the bat per match, batting team, striker and season, values as given."""
-    kept = lines.filter(~is_stray_header()).dropDuplicates()
+    kept = without_copies(lines.filter(~is_stray_header()), lines.columns)
     filled = kept.na.fill("0", subset=["wides"])
     g = filled.groupBy("match_id", "batting_team", "striker", "season").agg(
         F.sum(whole_number(F.col("runs_off_bat"))).alias("runs")
