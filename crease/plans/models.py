@@ -133,6 +133,8 @@ def role_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     batting ``batter``, the strongest at both of the rest ``all-rounder``,
     and any other ``lower order``.
     """
+    # Scaling, each pass of the clustering and the result read the features.
+    features = stored(features, "career_features")
     assembler = VectorAssembler(inputCols=list(ROLE_FEATURES), outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     km = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed)

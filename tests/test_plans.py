@@ -90,3 +90,7 @@ def test_lines_are_dealt_before_copies_are_looked_for(spark, odd):
     for df in (balls_csv.ball_csv_typed(lines)[0], balls_csv.batter_match_runs(lines)):
         found = operators(plan_of(df))
         assert found.index("Exchange") < found.index("HashAggregate"), found
+
+
+def test_role_clusters_compute_their_features_once(spark, small):
+    assert "Aggregate" not in plan_of(jobs.player_role_clusters(spark, small))
