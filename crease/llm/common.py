@@ -38,10 +38,15 @@ def worker_state(name: str, make: Callable):
     return getattr(held, name)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written below the shared folder and read back, which cuts its lineage."""
+def stored(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
+    """``df`` written below the shared folder and read back, which cuts its lineage.
+
+    Parquet looks at the size of a page every hundred rows. With ``large_rows``
+    it looks after each, as a page is compressed and read in one buffer.
+    """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    writer = df.write.option("parquet.page.size.row.check.min", 1).option("parquet.page.size.row.check.max", 1) if large_rows else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -167,10 +167,22 @@ def encoded(texts: pa.Array, a: Side, b: Side) -> dict[str, np.ndarray]:
     }
 
 
-#: How the arrays of ``encoded`` are stored.
+#: How the arrays of ``encoded`` are stored, each compressed: a task reads many rows of them at once.
 _STORED = {"has_tokens": "?", "text_words": "<i8", "word": "<i4", "a_ids": "<u4", "a_counts": "<i4", "b_ids": "<u4", "b_counts": "<i4"}
 
 
+def packed(values: np.ndarray, kind: str) -> bytes:
+    """``values`` compressed, after their number."""
+    raw = values.astype(kind).tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def unpacked(data: pa.Buffer, kind: str) -> np.ndarray:
+    """The values that ``packed`` was given."""
+    size = int.from_bytes(data[:8].to_pybytes(), "little") * np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(data[8:], size, codec="zstd"), kind)
+
+
 class Aligned:
     """Links and groups of the words of ``encoded`` texts.
 
@@ -265,7 +277,7 @@ def _encoder(files: tuple[str, str]):
                 aligned = aligner.align(texts)
                 pairs = np.unique(aligner.pairs(aligned)[np.repeat(aligned.words_in_use(), aligned.links)])
                 row = [pa.array([at]), *(pa.array([x], pa.list_(pa.int64())) for x in (docs.column("doc_id").to_pylist(), pairs))]
-                row += [pa.array([texts[x].astype(kind).tobytes()], pa.binary()) for x, kind in _STORED.items()]
+                row += [pa.array([packed(texts[x], kind)], pa.binary()) for x, kind in _STORED.items()]
                 yield pa.RecordBatch.from_arrays(row, names=["slice", "doc_ids", "pairs", *_STORED])
                 at += 1
 
@@ -275,7 +287,7 @@ def _encoder(files: tuple[str, str]):
 def _aligned(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
     for batch in batches:
         for k in range(batch.num_rows):
-            texts = {x: np.frombuffer(batch.column(x)[k].as_buffer(), kind) for x, kind in _STORED.items()}
+            texts = {x: unpacked(batch.column(x)[k].as_buffer(), kind) for x, kind in _STORED.items()}
             yield batch.slice(k, 1), aligner.align(texts)
 
 
@@ -390,7 +402,7 @@ def aligned_documents(docs: DataFrame, byte_level: str, pieces: str, held_pairs:
     """
     spark, files = docs.sparkSession, (byte_level, pieces)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    texts = stored(docs.mapInArrow(_encoder(files), _ENCODED_SCHEMA), "encoded-texts")
+    texts = stored(docs.mapInArrow(_encoder(files), _ENCODED_SCHEMA), "encoded-texts", large_rows=True)
     pairs = stored(texts.select(F.explode("pairs").alias("pair")).distinct(), "token-pairs")
     n_shards = max(1, -(-pairs.count() // min(_SHARD_PAIRS, held_pairs)))
     sharded = pairs.withColumn("shard", F.pmod(F.xxhash64("pair"), F.lit(n_shards)))

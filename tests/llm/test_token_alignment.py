@@ -81,3 +81,11 @@ def test_perfect_hash_has_no_gaps(n):
     function = perfect_hash(keys)
     assert sorted(numbers(function, keys).tolist()) == list(range(len(keys)))
     assert numbers(function, keys + 1).max(initial=-1) < max(1, len(keys))
+
+
+def test_stored_encodings_are_smaller_than_their_texts(spark):
+    # Made-up text of few words in random order.
+    text = " ".join(f"w{k}" for k in np.random.default_rng(1).integers(10, 60, 50_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = docs.mapInArrow(token_alignment._encoder(FILES), token_alignment._ENCODED_SCHEMA).first()
+    assert sum(len(row[name]) for name in token_alignment._STORED) < len(text) / 2
