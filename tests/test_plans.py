@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from crease import jobs
+from crease import jobs, pipelines
 from crease.plans import balls_csv, matches
 
 
@@ -85,6 +85,12 @@ def test_a_task_holds_a_bounded_number_of_documents(spark, odd, monkeypatch):
     assert matches.current_of_files(files).rdd.getNumPartitions() == -(-files.count() // 2)
 
 
+def test_a_task_flattens_a_bounded_number_of_documents(spark, odd, monkeypatch):
+    monkeypatch.setattr(pipelines, "FLATTENED_PER_TASK", 2)
+    files = spark.read.parquet(f"{odd}/match_files.parquet")
+    assert pipelines.bronze_frame(files, layout="flat").rdd.getNumPartitions() == -(-files.count() // 2)
+
+
 def test_lines_are_dealt_before_copies_are_looked_for(spark, odd):
     lines = spark.read.parquet(f"{odd}/ball_rows.parquet")
     for df in (balls_csv.ball_csv_typed(lines)[0], balls_csv.batter_match_runs(lines)):
