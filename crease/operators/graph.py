@@ -1,13 +1,13 @@
 """Connected components of a graph held as an edge DataFrame.
 
-Labels start as the node itself and repeatedly take the smallest label seen
-across an edge, followed by a pointer-jumping step (a node adopts its
-label's label), which shortens long chains geometrically. Each round is a
-join and a grouped minimum; the loop ends when a round changes no label,
-decided by comparing a fingerprint (the xor of hashes) of all labels, which
-one aggregate over the checkpointed round computes. Lineage is cut in every
-round with ``checkpoint()`` into ``spark.checkpoint.dir``, so a lost executor
-never replays the whole history.
+Every node points to its smallest neighbour if that is smaller than itself.
+Following the pointers to their ends gives trees, and each tree becomes one
+node of a smaller graph, whose edges are those between different trees. That
+repeats until no edge is left. A node either joins another or is joined by
+one within two rounds, so the graph shrinks by half in that time, and edges
+within a tree are not read again. Each round is stored below
+``spark.checkpoint.dir``, so a lost executor never replays the whole history,
+and Spark knows how large both sides of a join are.
 """
 
 from __future__ import annotations
@@ -15,37 +15,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.runtime import shared_dir
+from crease.sources.tables import stored
+
+
+def _tree_roots(parents: DataFrame) -> DataFrame:
+    """``parents`` with each node's ``component`` moved to the end of its chain of components."""
+    while True:
+        above = parents.select(F.col("node").alias("component"), F.col("component").alias("_above"))
+        moved = stored(parents.join(above, "component").select("node", "component", "_above"), "graph-parents")
+        parents = moved.select("node", F.col("_above").alias("component"))
+        if moved.filter("component != _above").isEmpty():
+            return parents
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node of its component.
 
     ``edges`` has columns ``src`` and ``dst``; edges are taken as undirected
-    and those with a null end are left out. The edges are stored before the
-    first round, so no round computes them again, and both sides of each join
-    are plain shuffles whose large partitions adaptive execution can split.
+    and those with a null end are left out.
     """
-    shared_dir(edges.sparkSession)
     edges = edges.select("src", "dst").dropna()
-    both = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least("node", F.min("dst")).alias("component")).checkpoint()
-    previous = None
-    while True:
-        # Labels only ever decrease, so an unchanged fingerprint of all
-        # labels means no label moved in the last round.
-        fingerprint = labels.agg(F.bit_xor(F.xxhash64("node", "component")).alias("f")).first()["f"]
-        if fingerprint == previous:
-            return labels
-        previous = fingerprint
-        seen = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component"
-        )
-        merged = labels.unionByName(seen).groupBy("node").agg(F.min("component").alias("component"))
-        parents = labels.select(F.col("node").alias("component"), F.col("component").alias("_grand"))
-        labels = merged.join(parents, "component", "left").select(
-            "node", F.least("component", "_grand").alias("component")
-        ).checkpoint()
+    both = stored(edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "graph-edges")
+    labels = None
+    while labels is None or not both.isEmpty():
+        least = both.groupBy(F.col("src").alias("node")).agg(F.least("node", F.min("dst")).alias("component"))
+        roots = _tree_roots(stored(least, "graph-parents"))
+        if labels is None:
+            labels = roots
+        else:
+            later = roots.select(F.col("node").alias("component"), F.col("component").alias("_root"))
+            labels = labels.join(later, "component", "left").select("node", F.coalesce("_root", "component").alias("component"))
+            labels = stored(labels, "graph-labels")
+        start = roots.select(F.col("node").alias("src"), F.col("component").alias("_start"))
+        end = roots.select(F.col("node").alias("dst"), F.col("component").alias("_end"))
+        between = both.join(start, "src").join(end, "dst").filter("_start != _end")
+        both = stored(between.select(F.col("_start").alias("src"), F.col("_end").alias("dst")).distinct(), "graph-edges")
+    return labels
 
 
 def teammate_components(players: DataFrame) -> DataFrame:

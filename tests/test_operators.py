@@ -3,12 +3,14 @@
 import datetime as dt
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from crease import jobs, pipelines
 from crease.operators import columns as C
+from crease.operators import graph
 from crease.operators import layout as L
 from crease.operators import reshape as R
 from crease.operators.nested import flatten
@@ -129,3 +131,27 @@ def test_match_table_grains(spark, odd):
     assert matches.match_table(flat, "expanded").select("match_id").distinct().count() > 0
     current = matches.current_documents(bronze)
     assert matches.delivery_table(current, expand_wickets=True).count() >= matches.delivery_table(current).count()
+
+
+def test_components_read_no_edge_again_within_a_tree(spark, monkeypatch):
+    rng = random.Random(5)
+    chain = [(i, i + 1) for i in range(1000, 1040)]
+    crowd = [(a, b) for a in range(30) for b in range(a)]
+    loose = [(rng.randrange(2000, 2200), rng.randrange(2000, 2200)) for _ in range(120)]
+    edges = chain + crowd + loose + [(7000, 7000)]
+    want = {n: n for e in edges for n in e}
+    for _ in want:
+        for a, b in edges:
+            want[a] = want[b] = min(want[a], want[b])
+    kept = []
+
+    def counted(df, name):
+        out = tables.stored(df, name)
+        if name == "graph-edges":
+            kept.append(out.count())
+        return out
+
+    monkeypatch.setattr(graph, "stored", counted)
+    found = graph.connected_components(spark.createDataFrame([*edges, (None, 3)], "src long, dst long"))
+    assert sorted(map(tuple, found.collect())) == sorted(want.items())
+    assert kept[-1] == 0 and sum(kept[1:]) < kept[0] / 4
