@@ -28,7 +28,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.llm.common import mix, shingle_sets, stored, text_slices
@@ -127,12 +127,9 @@ def _checker(similarity: int):
 
 
 def linked_pairs(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """The pairs ``(src, dst)`` whose whole texts are similar enough; only texts that a pair names are joined."""
-    # Stored first, so that Spark knows its size and can spare the shuffle of all texts while it is small.
-    named = stored(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), "ngram-named")
-    texts = stored(docs.select("doc_id", "text").join(named, "doc_id", "left_semi"), "ngram-texts")
-    a = texts.select(F.col("doc_id").alias("src"), F.col("text").alias("src_text"))
-    b = texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("dst_text"))
+    """The pairs ``(src, dst)`` whose whole texts are similar enough."""
+    a = docs.select(F.col("doc_id").alias("src"), F.col("text").alias("src_text"))
+    b = docs.select(F.col("doc_id").alias("dst"), F.col("text").alias("dst_text"))
     return pairs.join(b, "dst").join(a, "src").select("src", "dst", "src_text", "dst_text").mapInArrow(
         _checker(similarity), "src long, dst long"
     )
@@ -225,17 +222,22 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFram
         .agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
     )
     sets = stored(sets, "ngram-sets")
+    # One shuffle of all entries: the ends of a list are added to its entries where these already lie together.
+    alike = Window.partitionBy("key")
     entries = sets.select(F.explode("keys").alias("key"), "first", "n_shingles")
-    least = F.min(F.struct("first", "n_shingles"))
-    lists = entries.groupBy("key").agg(least.alias("least"), F.max("first").alias("last")).filter("least.first != last")
-    lists = lists.select("key", F.col("least.first").alias("src"), F.col("least.n_shingles").alias("src_shingles"))
-    entries = stored(entries.join(stored(lists, "ngram-lists"), "key"), "ngram-entries")
+    entries = entries.select("*", F.min("first").over(alike).alias("src"), F.max("first").over(alike).alias("last"))
+    entries = stored(entries.filter("src != last").drop("last"), "ngram-entries")
+    # All later steps read only the texts of documents that share a list, so the others are left behind once.
+    listed = stored(entries.select(F.col("first").alias("doc_id")).distinct(), "ngram-listed")
+    texts = stored(docs.join(listed, "doc_id", "left_semi"), "ngram-texts")
+    pairs = entries.filter("src != first").select("src", F.col("first").alias("dst"), "n_shingles").distinct()
     # Sets whose sizes differ too much cannot be similar enough, whatever they share.
     near_size = 100 * F.least("n_shingles", "src_shingles") >= similarity * F.greatest("n_shingles", "src_shingles")
-    pairs = entries.filter((F.col("src") != F.col("first")) & near_size).select("src", F.col("first").alias("dst")).distinct()
+    sizes = sets.select(F.col("first").alias("src"), F.col("n_shingles").alias("src_shingles"))
+    pairs = stored(pairs, "ngram-near").join(sizes, "src").filter(near_size).select("src", "dst")
     pairs = stored(pairs, "ngram-pairs")
-    links = stored(linked_pairs(pairs, docs, similarity), "ngram-links")
-    more = stored(links_between_classes(entries, docs, connected_components(links), similarity), "ngram-links")
+    links = stored(linked_pairs(pairs, texts, similarity), "ngram-links")
+    more = stored(links_between_classes(entries, texts, connected_components(links), similarity), "ngram-links")
     classes = connected_components(links.union(more))
     firsts = sets.join(classes, F.col("first") == F.col("node"), "left").select(
         "low", "high", "n_shingles", F.coalesce("component", "first").alias("component_id")

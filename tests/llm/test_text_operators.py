@@ -22,7 +22,7 @@ import corpus_pipeline
 from crease.llm import (
     curve, decontaminate, language_id, licences, line_dedup, line_quality, ngram_join, packing, simple8b, token_files, warc,
 )
-from crease.llm.common import SLICE_BYTES, shingle_sets, word_hashes
+from crease.llm.common import SLICE_BYTES, shingle_sets, stored, word_hashes
 from crease.llm.licence_texts import KNOWN_TEXTS
 from crease.llm.tokens import WordCoder
 
@@ -520,3 +520,22 @@ def test_languages_of_held_out_documents(spark, medium):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
     assert model.predict([None, "", "12 !", "..."])[0] == ["und"] * 4
     assert language_id.KernelClassifier([], []).predict(["text"])[0] == ["und"]
+
+
+def test_near_duplicates_read_the_documents_twice(spark, tmp_path, monkeypatch):
+    """Once for the sketches, once for the texts of documents that share a list with others."""
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join([*words[:-1], "other"]), " ".join(reversed(words))]
+    folder = str(tmp_path / "docs")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(folder)
+    reads = []
+
+    def noted(df, name, *args, **options):
+        if any(folder in file for file in df.inputFiles()):
+            reads.append(name)
+        return stored(df, name, *args, **options)
+
+    monkeypatch.setattr(ngram_join, "stored", noted)
+    found = ngram_join.similar_documents(spark.read.parquet(folder))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 2}
+    assert reads == ["ngram-sketches", "ngram-texts"]
