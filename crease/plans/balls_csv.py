@@ -69,9 +69,20 @@ def typed_rows(good: DataFrame) -> DataFrame:
     return good.select(*[cols[c].alias(c) for c in TYPED_COLUMNS])
 
 
+#: Lines among which one task looks for copies.
+LINES_PER_TASK = 1 << 18
+
+
 def without_copies(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row for each set of lines equal in ``columns``."""
-    return lines.repartition(*columns).dropDuplicates(list(columns))
+    """One row for each set of lines equal in ``columns``.
+
+    A bounded number of lines is dealt to a task. Lines compress well and take
+    many times that room once they are looked up, so partitions sized by what
+    was shuffled would be too large.
+    """
+    tasks = -(-lines.count() // LINES_PER_TASK)
+    dealt = lines.repartition(tasks, *columns) if tasks > 1 else lines.repartition(*columns)
+    return dealt.dropDuplicates(list(columns))
 
 
 def ball_csv_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -112,3 +112,11 @@ def test_distinct_batters_estimate(spark, medium):
             assert est[k] == v
         else:
             assert abs(est[k] - v) <= 0.02 * v
+
+
+def test_lines_are_dealt_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(balls_csv, "LINES_PER_TASK", 50)
+    lines = spark.range(1000).selectExpr("cast(id % 900 as string) as ball", "if(id % 2 = 0, null, 'x') as bowler")
+    parts = balls_csv.without_copies(lines, lines.columns).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 900
+    assert len(parts) > 15 and max(r["count"] for r in parts) < 100
