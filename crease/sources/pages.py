@@ -155,6 +155,21 @@ def parse_table(html: str | None, index: int = 2) -> tuple[bool, list[str], list
     return True, headers, [dict(zip(headers, cells)) for cells in p.rows[1:] if cells]
 
 
+#: Bytes of page text for which a page takes one more row on its way to Python.
+_BYTES_PER_ROW = 1 << 10
+
+
+def _spaced(pages: DataFrame) -> DataFrame:
+    """``pages`` with rows without text after each page, one for every ``_BYTES_PER_ROW`` of its text.
+
+    Python gets batches of a number of rows. With these rows a batch holds the
+    fewer pages the longer they are. ``_row`` is 0 in the rows of the pages.
+    """
+    size = F.coalesce(F.octet_length("html"), F.lit(0))
+    rows = pages.select("*", F.explode(F.sequence(F.lit(0), (size / _BYTES_PER_ROW).cast("int"))).alias("_row"))
+    return rows.withColumn("html", F.when(F.col("_row") == 0, F.col("html")))
+
+
 #: Page text whose rows are held at a time. As Python objects, extracted rows take several times the room of their page.
 _HELD_CHARS = 1 << 21
 
@@ -192,7 +207,12 @@ def _extract(index: int):
 def page_tables(pages: DataFrame, table_index: int = 2) -> DataFrame:
     """One row per fetch: whether the results table exists, its headers and rows."""
     src = pages.select("url", "fetched_at", F.col("status").cast("int").alias("status"), "html")
-    return src.mapInPandas(_extract(table_index), TABLE_ROWS)
+    extract = _extract(table_index)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return extract(batch[batch["_row"] == 0] for batch in batches)
+
+    return _spaced(src).mapInPandas(run, TABLE_ROWS)
 
 
 def table_rows(tables: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:

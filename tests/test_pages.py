@@ -94,3 +94,22 @@ def test_rows_of_few_pages_are_held_at_a_time():
     found = list(pages._extract(2)(iter([batch])))
     assert max(map(len, found)) <= 6 and [x for part in found for x in part["url"]] == list(batch["url"])
     assert [len(x) for part in found for x in part["rows"]] == [5] * 10 + [0, 0, 5]
+
+
+def test_python_gets_little_page_text_at_a_time(spark, monkeypatch):
+    most = 12 << 20
+
+    def checked(batch):
+        size = batch["html"].str.len().sum()
+        if size > most:
+            raise ValueError(f"a batch holds {size} characters")
+        yield batch
+
+    monkeypatch.setattr(pages, "_few_pages", checked)
+    long = F.concat(F.lit(page(ROWS)), F.repeat(F.lit(" "), 100_000))
+    fetches = spark.range(300, numPartitions=1).select(
+        F.col("id").cast("string").alias("url"), F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(200).alias("status"), F.when(F.col("id") % 100 > 0, long).alias("html"),
+    )
+    found = pages.page_tables(fetches).select("url", "status", F.size("rows").alias("n")).collect()
+    assert sorted((int(r.url), r.status, r.n) for r in found) == [(k, 200, 5 if k % 100 else 0) for k in range(300)]
