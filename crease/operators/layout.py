@@ -14,6 +14,22 @@ def rebalance(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n)
 
 
+#: Parts up to which Spark shuffles a task's rows without sorting them in memory first.
+UNSORTED_PARTS = 200
+
+
+def deal(df: DataFrame, rows: int, most: int, *columns: str) -> DataFrame:
+    """``df`` dealt by ``columns``, about ``rows`` rows to a part, or up to ``most`` to have no more than ``UNSORTED_PARTS``.
+
+    With more parts, each task that reads ``df`` holds all rows of its split
+    while it sorts them by part. A split is measured by its compressed size, and
+    its rows can take many times that room.
+    """
+    count = df.count()
+    parts = max(min(-(-count // rows), UNSORTED_PARTS), -(-count // most))
+    return df.repartition(parts, *columns) if parts > 1 else df.repartition(*columns)
+
+
 def compact(df: DataFrame, n: int) -> DataFrame:
     """Merge into at most ``n`` partitions without a shuffle."""
     return df.coalesce(n)

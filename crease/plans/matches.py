@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scalar import earliest_iso_date, iso_date, sorted_distinct
+from crease.operators.layout import deal
 from crease.operators.nested import flatten
 from crease.sources.documents import BRANCHES, landed_documents, parse_chosen
 
@@ -72,8 +73,9 @@ WICKET_ROW_COLUMNS = (
 )
 
 
-#: Documents whose balls one task holds.
+#: Documents whose balls one task holds, and the most it can hold when there are very many.
 DOCUMENTS_PER_TASK = 256
+MOST_DOCUMENTS_PER_TASK = 1 << 12
 
 
 def current_documents(bronze: DataFrame) -> DataFrame:
@@ -92,10 +94,9 @@ def current_documents(bronze: DataFrame) -> DataFrame:
     order = Window.partitionBy("match_id").orderBy(
         F.col("is_valid").desc(), F.col("modified").desc(), F.col("path").desc()
     )
-    tasks = -(-bronze.count() // DOCUMENTS_PER_TASK)
-    dealt = bronze.repartition(tasks, "match_id") if tasks > 1 else bronze.repartition("match_id")
     return (
-        dealt.withColumn("_rank", F.row_number().over(order))
+        deal(bronze, DOCUMENTS_PER_TASK, MOST_DOCUMENTS_PER_TASK, "match_id")
+        .withColumn("_rank", F.row_number().over(order))
         .filter((F.col("_rank") == 1) & F.col("is_valid"))
         .drop("_rank")
     )

@@ -155,3 +155,8 @@ def test_components_read_no_edge_again_within_a_tree(spark, monkeypatch):
     found = graph.connected_components(spark.createDataFrame([*edges, (None, 3)], "src long, dst long"))
     assert sorted(map(tuple, found.collect())) == sorted(want.items())
     assert kept[-1] == 0 and sum(kept[1:]) < kept[0] / 4
+
+
+def test_rows_are_dealt_to_few_parts_until_these_are_full(spark):
+    found = {n: L.deal(spark.range(n), 10, 40, "id") for n in (1000, 2010, 7000, 9000)}
+    assert {n: df.rdd.getNumPartitions() for n, df in found.items()} == {1000: 100, 2010: 200, 7000: 200, 9000: 225}
