@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.scalar import iso_date, whole_number
+from crease.operators.layout import deal
 from crease.sources.csv import BALL_COLUMNS
 
 TEXT_COLUMNS = (
@@ -69,8 +70,9 @@ def typed_rows(good: DataFrame) -> DataFrame:
     return good.select(*[cols[c].alias(c) for c in TYPED_COLUMNS])
 
 
-#: Lines among which one task looks for copies.
+#: Lines among which one task looks for copies, and the most when there are very many.
 LINES_PER_TASK = 1 << 18
+MOST_LINES_PER_TASK = 1 << 21
 
 
 def without_copies(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -80,9 +82,7 @@ def without_copies(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     many times that room once they are looked up, so partitions sized by what
     was shuffled would be too large.
     """
-    tasks = -(-lines.count() // LINES_PER_TASK)
-    dealt = lines.repartition(tasks, *columns) if tasks > 1 else lines.repartition(*columns)
-    return dealt.dropDuplicates(list(columns))
+    return deal(lines, LINES_PER_TASK, MOST_LINES_PER_TASK, *columns).dropDuplicates(list(columns))
 
 
 def ball_csv_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
